@@ -38,13 +38,9 @@ def is_string(v: Column) -> Column:
 
 
 def is_integer_or_null(v: Column) -> Column:
-    """True for a JSON integer or JSON null; a number with a fraction or text is neither."""
-    kind = F.schema_of_variant(v)
-    return (
-        F.is_variant_null(v)
-        | kind.isin(*INTEGER_TYPES)
-        | kind.rlike(r"^DECIMAL\(\d+,0\)$")
-    )
+    """True for a JSON integer or JSON null; a number written with a fraction or exponent,
+    text or a boolean is neither. (The variant parser stores ``4.0`` as a decimal.)"""
+    return F.is_variant_null(v) | F.schema_of_variant(v).isin(*INTEGER_TYPES)
 
 
 def text_or_default(v: Column, default: str) -> Column:

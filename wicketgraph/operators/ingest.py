@@ -202,8 +202,10 @@ def parse_matches(docs: DataFrame, body: str = "body") -> DataFrame:
     # First date: the string when it is one; 'unknown' when info or dates is absent.
     match_date = (
         F.when(v.isNull(), F.col("_fallback_date"))
-        .when(doc.isNull(), F.lit(None).cast("string"))
-        .when(info_v.isNull() | dates_v.isNull(), F.lit("unknown"))
+        .when(doc.isNull() | ~F.col("_closed"), F.lit(None).cast("string"))
+        .when(info_v.isNull(), F.lit("unknown"))
+        .when(info.isNull(), F.lit(None).cast("string"))
+        .when(dates_v.isNull(), F.lit("unknown"))
         .when(V.is_string(first_date), V.text(first_date))
     )
     match_id = match_id_expr(match_date, F.transform(F.coalesce(teams, F.array()), V.text))

@@ -9,7 +9,7 @@ its own, and names match exactly (case, white space and accents count).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wicketgraph.functions.scores import DISMISSAL_PENALTY, dominance_score, strike_rate
@@ -105,24 +105,32 @@ def bowler_career_stats(pairs: DataFrame) -> DataFrame:
     )
 
 
-def matchup_bowler_wickets(edges: DataFrame, bowling: DataFrame) -> DataFrame:
-    """Each edge with its bowler's career wickets; a null bowler matches nothing.
+def matchup_bowler_wickets(pairs: DataFrame, min_balls: int = MIN_BALLS,
+                           penalty: float = DISMISSAL_PENALTY) -> DataFrame:
+    """Every edge with its bowler's career wickets, from the pair table alone.
 
-    Both sides are bounded by the number of players, not by deliveries, and
-    adaptive execution broadcasts the bowler side when its measured size allows.
+    A bowler's career wickets are the sum of ``wicket_balls`` over all of the
+    bowler's pairs (not only edges), taken with a window partitioned by
+    bowler. This equals joining the edges with the bowler careers, but the
+    deliveries are scanned and shuffled once: the window's shuffle moves pair
+    rows, bounded by the distinct (batter, bowler) combinations, and a bowler
+    with a huge share of balls still has at most one pair per batter. A null
+    bowler matches no career and is dropped.
     """
-    wickets = bowling.select(F.col("id").alias("dst"), "wickets_taken")
-    return edges.join(wickets, "dst", "inner").select(*EDGE_COLUMNS, "wickets_taken")
-
+    by_bowler = Window.partitionBy("dst")
+    scored = pairs.filter(F.col("dst").isNotNull()).withColumn(
+        "wickets_taken", F.sum("wicket_balls").over(by_bowler))
+    edges = scored.filter(F.col("balls_faced") >= min_balls)
+    mean = F.when(F.col("runs_counted") > 0,
+                  F.col("runs_scored").cast("double") / F.col("runs_counted").cast("double"))
+    edges = with_scores(edges.withColumn("avg_runs_per_ball", mean), penalty)
+    return edges.select(*EDGE_COLUMNS, "wickets_taken")
 
-def quality_matchups(edges: DataFrame, bowling: DataFrame, min_wickets: int = MIN_WICKETS,
-                     min_dominance: float = MIN_DOMINANCE) -> DataFrame:
-    """Edges against bowlers with ``min_wickets`` or more where dominance exceeds ``min_dominance``.
 
-    Both conditions touch one side of the join each, so Catalyst applies them
-    before the join.
-    """
-    return matchup_bowler_wickets(edges, bowling).filter(
+def quality_matchups(pairs: DataFrame, min_wickets: int = MIN_WICKETS, min_dominance: float = MIN_DOMINANCE,
+                     min_balls: int = MIN_BALLS, penalty: float = DISMISSAL_PENALTY) -> DataFrame:
+    """Edges against bowlers with ``min_wickets`` or more where dominance exceeds ``min_dominance``."""
+    return matchup_bowler_wickets(pairs, min_balls, penalty).filter(
         (F.col("wickets_taken") >= min_wickets) & (F.col("dominance_score") > F.lit(float(min_dominance)))
     ).select(*QUALITY_COLUMNS)
 

@@ -36,22 +36,26 @@ def player_profiles(pairs: DataFrame, min_balls: int = MIN_BALLS) -> DataFrame:
     side counts, which sum to the edge and legal-ball totals.
     """
     none = F.lit(None).cast("bigint")
+    zero = F.lit(0).cast("bigint")
     is_edge = (F.col("balls_faced") >= min_balls).cast("bigint")
-    batting = pairs.select(
+    batting = F.struct(
         F.col("src").alias("id"), F.lit(True).alias("is_batter"), F.lit(False).alias("is_bowler"),
         F.col("runs_scored").alias("career_runs"), F.col("balls_faced").alias("career_balls"),
         F.col("dismissals").alias("career_dismissals"),
         none.alias("runs_conceded"), none.alias("balls_bowled"), none.alias("wickets_taken"),
-        is_edge.alias("edges_out"), F.lit(0).cast("bigint").alias("edges_in"),
+        is_edge.alias("edges_out"), zero.alias("edges_in"),
     )
-    bowling = pairs.select(
+    bowling = F.struct(
         F.col("dst").alias("id"), F.lit(False).alias("is_batter"), F.lit(True).alias("is_bowler"),
         none.alias("career_runs"), none.alias("career_balls"), none.alias("career_dismissals"),
         F.col("runs_scored").alias("runs_conceded"), F.col("balls_faced").alias("balls_bowled"),
         F.col("wicket_balls").alias("wickets_taken"),
-        F.lit(0).cast("bigint").alias("edges_out"), is_edge.alias("edges_in"),
+        zero.alias("edges_out"), is_edge.alias("edges_in"),
     )
-    totals = batting.unionByName(bowling).groupBy("id").agg(
+    # Each pair is read once and split into its two sides by a generator, so
+    # the pair aggregation (and the delivery scan below it) is not duplicated.
+    sides = pairs.select(F.inline(F.array(batting, bowling)))
+    totals = sides.groupBy("id").agg(
         F.bool_or("is_batter").alias("is_batter"),
         F.bool_or("is_bowler").alias("is_bowler"),
         *[F.sum(c).alias(c) for c in CAREER_COLUMNS],

@@ -116,14 +116,12 @@ def player_sample(spark: SparkSession, tables_dir: str, k: int = 500) -> DataFra
 
 
 def matchup_bowler_wickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pairs = _pairs(spark, tables_dir)
-    return M.matchup_bowler_wickets(M.matchup_edges(pairs), M.bowler_career_stats(pairs))
+    return M.matchup_bowler_wickets(_pairs(spark, tables_dir))
 
 
 def quality_matchups(spark: SparkSession, tables_dir: str, min_wickets: int = M.MIN_WICKETS,
                      min_dominance: float = M.MIN_DOMINANCE) -> DataFrame:
-    pairs = _pairs(spark, tables_dir)
-    return M.quality_matchups(M.matchup_edges(pairs), M.bowler_career_stats(pairs), min_wickets, min_dominance)
+    return M.quality_matchups(_pairs(spark, tables_dir), min_wickets, min_dominance)
 
 
 def asymmetric_matchups(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:

@@ -36,10 +36,6 @@ class GraphTables:
     def edges(self) -> DataFrame:
         return M.matchup_edges(self.pairs)
 
-    @property
-    def bowling(self) -> DataFrame:
-        return M.bowler_career_stats(self.pairs)
-
     @property
     def centrality(self) -> DataFrame:
         return P.player_centrality(self.profiles)
@@ -76,7 +72,7 @@ def edges_items(g: GraphTables, k: int = EDGES_LIMIT) -> DataFrame:
 
 
 def asymmetric_items(g: GraphTables, k: int = ASYMMETRIC_LIMIT) -> DataFrame:
-    shaped = M.asymmetric_matchups(M.quality_matchups(g.edges, g.bowling), k).select(
+    shaped = M.asymmetric_matchups(M.quality_matchups(g.pairs), k).select(
         F.col("src").alias("batter"), F.col("dst").alias("bowler"), F.col("runs_scored").alias("runs"),
         F.col("balls_faced").alias("balls"), "dismissals", F.col("dominance_score").alias("dominance"),
         "strike_rate", F.col("wickets_taken").alias("bowler_career_wickets"))

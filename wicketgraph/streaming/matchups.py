@@ -65,5 +65,4 @@ def current_bowler_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def current_quality_matchups(spark: SparkSession, out_dir: str) -> DataFrame:
-    pairs = current_pairs(spark, out_dir)
-    return M.quality_matchups(M.matchup_edges(pairs), M.bowler_career_stats(pairs))
+    return M.quality_matchups(current_pairs(spark, out_dir))
