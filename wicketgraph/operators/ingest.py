@@ -49,8 +49,27 @@ def _err(cond: Column, message: str) -> Column:
     return F.when(cond, F.lit(message))
 
 
-def _delivery_node(d: Column) -> Column:
-    return V.as_struct(d, DELIVERY_LAYOUT)
+def _let(value: Column, fn) -> Column:
+    """``fn(value)`` with ``value`` computed once: a lambda over a one-element array."""
+    return F.get(F.transform(F.array(value), fn), 0)
+
+
+def _delivery_view(d: Column) -> Column:
+    """Typed view of one delivery variant, each cast done once.
+
+    Keeps the raw member variants (to tell an absent key from a JSON null)
+    next to their casts, and the first wicket.
+    """
+    def view(n: Column) -> Column:
+        wickets = V.as_array(n["wickets"])
+        return _let(wickets, lambda w: F.struct(
+            n.isNull().alias("bad"), n["batter"].alias("batter"), n["bowler"].alias("bowler"),
+            n["runs"].alias("runs_v"), V.as_struct(n["runs"], RUNS_LAYOUT).alias("runs"),
+            n["wickets"].alias("wickets_v"), w.alias("wickets"),
+            n["extras"].alias("extras_v"), V.as_struct(n["extras"], EXTRAS_LAYOUT).alias("extras"),
+            F.get(w, 0).alias("w0_v"), V.as_struct(F.get(w, 0), WICKET_LAYOUT).alias("w0"),
+        ))
+    return _let(V.as_struct(d, DELIVERY_LAYOUT), view)
 
 
 def _each_over(innings: Column, fn) -> Column:
@@ -58,11 +77,6 @@ def _each_over(innings: Column, fn) -> Column:
     return F.transform(innings, lambda n: n.withField("overs", F.transform(n["overs"], fn)))
 
 
-def _each_delivery(innings: Column, fn) -> Column:
-    """Apply ``fn`` to every delivery node of an innings array."""
-    return _each_over(innings, lambda o: o.withField("dels", F.transform(o["dels"], fn)))
-
-
 def _ball_struct(team: Column, over_node: Column, d: Column) -> Column:
     """One output delivery from a typed delivery node ``d`` (see :func:`parse_matches`)."""
     runs = d["runs"]
@@ -129,23 +143,12 @@ def parse_matches(docs: DataFrame, body: str = "body") -> DataFrame:
         n.isNull().alias("bad"), n["team"].alias("team"), n["overs"].alias("overs_v"),
         F.transform(V.as_array(n["overs"]), lambda o: V.as_struct(o, OVER_LAYOUT)).alias("overs"),
     )))
-    # Over level: cast each over's deliveries once.
+    # Over level: cast each over's deliveries, and within each delivery its
+    # runs, wickets, extras and first wicket, in one pass over the nesting.
     s6 = s5.withColumn("_inn", _each_over(F.col("_inn"), lambda o: F.struct(
         o.isNull().alias("bad"), o["over"].alias("over"), o["deliveries"].alias("dels_v"),
-        F.transform(V.as_array(o["deliveries"]), _delivery_node).alias("dels"),
+        F.transform(V.as_array(o["deliveries"]), _delivery_view).alias("dels"),
     )))
-    # Delivery level: cast runs, wickets and extras once.
-    s7 = s6.withColumn("_inn", _each_delivery(F.col("_inn"), lambda d: F.struct(
-        d.isNull().alias("bad"), d["batter"].alias("batter"), d["bowler"].alias("bowler"),
-        d["runs"].alias("runs_v"), V.as_struct(d["runs"], RUNS_LAYOUT).alias("runs"),
-        d["wickets"].alias("wickets_v"), V.as_array(d["wickets"]).alias("wickets"),
-        d["extras"].alias("extras_v"), V.as_struct(d["extras"], EXTRAS_LAYOUT).alias("extras"),
-    )))
-    # First wicket of each delivery.
-    s8 = s7.withColumn("_inn", _each_delivery(F.col("_inn"), lambda d: d.withField(
-        "w0", V.as_struct(F.get(d["wickets"], 0), WICKET_LAYOUT)).withField(
-        "w0_v", F.get(d["wickets"], 0))))
-
     def delivery_error(d: Column) -> Column:
         runs = d["runs"]
         bad_member = ~(
@@ -219,7 +222,7 @@ def parse_matches(docs: DataFrame, body: str = "body") -> DataFrame:
 
     balls = F.flatten(each(F.col("_inn"), lambda n: F.flatten(each(
         n["overs"], lambda o: each(o["dels"], lambda d: _ball_struct(n["team"], o, d))))))
-    return s8.select(
+    return s6.select(
         *keep,
         reason.alias("reason"),
         match_id.alias("match_id"),
