@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from wicketgraph import schemas
 
 
+def _stripped(name):
+    """The name without leading and trailing white space of any kind."""
+    return F.regexp_replace(name, r"^\s+|\s+$", "")
+
+
 def _legal_flag():
     return ~F.col("is_wide") & ~F.col("is_noball")
 
@@ -27,7 +32,7 @@ def deliveries_audit(deliveries: DataFrame) -> DataFrame:
         return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
 
     runs_known = F.col("runs_batter").isNotNull() & F.col("runs_extras").isNotNull() & F.col("runs_total").isNotNull()
-    untrimmed = (F.col("batter") != F.trim(F.col("batter"))) | (F.col("bowler") != F.trim(F.col("bowler")))
+    untrimmed = (F.col("batter") != _stripped(F.col("batter"))) | (F.col("bowler") != _stripped(F.col("bowler")))
     return groups.agg(
         F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("n_rows"),
         weighted(_legal_flag()).alias("n_legal"),
@@ -71,7 +76,7 @@ def duplicate_match_ids(catalog: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over a view named ``deliveries``.
-DELIVERIES_AUDIT_SQL = """
+DELIVERIES_AUDIT_SQL = r"""
 SELECT CAST(COUNT(*) AS BIGINT) AS n_rows,
        CAST(COUNT(*) FILTER (WHERE NOT is_wide AND NOT is_noball) AS BIGINT) AS n_legal,
        CAST(COUNT(*) FILTER (WHERE batter IS NULL) AS BIGINT) AS n_null_batter,
@@ -80,7 +85,8 @@ SELECT CAST(COUNT(*) AS BIGINT) AS n_rows,
        CAST(COUNT(*) FILTER (WHERE runs_batter IS NOT NULL AND runs_extras IS NOT NULL AND runs_total IS NOT NULL
                                AND runs_total <> runs_batter + runs_extras) AS BIGINT) AS n_total_mismatch,
        CAST(COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM deliveries) d) AS BIGINT) AS n_repeated,
-       CAST(COUNT(*) FILTER (WHERE batter <> trim(batter) OR bowler <> trim(bowler)) AS BIGINT) AS n_untrimmed_names
+       CAST(COUNT(*) FILTER (WHERE batter <> regexp_replace(batter, '^\s+|\s+$', '', 'g')
+                               OR bowler <> regexp_replace(bowler, '^\s+|\s+$', '', 'g')) AS BIGINT) AS n_untrimmed_names
 FROM deliveries
 """
 

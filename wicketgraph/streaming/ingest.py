@@ -128,30 +128,43 @@ def _day(us: int) -> date:
 
 
 def _copy_events(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (source, body): count each file on its arrival day, and track the earliest copy.
+    """Per (source, body): count files and rejects per arrival day, and track the earliest copy.
 
     The earliest copy (arrived, then doc_id) is the one first delivery; every
     other copy is a re-delivery. When an earlier copy turns up late, the
     former first copy's day gains a re-delivery: emitted as firsts -1 there
-    and +1 on the new first copy's day.
+    and +1 on the new first copy's day. Input chunks are folded one at a time
+    and the output has one row per day touched, so a source re-sent very many
+    times costs little memory.
     """
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    events = [pd.DataFrame({
-        "arrival_date": [_day(int(u)) for u in rows["arrived_us"]],
-        "files": 1, "rejected": rows["rejected"].astype("int64"), "firsts": 0,
-    })]
-    best = rows.sort_values(["arrived_us", "doc_id"]).iloc[0]
-    cand = (int(best["arrived_us"]), int(best["doc_id"]))
+    per_day: dict = {}
+    best = None
+    for pdf in pdfs:
+        days = pd.to_datetime(pdf["arrived_us"], unit="us", utc=True).dt.date
+        counts = pd.DataFrame({"d": days, "f": 1, "r": pdf["rejected"].astype("int64")}).groupby("d").sum()
+        for day, row in counts.iterrows():
+            f, r = per_day.get(day, (0, 0))
+            per_day[day] = (f + int(row["f"]), r + int(row["r"]))
+        first = pdf.sort_values(["arrived_us", "doc_id"]).iloc[0]
+        cand = (int(first["arrived_us"]), int(first["doc_id"]))
+        best = cand if best is None or cand < best else best
+    firsts: dict = {}
     if state.exists:
         first_us, first_doc, first_day = state.get
-        if cand < (first_us, first_doc):
-            events.append(pd.DataFrame({"arrival_date": [first_day, _day(cand[0])], "files": 0,
-                                        "rejected": 0, "firsts": [-1, 1]}))
-            state.update((cand[0], cand[1], _day(cand[0])))
+        if best < (first_us, first_doc):
+            firsts[first_day] = firsts.get(first_day, 0) - 1
+            firsts[_day(best[0])] = firsts.get(_day(best[0]), 0) + 1
+            state.update((best[0], best[1], _day(best[0])))
     else:
-        events.append(pd.DataFrame({"arrival_date": [_day(cand[0])], "files": 0, "rejected": 0, "firsts": [1]}))
-        state.update((cand[0], cand[1], _day(cand[0])))
-    yield pd.concat(events, ignore_index=True).astype({"files": "int64", "rejected": "int64", "firsts": "int64"})
+        firsts[_day(best[0])] = 1
+        state.update((best[0], best[1], _day(best[0])))
+    days = sorted(set(per_day) | set(firsts))
+    yield pd.DataFrame({
+        "arrival_date": days,
+        "files": [per_day.get(d, (0, 0))[0] for d in days],
+        "rejected": [per_day.get(d, (0, 0))[1] for d in days],
+        "firsts": [firsts.get(d, 0) for d in days],
+    }).astype({"files": "int64", "rejected": "int64", "firsts": "int64"})
 
 
 def start_reject_counts(docs: DataFrame, out_dir: str, checkpoint: str,
@@ -189,9 +202,16 @@ _MEASURES = ["deliveries", "legal", "runs", "runs_n"]
 
 
 def _daily_events(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per source: when a newer version arrives, retract the old one's counts and add the new one's."""
-    rows = pd.concat(list(pdfs), ignore_index=True).sort_values(["arrived_us", "doc_id"])
-    new = rows.iloc[-1]
+    """Per source: when a newer version arrives, retract the old one's counts and add the new one's.
+
+    Only the newest version of the batch matters, so chunks are folded to
+    their newest row one at a time.
+    """
+    new = None
+    for pdf in pdfs:
+        top = pdf.sort_values(["arrived_us", "doc_id"]).iloc[-1]
+        if new is None or (int(top["arrived_us"]), int(top["doc_id"])) > (int(new["arrived_us"]), int(new["doc_id"])):
+            new = top
     cand = (int(new["arrived_us"]), int(new["doc_id"]))
     old = state.get if state.exists else None
     if old is not None and cand <= (old[0], old[1]):
