@@ -77,26 +77,73 @@ def _each_over(innings: Column, fn) -> Column:
     return F.transform(innings, lambda n: n.withField("overs", F.transform(n["overs"], fn)))
 
 
-def _ball_struct(team: Column, over_node: Column, d: Column) -> Column:
-    """One output delivery from a typed delivery node ``d`` (see :func:`parse_matches`)."""
+def delivery_runs(d: Column) -> list[Column]:
+    """Batter, extras and total runs of a delivery view: 0 when ``runs`` or the member is
+    absent, NULL when the member is JSON null; the total is never recomputed."""
     runs = d["runs"]
-    w0 = d["w0"]
-    return F.struct(
-        V.text(team).alias("batting_team"),
-        F.try_variant_get(over_node["over"], "$", "bigint").alias("over"),
-        V.text(d["batter"]).alias("batter"),
-        V.text(d["bowler"]).alias("bowler"),
+    return [
         V.long_or_default(runs["batter"], 0).alias("runs_batter"),
         V.long_or_default(runs["extras"], 0).alias("runs_extras"),
         V.long_or_default(runs["total"], 0).alias("runs_total"),
+    ]
+
+
+def first_wicket(d: Column) -> list[Column]:
+    """Whether any wicket fell, and the kind and player out of the first one only."""
+    w0 = d["w0"]
+    return [
         F.coalesce(F.size(d["wickets"]) > 0, F.lit(False)).alias("is_wicket"),
         V.text(w0["kind"]).alias("wicket_type"),
         V.text(w0["player_out"]).alias("player_out"),
-        F.coalesce(d["extras"]["noballs"].isNotNull(), F.lit(False)).alias("is_noball"),
-        F.coalesce(d["extras"]["wides"].isNotNull(), F.lit(False)).alias("is_wide"),
+    ]
+
+
+def extras_flags(d: Column) -> list[Column]:
+    """No-ball and wide flags: the key is present in ``extras``, whatever its value."""
+    extras = d["extras"]
+    return [
+        F.coalesce(extras["noballs"].isNotNull(), F.lit(False)).alias("is_noball"),
+        F.coalesce(extras["wides"].isNotNull(), F.lit(False)).alias("is_wide"),
+    ]
+
+
+def _ball_struct(team: Column, over_node: Column, d: Column) -> Column:
+    """One output delivery from a delivery view ``d`` (see :func:`_delivery_view`)."""
+    return F.struct(
+        V.text(team).alias("batting_team"),
+        F.try_variant_get(over_node["over"], "$", "bigint").alias("over"),
+        V.text(d["batter"]).alias("batter"),
+        V.text(d["bowler"]).alias("bowler"),
+        *delivery_runs(d), *first_wicket(d), *extras_flags(d),
     )
 
 
+def match_attributes(doc: Column, info: Column, dates: Column, closed: Column, fallback_date: Column) -> list[Column]:
+    """``match_date, venue, city, season`` of a document.
+
+    The first date is the string in ``info.dates[0]``, ``'unknown'`` when info or
+    dates is absent, NULL otherwise (including text that is not one object).
+    Venue, city and season are their value as text (numbers as digits),
+    ``'unknown'`` when absent and NULL when JSON null.
+    """
+    info_v, dates_v = doc["info"], info["dates"]
+    first = F.get(dates, 0)
+    match_date = (
+        F.when(doc.isNull() & fallback_date.isNotNull(), fallback_date)
+        .when(doc.isNull() | ~closed, F.lit(None).cast("string"))
+        .when(info_v.isNull(), F.lit("unknown"))
+        .when(info.isNull(), F.lit(None).cast("string"))
+        .when(dates_v.isNull(), F.lit("unknown"))
+        .when(V.is_string(first), V.text(first))
+    )
+
+    def attribute(name: str) -> Column:
+        return F.when(info_v.isNull(), F.lit("unknown")).otherwise(V.text_or_default(info[name], "unknown"))
+
+    return [match_date.alias("match_date"), attribute("venue").alias("venue"),
+            attribute("city").alias("city"), attribute("season").alias("season")]
+
+
 def parse_matches(docs: DataFrame, body: str = "body") -> DataFrame:
     """Parse and judge every match document, one output row per input row.
 
@@ -202,20 +249,10 @@ def parse_matches(docs: DataFrame, body: str = "body") -> DataFrame:
         _err(V.present(doc["innings"]) & F.col("_innings").isNull(), "innings is null or not an array"),
         V.first_non_null(F.transform("_inn", innings_error)),
     )
-    # First date: the string when it is one; 'unknown' when info or dates is absent.
-    match_date = (
-        F.when(v.isNull(), F.col("_fallback_date"))
-        .when(doc.isNull() | ~F.col("_closed"), F.lit(None).cast("string"))
-        .when(info_v.isNull(), F.lit("unknown"))
-        .when(info.isNull(), F.lit(None).cast("string"))
-        .when(dates_v.isNull(), F.lit("unknown"))
-        .when(V.is_string(first_date), V.text(first_date))
-    )
+    match_date, venue, city, season = match_attributes(
+        doc, info, dates, F.col("_closed"), F.col("_fallback_date"))
     match_id = match_id_expr(match_date, F.transform(F.coalesce(teams, F.array()), V.text))
 
-    def attribute(name: str) -> Column:
-        return F.when(info_v.isNull(), F.lit("unknown")).otherwise(V.text_or_default(info[name], "unknown"))
-
     def each(arr: Column, fn) -> Column:
         # An absent level yields no rows; flatten would turn a NULL member into NULL.
         return F.coalesce(F.transform(arr, fn), F.array())
@@ -225,11 +262,7 @@ def parse_matches(docs: DataFrame, body: str = "body") -> DataFrame:
     return s6.select(
         *keep,
         reason.alias("reason"),
-        match_id.alias("match_id"),
-        match_date.alias("match_date"),
-        attribute("venue").alias("venue"),
-        attribute("city").alias("city"),
-        attribute("season").alias("season"),
+        match_id.alias("match_id"), match_date, venue, city, season,
         F.coalesce(F.size("_innings"), F.lit(0)).cast("bigint").alias("n_innings"),
         balls.alias("deliveries"),
     )

@@ -80,10 +80,15 @@ def with_scores(df: DataFrame, penalty: float = DISMISSAL_PENALTY) -> DataFrame:
         "strike_rate", strike_rate(runs, balls))
 
 
+def qualified_matchups(pairs: DataFrame, min_balls: int = MIN_BALLS) -> DataFrame:
+    """Pairs that shared at least ``min_balls`` legal balls (a HAVING on the pair aggregate)."""
+    return pairs.filter(F.col("balls_faced") >= min_balls)
+
+
 def matchup_edges(pairs: DataFrame, min_balls: int = MIN_BALLS,
                   penalty: float = DISMISSAL_PENALTY) -> DataFrame:
     """Graph edges batter → bowler: pairs with at least ``min_balls`` legal balls, with scores."""
-    edges = matchup_stats(pairs.filter(F.col("balls_faced") >= min_balls))
+    edges = matchup_stats(qualified_matchups(pairs, min_balls))
     return with_scores(edges, penalty).select(*EDGE_COLUMNS)
 
 
@@ -120,7 +125,7 @@ def matchup_bowler_wickets(pairs: DataFrame, min_balls: int = MIN_BALLS,
     by_bowler = Window.partitionBy("dst")
     scored = pairs.filter(F.col("dst").isNotNull()).withColumn(
         "wickets_taken", F.sum("wicket_balls").over(by_bowler))
-    edges = scored.filter(F.col("balls_faced") >= min_balls)
+    edges = qualified_matchups(scored, min_balls)
     mean = F.when(F.col("runs_counted") > 0,
                   F.col("runs_scored").cast("double") / F.col("runs_counted").cast("double"))
     edges = with_scores(edges.withColumn("avg_runs_per_ball", mean), penalty)

@@ -98,7 +98,8 @@ def in_degree(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))
 
 
-def _filled(profiles: DataFrame, scale: float) -> DataFrame:
+def fill_missing_stats(profiles: DataFrame, scale: float = CENTRALITY_SCALE) -> DataFrame:
+    """Numeric gaps (no such role, no edge, the null name) become 0; names stay; adds the degree score."""
     zero = F.lit(0).cast("bigint")
     filled = profiles.select(
         "id", "is_batter", "is_bowler",
@@ -113,12 +114,12 @@ def player_centrality(profiles: DataFrame, scale: float = CENTRALITY_SCALE) -> D
     ``pagerank`` is ``(out_degree + in_degree) / 1000``: degree centrality, not an
     iterated rank (see :mod:`wicketgraph.operators.graph_algorithms` for that).
     """
-    return _role_rows(_filled(profiles, scale)).select(*CENTRALITY_COLUMNS)
+    return _role_rows(fill_missing_stats(profiles, scale)).select(*CENTRALITY_COLUMNS)
 
 
 def unique_player_centrality(profiles: DataFrame, scale: float = CENTRALITY_SCALE) -> DataFrame:
     """One row per distinct name rather than one per role."""
-    return _filled(profiles, scale).select(*UNIQUE_COLUMNS)
+    return fill_missing_stats(profiles, scale).select(*UNIQUE_COLUMNS)
 
 
 def graph_totals(profiles: DataFrame) -> DataFrame:
