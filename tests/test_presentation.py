@@ -63,3 +63,17 @@ def test_scan_reports_fails_as_a_whole(spark):
     swapped = files.selectExpr("name", "CASE WHEN name = 'metrics.json' THEN '[]' ELSE body END AS body")
     with pytest.raises(ReportLoadError):
         scan_reports(swapped)
+
+
+def test_display_texts(spark, bodies):
+    from wicketgraph.plans.presentation import network_view
+    view = network_view(read_report_files(spark, tables("sf0.01")))
+    cards = view.matchup_cards.orderBy("position").collect()
+    src = bodies["asymmetric_matchups.json"][:20]
+    assert len(cards) == len(src)
+    for c, e in zip(cards, src):
+        assert abs(float(c.dominance_text) - e["dominance"]) <= 0.005 + 1e-9
+        assert abs(float(c.strike_rate_text) - e["strike_rate"]) <= 0.05 + 1e-9
+    scores = {r.position: r for r in view.scores.collect()}
+    for i, p in enumerate(bodies["players.json"][:100]):
+        assert abs(float(scores[i].score_text) - p["pagerank"]) <= 0.0005 + 1e-12

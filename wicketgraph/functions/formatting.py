@@ -16,6 +16,11 @@ def millions(n: Column, places: int = 1) -> Column:
     return F.concat(F.format_string(f"%.{places}f", n.cast("double") / F.lit(1_000_000.0)), F.lit("M"))
 
 
+def deliveries_in_millions(n: Column) -> Column:
+    """Deliveries analysed in millions to two places without the suffix, e.g. ``7.93``."""
+    return F.format_string("%.2f", n.cast("double") / F.lit(1_000_000.0))
+
+
 def fixed(x: Column, places: int) -> Column:
     """A number to ``places`` decimals without thousands separators."""
     return F.format_string(f"%.{places}f", x.cast("double"))

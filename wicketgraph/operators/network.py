@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wicketgraph import schemas
-from wicketgraph.functions.formatting import grouped_digits, millions
+from wicketgraph.functions.formatting import deliveries_in_millions, fixed, grouped_digits, millions
 
 # Node size per unit of score, and the score above which a player is drawn as a hub.
 NODE_SCALE = 500.0
@@ -102,6 +102,21 @@ def leaderboard_ranks(metrics: DataFrame, score_k: int = 20, activity_k: int = 1
     return out
 
 
+def matchup_cards(asymmetric: DataFrame, k: int = 20) -> DataFrame:
+    """The first ``k`` asymmetric matchups as display rows: dominance to 2 places, strike rate to 1."""
+    return asymmetric.filter(F.col("position") < k).select(
+        "position", "batter", "bowler", "runs", "balls", "dismissals",
+        fixed(F.col("dominance"), 2).alias("dominance_text"),
+        fixed(F.col("strike_rate"), 1).alias("strike_rate_text"),
+        "bowler_career_wickets")
+
+
+def score_texts(players: DataFrame) -> DataFrame:
+    """Player scores as display text: 3 places on leaderboards, 4 places in node details."""
+    return players.select("position", "id", fixed(F.col("pagerank"), 3).alias("score_text"),
+                          fixed(F.col("pagerank"), 4).alias("detail_text"))
+
+
 def report_number_columns(metrics: DataFrame) -> DataFrame:
     """Headline numbers as display text: grouped players and interactions, deliveries in millions."""
     return metrics.select(
@@ -109,3 +124,8 @@ def report_number_columns(metrics: DataFrame) -> DataFrame:
         grouped_digits(F.col("total_interactions")).alias("interactions_text"),
         millions(F.col("total_deliveries_analyzed"), 1).alias("deliveries_text"),
     )
+
+
+def headline_detail(metrics: DataFrame) -> DataFrame:
+    """The deliveries analysed in millions to two places, as the overview card shows them."""
+    return metrics.select(deliveries_in_millions(F.col("total_deliveries_analyzed")).alias("deliveries_millions"))

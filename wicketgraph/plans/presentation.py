@@ -25,6 +25,9 @@ class NetworkView:
     links: DataFrame
     leaderboards: DataFrame
     headline: DataFrame
+    matchup_cards: DataFrame
+    scores: DataFrame
+    headline_detail: DataFrame
 
 
 def load_reports(files: DataFrame) -> DataFrame:
@@ -53,6 +56,10 @@ def network_view(files: DataFrame, players_shown: int = PLAYERS_SHOWN, edges_sho
     return NetworkView(
         nodes=N.network_nodes(chosen), links=links,
         leaderboards=N.leaderboard_ranks(metrics), headline=N.report_number_columns(metrics),
+        matchup_cards=N.matchup_cards(N.report_elements(files, "asymmetric_matchups.json",
+                                                        schemas.ASYMMETRIC_REPORT_DDL)),
+        scores=N.score_texts(chosen),
+        headline_detail=N.headline_detail(metrics),
     )
 
 
