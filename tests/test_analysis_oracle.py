@@ -17,6 +17,8 @@ ORACLES = [
     ("head_to_head", matchups.HEAD_TO_HEAD_SQL),
     ("season_matchup_edges", matchups.SEASON_MATCHUP_EDGES_SQL),
     ("season_batter_stats", matchups.SEASON_BATTER_STATS_SQL),
+    ("bowler_economy", matchups.BOWLER_ECONOMY_SQL),
+    ("venue_batting_stats", matchups.VENUE_BATTING_STATS_SQL),
     ("player_vertices", players.PLAYER_VERTICES_SQL),
     ("vertex_career_stats", players.VERTEX_CAREER_STATS_SQL),
     ("out_degree", players.OUT_DEGREE_SQL),

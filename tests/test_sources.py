@@ -3,10 +3,7 @@
 import json
 import os
 
-import pytest
-
 from brute_force import deliveries as expected_deliveries
-from brute_force import judge
 from conftest import assert_same_rows, rows_of, tables
 from wicketgraph import schemas
 from wicketgraph.plans import analysis

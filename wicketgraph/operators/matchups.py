@@ -186,6 +186,36 @@ def season_batter_stats(legal: DataFrame) -> DataFrame:
     return totals.withColumn("strike_rate", strike_rate(F.col("runs"), F.col("balls")))
 
 
+def bowler_economy(deliveries: DataFrame) -> DataFrame:
+    """Per (season, bowler): legal balls, runs charged to the bowler, wickets and economy.
+
+    A bowler is charged the batter's runs on every ball plus the extras of
+    wides and no-balls (byes and leg byes on legal balls are not the bowler's).
+    Economy is runs charged per six legal balls, NULL without a legal ball.
+    """
+    illegal = F.col("is_wide") | F.col("is_noball")
+    charged = F.coalesce(F.col("runs_batter"), F.lit(0)) + F.when(illegal, F.coalesce(F.col("runs_extras"), F.lit(0))).otherwise(F.lit(0))
+    totals = deliveries.groupBy("season", F.col("bowler")).agg(
+        F.count_if(~F.col("is_wide") & ~F.col("is_noball")).alias("legal_balls"),
+        F.sum(charged).cast("bigint").alias("runs_conceded"),
+        F.count_if(F.col("is_wicket") & ~F.coalesce(F.col("wicket_type") == F.lit("run out"), F.lit(False))
+                   ).alias("bowler_wickets"),
+    )
+    economy = F.when(F.col("legal_balls") > 0,
+                     F.col("runs_conceded").cast("double") * F.lit(6.0) / F.col("legal_balls").cast("double"))
+    return totals.withColumn("economy", economy)
+
+
+def venue_batting_stats(legal: DataFrame) -> DataFrame:
+    """Per (venue, batter) over legal balls: runs, balls, dismissals and strike rate."""
+    totals = legal.groupBy("venue", "batter").agg(
+        F.sum("runs_batter").alias("runs"),
+        F.count(F.lit(1)).alias("balls"),
+        F.count_if(_own_dismissal()).alias("dismissals"),
+    )
+    return totals.withColumn("strike_rate", strike_rate(F.col("runs"), F.col("balls")))
+
+
 # Reference SQL (DuckDB) over a view named ``deliveries``, stating what the
 # operators above return.
 LEGAL_DELIVERIES_SQL = """
@@ -288,3 +318,25 @@ SELECT season, batter, CAST(SUM(runs_batter) AS BIGINT) AS runs,
        (CAST(SUM(runs_batter) AS DOUBLE) / COUNT(*)) * 100 AS strike_rate
 FROM deliveries WHERE NOT is_wide AND NOT is_noball GROUP BY season, batter
 """
+
+BOWLER_ECONOMY_SQL = """
+SELECT season, bowler,
+       CAST(COUNT(*) FILTER (WHERE NOT is_wide AND NOT is_noball) AS BIGINT) AS legal_balls,
+       CAST(SUM(COALESCE(runs_batter, 0)
+                + CASE WHEN is_wide OR is_noball THEN COALESCE(runs_extras, 0) ELSE 0 END) AS BIGINT) AS runs_conceded,
+       CAST(COUNT(*) FILTER (WHERE is_wicket AND NOT COALESCE(wicket_type = 'run out', false)) AS BIGINT)
+         AS bowler_wickets,
+       CASE WHEN COUNT(*) FILTER (WHERE NOT is_wide AND NOT is_noball) > 0
+            THEN CAST(SUM(COALESCE(runs_batter, 0)
+                          + CASE WHEN is_wide OR is_noball THEN COALESCE(runs_extras, 0) ELSE 0 END) AS DOUBLE) * 6.0
+                 / COUNT(*) FILTER (WHERE NOT is_wide AND NOT is_noball) END AS economy
+FROM deliveries GROUP BY season, bowler
+"""
+
+VENUE_BATTING_STATS_SQL = """
+SELECT venue, batter, CAST(SUM(runs_batter) AS BIGINT) AS runs,
+       CAST(COUNT(*) AS BIGINT) AS balls,
+       CAST(COUNT(*) FILTER (WHERE is_wicket AND player_out = batter) AS BIGINT) AS dismissals,
+       (CAST(SUM(runs_batter) AS DOUBLE) / COUNT(*)) * 100 AS strike_rate
+FROM deliveries WHERE NOT is_wide AND NOT is_noball GROUP BY venue, batter
+"""

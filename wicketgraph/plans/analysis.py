@@ -9,7 +9,6 @@ session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wicketgraph import schemas, session
 from wicketgraph.operators import audit as A
@@ -142,6 +141,16 @@ def season_batter_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.season_batter_stats(_legal(spark, tables_dir))
 
 
+def bowler_economy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs charged per six legal balls, per season and bowler."""
+    return M.bowler_economy(session.read_deliveries(spark, tables_dir))
+
+
+def venue_batting_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batting totals and strike rate per ground and batter."""
+    return M.venue_batting_stats(_legal(spark, tables_dir))
+
+
 def deliveries_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.deliveries_audit(session.read_deliveries(spark, tables_dir))
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wicketgraph import session
 from wicketgraph.operators import graph_algorithms as G
 from wicketgraph.operators.matchups import DEFAULT_BOWLER
 from wicketgraph.plans.analysis import matchup_edges
 
 
 def _graph(spark: SparkSession, tables_dir: str) -> G.Graph:
+    session.shared_dir(spark)  # rounds are checkpointed to the shared folder
     return G.matchup_graph(matchup_edges(spark, tables_dir))
 
 

@@ -28,11 +28,6 @@ PAIR_TOTALS_DDL = (
     "dismissals bigint, wicket_balls bigint, dot_balls bigint, fours bigint, sixes bigint"
 )
 
-EDGE_COLUMNS = [
-    "src", "dst", "runs_scored", "balls_faced", "dismissals", "avg_runs_per_ball",
-    "dot_balls", "fours", "sixes", "dominance_score", "strike_rate",
-]
-
 # Element layouts of the four JSON reports.
 PLAYERS_REPORT_DDL = "id string, pagerank double, type string, career_runs bigint, wickets bigint"
 EDGES_REPORT_DDL = (
