@@ -110,3 +110,23 @@ def test_ingest_counts(spark):
     assert c.n_files == len(rows) and c.n_rejected == len(rejects) and c.n_accepted + c.n_rejected == c.n_files
     assert c.n_deliveries == len(balls)
     assert c.n_illegal == sum(1 for b in balls if b[-1] or b[-2])
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_duplicate_match_ids_matches_python(spark, scale):
+    docs = [tuple(r) for r in read_match_docs(spark, tables(scale)).collect()]
+    latest = {}
+    for doc_id, source, arrived, body in docs:
+        if source not in latest or (arrived, doc_id) > latest[source][:2]:
+            latest[source] = (arrived, doc_id, body)
+    by_id = {}
+    for source, (_, _, body) in latest.items():
+        doc, reason, _ = judge(body)
+        if doc is None or reason is not None:
+            continue
+        info = doc.get("info") or {}
+        date = info.get("dates", ["unknown"])[0] if "info" in doc else "unknown"
+        mid = f"{date}-{'-'.join(info.get('teams', []))}"
+        by_id.setdefault(mid, set()).add(source)
+    expected = [(m, len(s), min(s), max(s)) for m, s in by_id.items() if len(s) >= 2]
+    assert_same_rows(jobs.duplicate_match_ids(spark, tables(scale)).collect(), expected)

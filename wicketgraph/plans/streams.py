@@ -29,9 +29,10 @@ def _deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_match_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the received files, then write and return the current delivery table."""
     out, ckpt = _run(spark, "ingest-stream")
     SI.start_incremental_ingest(_docs(spark, tables_dir), out, ckpt).awaitTermination()
-    return SI.current_deliveries(spark, out)
+    return SI.compact_deliveries(spark, out, f"{out}/current")
 
 
 def streaming_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
