@@ -82,18 +82,25 @@ def connected_components(graph: Graph, max_rounds: int = 10_000) -> DataFrame:
     """Component of each vertex, links taken both ways: (id, component, component_size).
 
     ``component`` is the smallest id in the component (Spark orders strings by
-    UTF-8 bytes, which is Unicode code-point order). Labels spread one link
-    per round until no label changes.
+    UTF-8 bytes, which is Unicode code-point order). Each round every vertex
+    takes the smallest label among itself and its neighbours, then jumps to
+    the label of its label (pointer jumping), so labels travel along long
+    chains in about logarithmically many rounds rather than one link per
+    round. Labels only ever decrease and always name a vertex of the same
+    component; the rounds stop when no label changes.
     """
     links = _undirected(graph.links).checkpoint()
     labels = graph.vertices.select("id", F.col("id").alias("label")).checkpoint()
     for _ in range(max_rounds):
         offered = links.join(labels, links["a"] == labels["id"]).select(F.col("b").alias("id"), "label")
         best = offered.groupBy("id").agg(F.min("label").alias("offer"))
-        new = labels.join(best, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("moved"))
-        new = new.checkpoint()
+        hooked = labels.join(best, "id", "left").select(
+            "id", F.col("label").alias("old"), F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("hook"))
+        parent = labels.select(F.col("id").alias("hook"), F.col("label").alias("parent_label"))
+        jumped = hooked.join(parent, "hook", "left").select(
+            "id", F.least(F.col("hook"), F.coalesce(F.col("parent_label"), F.col("hook"))).alias("label"),
+            F.col("old"))
+        new = jumped.select("id", "label", (F.col("label") < F.col("old")).alias("moved")).checkpoint()
         moved = new.agg(F.count_if(F.col("moved"))).first()[0]
         labels = new.select("id", "label")
         if not moved:
