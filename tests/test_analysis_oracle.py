@@ -3,8 +3,8 @@
 import pytest
 
 from conftest import assert_same_rows, tables
-from wicketgraph.operators import audit, matchups, players
-from wicketgraph.plans import analysis
+from wicketgraph.operators import audit, matchups, players, rankings
+from wicketgraph.plans import analysis, reports
 
 ORACLES = [
     ("legal_deliveries", matchups.LEGAL_DELIVERIES_SQL),
@@ -31,6 +31,10 @@ ORACLES = [
 ]
 
 ORDERED = [
+    ("top_players", rankings.TOP_PLAYERS_SQL),
+    ("top_in_degree", rankings.TOP_IN_DEGREE_SQL),
+    ("top_out_degree", rankings.TOP_OUT_DEGREE_SQL),
+    ("player_sample", rankings.PLAYER_SAMPLE_SQL),
     ("asymmetric_matchups", matchups.ASYMMETRIC_MATCHUPS_SQL),
     ("top_dominance", matchups.TOP_DOMINANCE_SQL),
     ("top_edges", matchups.TOP_EDGES_SQL),
@@ -53,3 +57,19 @@ def test_top_k_matches_reference_sql_in_order(spark, duck, scale, name, sql):
     cols, expected = duck(sql, scale)
     assert df.columns == cols
     assert_same_rows(df.collect(), expected, ordered=True)
+
+
+EXPORTS = [
+    ("export_players", reports.EXPORT_PLAYERS_SQL),
+    ("export_edges", reports.EXPORT_EDGES_SQL),
+    ("export_asymmetric_matchups", reports.EXPORT_ASYMMETRIC_MATCHUPS_SQL),
+    ("matchup_graph_reports", reports.EXPORT_ASYMMETRIC_MATCHUPS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", EXPORTS, ids=[n for n, _ in EXPORTS])
+def test_exported_reports_match_reference_sql(spark, duck, name, sql):
+    df = getattr(analysis, name)(spark, tables("odd"))
+    cols, expected = duck(sql, "odd")
+    assert df.columns == cols
+    assert_same_rows(df.collect(), expected)

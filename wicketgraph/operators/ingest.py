@@ -196,6 +196,7 @@ def parse_matches(docs: DataFrame, body: str = "body") -> DataFrame:
         o.isNull().alias("bad"), o["over"].alias("over"), o["deliveries"].alias("dels_v"),
         F.transform(V.as_array(o["deliveries"]), _delivery_view).alias("dels"),
     )))
+
     def delivery_error(d: Column) -> Column:
         runs = d["runs"]
         bad_member = ~(

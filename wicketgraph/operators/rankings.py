@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wicketgraph.operators.matchups import EDGE_COLUMNS, by_dominance
+from wicketgraph.operators.players import PLAYER_CENTRALITY_SQL
 
 
 def _by_then_id(df: DataFrame, score: str, *extra) -> DataFrame:
@@ -61,3 +62,24 @@ def ranked_list(df: DataFrame, order: list, k: int, fields: list[str]) -> DataFr
     top = df.orderBy(*order).limit(k).withColumn("_rank", F.row_number().over(Window.orderBy(*order)))
     collected = F.array_sort(F.collect_list(F.struct(F.col("_rank"), *[F.col(f) for f in fields])))
     return top.agg(F.transform(collected, lambda e: F.struct(*[e[f].alias(f) for f in fields])).alias("items"))
+
+
+# Reference SQL (DuckDB) over a view named ``deliveries``, stating what the
+# leaderboards return; the centrality definition is shared.
+
+TOP_PLAYERS_SQL = f"""
+SELECT id, pagerank FROM ({PLAYER_CENTRALITY_SQL}) c ORDER BY pagerank DESC, id ASC NULLS LAST LIMIT 100
+"""
+
+TOP_IN_DEGREE_SQL = f"""
+SELECT id, in_degree AS inDegree FROM ({PLAYER_CENTRALITY_SQL}) c ORDER BY in_degree DESC, id ASC NULLS LAST LIMIT 100
+"""
+
+TOP_OUT_DEGREE_SQL = f"""
+SELECT id, out_degree AS outDegree FROM ({PLAYER_CENTRALITY_SQL}) c ORDER BY out_degree DESC, id ASC NULLS LAST LIMIT 100
+"""
+
+PLAYER_SAMPLE_SQL = f"""
+SELECT id, pagerank, type, career_runs, wickets_taken FROM ({PLAYER_CENTRALITY_SQL}) c
+ORDER BY pagerank DESC, id ASC NULLS LAST, type ASC LIMIT 500
+"""

@@ -143,3 +143,30 @@ def write_reports(spark: SparkSession, deliveries: DataFrame, out_dir: str, work
 
 def read_asymmetric_report(spark: SparkSession, paths: ReportPaths) -> DataFrame:
     return io.read_array_report(spark, paths.path("asymmetric_matchups.json"), schemas.ASYMMETRIC_REPORT_DDL)
+
+
+# Reference SQL (DuckDB) over a view named ``deliveries``: the elements of
+# the exported reports with their 0-based positions.
+
+EXPORT_PLAYERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY pagerank DESC, id ASC NULLS LAST, type ASC) - 1 AS BIGINT) AS position,
+       id, pagerank, COALESCE(NULLIF(type, ''), 'unknown') AS type,
+       CAST(COALESCE(career_runs, 0) AS BIGINT) AS career_runs, CAST(COALESCE(wickets_taken, 0) AS BIGINT) AS wickets
+FROM ({R.PLAYER_SAMPLE_SQL}) s
+"""
+
+EXPORT_EDGES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY balls_faced DESC, src ASC NULLS LAST, dst ASC NULLS LAST) - 1 AS BIGINT)
+         AS position,
+       src AS source, dst AS target, runs_scored AS runs, balls_faced AS balls, dismissals,
+       dominance_score AS dominance, strike_rate, dot_balls, fours, sixes
+FROM ({M.TOP_EDGES_SQL}) e
+"""
+
+EXPORT_ASYMMETRIC_MATCHUPS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY dominance_score DESC NULLS LAST, src ASC NULLS LAST, dst ASC NULLS LAST) - 1
+            AS BIGINT) AS position,
+       src AS batter, dst AS bowler, runs_scored AS runs, balls_faced AS balls, dismissals,
+       dominance_score AS dominance, strike_rate, wickets_taken AS bowler_career_wickets
+FROM ({M.ASYMMETRIC_MATCHUPS_SQL}) q
+"""
