@@ -32,7 +32,7 @@ def _is_int(v):
     return isinstance(v, int) and not isinstance(v, bool)
 
 
-def judge(text):
+def read_document(text):
     """(doc or None, reason or None, match_date)."""
     try:
         doc = load(text)

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from brute_force import deliveries as expected_deliveries
-from brute_force import judge
+from brute_force import read_document
 from conftest import assert_same_rows, tables
 from wicketgraph.operators import ingest
 from wicketgraph.plans import ingest as jobs
@@ -15,7 +15,7 @@ from wicketgraph.session import read_match_docs
 def _expected(rows):
     rejects, balls, catalog = [], [], []
     for doc_id, source, arrived, body in rows:
-        doc, reason, date = judge(body)
+        doc, reason, date = read_document(body)
         if reason is not None or doc is None:
             rejects.append((doc_id, source, date))
         else:
@@ -121,7 +121,7 @@ def test_duplicate_match_ids_matches_python(spark, scale):
             latest[source] = (arrived, doc_id, body)
     by_id = {}
     for source, (_, _, body) in latest.items():
-        doc, reason, _ = judge(body)
+        doc, reason, _ = read_document(body)
         if doc is None or reason is not None:
             continue
         info = doc.get("info") or {}

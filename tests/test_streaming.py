@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from brute_force import deliveries as expected_deliveries
-from brute_force import judge
+from brute_force import read_document
 from conftest import assert_same_rows, tables
 from wicketgraph.operators import matchups as M
 from wicketgraph.session import read_deliveries
@@ -63,7 +63,7 @@ def test_incremental_ingest_survives_restart(spark, tmp_path, docs_rows):
             latest[source] = (arrived, doc_id, body)
     expected = []
     for source, (_, doc_id, body) in latest.items():
-        doc, reason, _ = judge(body)
+        doc, reason, _ = read_document(body)
         if doc is not None and reason is None:
             expected.extend((source, doc_id) + r for r in expected_deliveries(doc))
     assert_same_rows(SI.current_deliveries(spark, out).collect(), expected)
@@ -87,7 +87,7 @@ def test_reject_and_daily_counts_survive_restart(spark, tmp_path, docs_rows):
     for doc_id, source, arrived, body in sorted(docs_rows, key=lambda r: (r[2], r[0])):
         day = arrived.date()
         per_day[day][0] += 1
-        per_day[day][1] += judge(body)[1] is not None or judge(body)[0] is None
+        per_day[day][1] += read_document(body)[1] is not None or read_document(body)[0] is None
         if (source, body) in seen:
             per_day[day][2] += 1
         seen[(source, body)] = True
@@ -100,7 +100,7 @@ def test_reject_and_daily_counts_survive_restart(spark, tmp_path, docs_rows):
             latest[source] = (arrived, doc_id, body)
     by_date = defaultdict(lambda: [set(), 0, 0, 0])
     for source, (_, _, body) in latest.items():
-        doc, reason, _ = judge(body)
+        doc, reason, _ = read_document(body)
         if doc is None or reason is not None:
             continue
         for r in expected_deliveries(doc):

@@ -8,7 +8,7 @@ delivery with the 17 delivery columns.
 The document is parsed once into a Spark variant and walked with casts and
 higher-order functions, so validation and flattening are built-in
 expressions evaluated per document, with no Python in the tasks and no
-shuffle. Results are emitted through a generator guarded by the verdict rather
+shuffle. Results are emitted through a generator guarded by the validity check rather
 than a filter, so the optimizer cannot copy the parse into a pushed-down
 predicate and evaluate it twice.
 """
@@ -145,7 +145,7 @@ def match_attributes(doc: Column, info: Column, dates: Column, closed: Column, f
 
 
 def parse_matches(docs: DataFrame, body: str = "body") -> DataFrame:
-    """Parse and judge every match document, one output row per input row.
+    """Parse and check every match document, one output row per input row.
 
     Keeps every column of ``docs`` except ``body`` and adds ``reason`` (NULL when
     the document is accepted), the match attributes ``match_id, match_date,

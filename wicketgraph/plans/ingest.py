@@ -97,7 +97,7 @@ def extract_match_archive(spark: SparkSession, folder: str, out_dir: str, suffix
     """Extract from archive files, each one JSON array of matches.
 
     A file that is not one JSON array is quarantined whole (null position);
-    otherwise every element is judged on its own and a rejected element is
+    otherwise every element is checked on its own and a rejected element is
     quarantined with its position while the rest of the file still counts.
     """
     files = spread(MF.scan_match_files(spark, folder, suffix))
