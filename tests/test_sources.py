@@ -104,3 +104,16 @@ def test_round_trip_and_season_layout(spark, tmp_path):
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(season" in plan and "2019" in plan
     assert one.columns == schemas.DELIVERY_COLUMNS
+
+
+def test_extracting_compacted_lines_equals_extracting_files(spark, tmp_path):
+    folder = tmp_path / "incoming"
+    _write(str(folder / "a.json"), json.dumps(MATCH_A, indent=2))
+    _write(str(folder / "b.json"), json.dumps(MATCH_B).replace(", ", ",\r\n"))
+    _write(str(folder / "bad.json"), '{"innings":\n null}')
+    files = MF.scan_match_files(spark, str(folder))
+    compacted = MF.compact_match_files(files, str(tmp_path / "lines"), partitions=2)
+    from_lines = jobs.extract_match_lines(spark, compacted.path, str(tmp_path / "out-lines"))
+    from_files = jobs.extract_match_files(spark, str(folder), str(tmp_path / "out-files"))
+    assert_same_rows(jobs.read_extracted(spark, from_lines).collect(), jobs.read_extracted(spark, from_files).collect())
+    assert from_lines.counts == from_files.counts

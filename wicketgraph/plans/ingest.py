@@ -101,13 +101,24 @@ def extract_match_archive(spark: SparkSession, folder: str, out_dir: str, suffix
     quarantined with its position while the rest of the file still counts.
     """
     files = spread(MF.scan_match_files(spark, folder, suffix))
-    elements = MF.split_archives(files.select(F.col("path").alias("source"), "text"))
+    elements = MF.split_archives(files.select(F.col("path").alias("source"), "text"), canonical=False)
     parsed = I.parse_matches(elements.withColumnRenamed("element", "body"))
     parsed = parsed.withColumn("reason", F.when(F.col("position").isNull(), F.lit("not one JSON array"))
                                .otherwise(F.col("reason")))
     return _extract_parsed(parsed, out_dir, ["source", "position"])
 
 
+def extract_match_lines(spark: SparkSession, path: str, out_dir: str) -> ExtractResult:
+    """Extract from a line-per-match dataset (see ``compact_match_files``).
+
+    Unlike whole files, these files split at line boundaries, so any volume
+    spreads over the cluster; each line is one match, quarantined by its
+    file path and line text when rejected.
+    """
+    lines = MF.scan_match_lines(spark, path).withColumnRenamed("path", "source")
+    return _extract_parsed(I.parse_matches(lines.withColumnRenamed("text", "body")), out_dir, ["source"])
+
+
 def read_extracted(spark: SparkSession, result: ExtractResult) -> DataFrame:
     return D.read_deliveries(spark, result.deliveries_path)
 
