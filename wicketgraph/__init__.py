@@ -9,5 +9,3 @@ Every operator is a function from DataFrames to a DataFrame built from
 Spark built-ins, so plans stay inside Catalyst and whole-stage codegen.
 The caller owns the SparkSession.
 """
-
-__all__ = ["schemas"]

@@ -1,0 +1 @@
+"""DataFrame → DataFrame operators: ingest, matchups, players, rankings, network, audit, sketches, graphs."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over received match files and over deliveries."""
