@@ -117,3 +117,12 @@ def test_extracting_compacted_lines_equals_extracting_files(spark, tmp_path):
     from_files = jobs.extract_match_files(spark, str(folder), str(tmp_path / "out-files"))
     assert_same_rows(jobs.read_extracted(spark, from_lines).collect(), jobs.read_extracted(spark, from_files).collect())
     assert from_lines.counts == from_files.counts
+
+
+def test_archive_elements_keep_exact_json(spark, tmp_path):
+    folder = tmp_path / "archives"
+    # Made-up archive mixing a match, a bare string, a number and a nested array.
+    items = [MATCH_A, "just text", 7, [1, 2], None]
+    _write(str(folder / "mixed.json"), json.dumps(items))
+    rows = MF.split_archives(MF.scan_match_files(spark, str(folder))).orderBy("position").collect()
+    assert [json.loads(r.element) for r in rows] == items
