@@ -73,3 +73,17 @@ def test_exported_reports_match_reference_sql(spark, duck, name, sql):
     cols, expected = duck(sql, "odd")
     assert df.columns == cols
     assert_same_rows(df.collect(), expected)
+
+
+def test_metrics_lists_and_fixed_labels(spark, duck):
+    _, top_out = duck(rankings.TOP_OUT_DEGREE_SQL, "sf0.01")
+    _, top_in = duck(rankings.TOP_IN_DEGREE_SQL, "sf0.01")
+    _, totals = duck(players.GRAPH_TOTALS_SQL, "sf0.01")
+    kept = analysis.export_metrics(spark, tables("sf0.01")).first()
+    fixed = analysis.metrics_fixed_labels(spark, tables("sf0.01")).first()
+    assert tuple(kept[:3]) == tuple(totals[0]) == tuple(fixed[:3])
+    assert [(e.player, e.bowlers_faced) for e in kept.most_active_batters] == [tuple(r) for r in top_in[:30]]
+    assert [(e.player, e.batters_bowled_to) for e in kept.most_active_bowlers] == [tuple(r) for r in top_out[:30]]
+    assert [(e.player, e.bowlers_faced) for e in fixed.most_active_batters] == [tuple(r) for r in top_out[:30]]
+    assert [(e.player, e.batters_bowled_to) for e in fixed.most_active_bowlers] == [tuple(r) for r in top_in[:30]]
+    assert kept.top_players_by_pagerank == fixed.top_players_by_pagerank
