@@ -22,6 +22,9 @@ MIN_WICKETS = 50
 MIN_DOMINANCE = 0.5
 # The bowler the single-matchup queries look at by default.
 DEFAULT_BOWLER = "Q Marrabeck-Tolvane"
+# Kinds of dismissal credited to the bowler (run-outs, retirements and
+# obstruction are not).
+BOWLER_WICKET_KINDS = ["bowled", "caught", "caught and bowled", "lbw", "stumped", "hit wicket"]
 
 STAT_COLUMNS = [
     "src", "dst", "runs_scored", "balls_faced", "dismissals", "avg_runs_per_ball",
@@ -187,7 +190,7 @@ def season_batter_stats(legal: DataFrame) -> DataFrame:
 
 
 def bowler_economy(deliveries: DataFrame) -> DataFrame:
-    """Per (season, bowler): legal balls, runs charged to the bowler, wickets and economy.
+    """Per (season, bowler): legal balls, runs charged to the bowler, bowler's wickets and economy.
 
     A bowler is charged the batter's runs on every ball plus the extras of
     wides and no-balls (byes and leg byes on legal balls are not the bowler's).
@@ -198,8 +201,7 @@ def bowler_economy(deliveries: DataFrame) -> DataFrame:
     totals = deliveries.groupBy("season", F.col("bowler")).agg(
         F.count_if(~F.col("is_wide") & ~F.col("is_noball")).alias("legal_balls"),
         F.sum(charged).cast("bigint").alias("runs_conceded"),
-        F.count_if(F.col("is_wicket") & ~F.coalesce(F.col("wicket_type") == F.lit("run out"), F.lit(False))
-                   ).alias("bowler_wickets"),
+        F.count_if(F.col("is_wicket") & F.col("wicket_type").isin(*BOWLER_WICKET_KINDS)).alias("bowler_wickets"),
     )
     economy = F.when(F.col("legal_balls") > 0,
                      F.col("runs_conceded").cast("double") * F.lit(6.0) / F.col("legal_balls").cast("double"))
@@ -324,8 +326,8 @@ SELECT season, bowler,
        CAST(COUNT(*) FILTER (WHERE NOT is_wide AND NOT is_noball) AS BIGINT) AS legal_balls,
        CAST(SUM(COALESCE(runs_batter, 0)
                 + CASE WHEN is_wide OR is_noball THEN COALESCE(runs_extras, 0) ELSE 0 END) AS BIGINT) AS runs_conceded,
-       CAST(COUNT(*) FILTER (WHERE is_wicket AND NOT COALESCE(wicket_type = 'run out', false)) AS BIGINT)
-         AS bowler_wickets,
+       CAST(COUNT(*) FILTER (WHERE is_wicket AND wicket_type IN
+             ('bowled', 'caught', 'caught and bowled', 'lbw', 'stumped', 'hit wicket')) AS BIGINT) AS bowler_wickets,
        CASE WHEN COUNT(*) FILTER (WHERE NOT is_wide AND NOT is_noball) > 0
             THEN CAST(SUM(COALESCE(runs_batter, 0)
                           + CASE WHEN is_wide OR is_noball THEN COALESCE(runs_extras, 0) ELSE 0 END) AS DOUBLE) * 6.0
