@@ -22,7 +22,7 @@ def tables(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     builder = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .appName("wicketgraph-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
