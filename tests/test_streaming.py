@@ -122,3 +122,18 @@ def test_pair_totals_stream_matches_batch(spark, tmp_path):
     assert_same_rows(SM.current_edges(spark, out).collect(), M.matchup_edges(pairs).collect())
     assert_same_rows(SM.current_bowler_totals(spark, out).collect(), M.bowler_career_stats(pairs).collect())
     assert_same_rows(SM.current_quality_matchups(spark, out).collect(), M.quality_matchups(pairs).collect())
+
+
+def test_pair_totals_compaction(spark, tmp_path):
+    staged = _split(os.path.join(tables("sf0.01"), "deliveries.parquet"), str(tmp_path / "in"), 3)
+    folder, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    stream_of = lambda f: SM.delivery_stream(spark, f, max_files_per_trigger=1)
+    _feed(staged[:2], folder)
+    SM.start_pair_totals(stream_of(folder), out, ckpt).awaitTermination()
+    assert SM.compact_pairs(spark, out) is not None
+    _feed(staged[2:], folder)
+    SM.start_pair_totals(stream_of(folder), out, ckpt).awaitTermination()
+    pairs = M.pair_totals(M.legal_deliveries(read_deliveries(spark, tables("sf0.01"))))
+    assert_same_rows(SM.current_edges(spark, out).collect(), M.matchup_edges(pairs).collect())
+    SM.compact_pairs(spark, out)
+    assert_same_rows(SM.current_bowler_totals(spark, out).collect(), M.bowler_career_stats(pairs).collect())

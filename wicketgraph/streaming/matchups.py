@@ -8,7 +8,9 @@ batch id, so a replayed batch overwrites its own output. The current pair
 table is the newest row of each pair across batches, and edges, bowler
 careers and quality matchups are computed from it exactly as in batch, so a
 pair that crosses a threshold appears, and one that stops qualifying is
-withdrawn.
+withdrawn. :func:`compact_pairs` writes the current table as a snapshot;
+later reads start from the newest snapshot and read only the batches after
+it, so the change log never has to be read whole again.
 """
 
 from __future__ import annotations
@@ -41,7 +43,7 @@ def start_pair_totals(deliveries: DataFrame, out_dir: str, checkpoint: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            batch_folder(out_dir, batch_id))
+            batch_folder(f"{out_dir}/log", batch_id))
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
@@ -49,13 +51,51 @@ def start_pair_totals(deliveries: DataFrame, out_dir: str, checkpoint: str,
     return writer.start()
 
 
-def current_pairs(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest totals of every pair across the written batches."""
-    log = read_batches(spark, out_dir, PAIR_LOG_DDL)
-    newest = log.groupBy("src", "dst").agg(F.max_by(F.struct(*_MEASURES), F.col("batch")).alias("t"))
+def _newest(rows: DataFrame) -> DataFrame:
+    newest = rows.groupBy("src", "dst").agg(F.max_by(F.struct(*_MEASURES), F.col("batch")).alias("t"))
     return newest.select("src", "dst", *[F.col(f"t.{m}").alias(m) for m in _MEASURES])
 
 
+def _latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
+    index = read_batches(spark, f"{out_dir}/snapshot_index", "as_of bigint")
+    return index.agg(F.max("as_of")).first()[0]
+
+
+def current_pairs(spark: SparkSession, out_dir: str, up_to: int | None = None) -> DataFrame:
+    """The newest totals of every pair: the latest snapshot plus the batches after it.
+
+    ``up_to`` limits the batches read to those with an id at most ``up_to``.
+    """
+    log = read_batches(spark, f"{out_dir}/log", PAIR_LOG_DDL)
+    if up_to is not None:
+        log = log.filter(F.col("batch") <= F.lit(up_to))
+    as_of = _latest_snapshot(spark, out_dir)
+    if as_of is None:
+        return _newest(log)
+    snapshot = spark.read.schema(schemas.PAIR_TOTALS_DDL).parquet(f"{out_dir}/snapshots/{as_of:012d}")
+    rows = snapshot.withColumn("batch", F.lit(as_of).cast("bigint")).unionByName(
+        log.filter(F.col("batch") > F.lit(as_of)))
+    return _newest(rows)
+
+
+def compact_pairs(spark: SparkSession, out_dir: str) -> int | None:
+    """Write the pair table as of the newest written batch as a snapshot; returns its batch id.
+
+    Run it between triggers or from a scheduled job. It only adds files (the
+    index entry last), so a failed compaction leaves the earlier state
+    readable, and reads never see a half-written snapshot.
+    """
+    log = read_batches(spark, f"{out_dir}/log", PAIR_LOG_DDL)
+    as_of = log.agg(F.max("batch")).first()[0]
+    if as_of is None:
+        return None
+    current_pairs(spark, out_dir, up_to=as_of).write.mode("overwrite").parquet(
+        f"{out_dir}/snapshots/{as_of:012d}")
+    spark.range(1).select(F.lit(as_of).cast("bigint").alias("as_of")).write.mode("overwrite").parquet(
+        batch_folder(f"{out_dir}/snapshot_index", as_of))
+    return as_of
+
+
 def current_edges(spark: SparkSession, out_dir: str) -> DataFrame:
     return M.matchup_edges(current_pairs(spark, out_dir))
 
