@@ -76,6 +76,9 @@ BAD = [
     '{"innings": [{"overs": {"over": 1}}]}',
     '{"info": {"dates": ["2020-01-01"]}',
     '{"info": {}} trailing',
+    '{"info": {}} {"innings": []}',
+    '{"info": {}}, {"innings": []}',
+    '{"info": {"dates": ["2021-02-02"]}} {"innings": []}',
 ]
 
 
@@ -89,6 +92,8 @@ def test_rules_on_hand_made_documents(spark):
     got = ingest.rejected_matches(parsed, ["doc_id", "source"])
     assert_same_rows(got.select("doc_id", "source", "match_date").collect(), rejects)
     assert got.filter("reason is null").count() == 0
+    trailing = got.filter("reason like 'more than one%'").select("doc_id", "match_date").collect()
+    assert len(trailing) == 4 and all(r.match_date is None for r in trailing)
     assert_same_rows(ingest.extract_deliveries(parsed, ["doc_id"]).collect(), balls)
     first = ingest.extract_deliveries(parsed, ["doc_id"]).filter("doc_id = 0").orderBy("runs_total").first()
     assert first["match_id"] == "2024-03-01-South-North" and first["venue"] is None and first["season"] == "2024"

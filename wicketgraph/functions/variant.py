@@ -11,9 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# JSON white space, which may follow the closing brace of a document.
-JSON_WHITESPACE = " \t\r\n"
-
 # Type names that schema_of_variant gives for integer JSON numbers.
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 

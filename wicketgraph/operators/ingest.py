@@ -163,11 +163,21 @@ def parse_matches(docs: DataFrame, body: str = "body") -> DataFrame:
     """
     keep = [c for c in docs.columns if c != body]
     raw = F.col(body)
-    s1 = docs.select(*keep, raw.alias("_body"), F.try_parse_json(raw).alias("_v"))
+    # The text is parsed once, wrapped in brackets: exactly one JSON value
+    # gives a one-element array, while a second value or trailing text makes
+    # the parse fail or the array longer.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    s1 = docs.select(*keep, raw.alias("_body"), wrapped.alias("_wrapped"))
+    single = F.col("_wrapped").isNotNull() & F.try_variant_get(F.col("_wrapped"), "$[1]", "variant").isNull()
+    # Only a failing text is parsed again, alone, to tell trailing text or a
+    # second value (which parses alone) from bad JSON or a repeated key.
+    extra = F.when(~single, F.try_parse_json(F.col("_body")).isNotNull()).otherwise(F.lit(False))
+    s1 = s1.select(*keep, "_body", F.when(single, F.try_variant_get(F.col("_wrapped"), "$[0]", "variant")).alias("_v"),
+                   extra.alias("_extra"))
     s2 = s1.select(
         *keep, "_v",
-        F.rtrim(F.col("_body"), F.lit(V.JSON_WHITESPACE)).endswith("}").alias("_closed"),
-        F.when(F.col("_v").isNull(),
+        (~F.col("_extra")).alias("_closed"),
+        F.when(F.col("_v").isNull() & ~F.col("_extra"),
                F.get(F.from_json(F.col("_body"), _DATE_FALLBACK_LAYOUT)["info"]["dates"], 0)
                ).alias("_fallback_date"),
         V.as_struct(F.col("_v"), DOC_LAYOUT).alias("_doc"),
@@ -235,10 +245,10 @@ def parse_matches(docs: DataFrame, body: str = "body") -> DataFrame:
     teams = F.col("_teams")
     first_date = F.get(dates, 0)
     reason = F.coalesce(
+        _err(~F.col("_closed"), "more than one JSON value, or text after the object"),
         _err(v.isNull(), "not valid JSON, or an object repeats a key"),
         _err(F.is_variant_null(v), "the document is JSON null"),
         _err(doc.isNull(), "the document is not a JSON object"),
-        _err(~F.col("_closed"), "text follows the JSON object"),
         _err(V.present(info_v) & F.is_variant_null(info_v), "info is null"),
         _err(V.present(info_v) & info.isNull(), "info is not an object"),
         _err(V.present(dates_v) & F.is_variant_null(dates_v), "info.dates is null"),
