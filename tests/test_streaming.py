@@ -55,8 +55,12 @@ def _docs_stream(spark):
 
 def test_incremental_ingest_survives_restart(spark, tmp_path, docs_rows):
     staged = _split(os.path.join(tables("sf0.01"), "match_docs.parquet"), str(tmp_path / "in"), 6, "arrived")
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    _run_twice(SI.start_incremental_ingest, _docs_stream(spark), str(tmp_path / "in"), staged, out, ckpt, 3)
+    out, ckpt, folder = str(tmp_path / "out"), str(tmp_path / "ckpt"), str(tmp_path / "in")
+    _feed(staged[:3], folder)
+    SI.start_incremental_ingest(_docs_stream(spark)(folder), out, ckpt).awaitTermination()
+    SI.compact_deliveries(spark, out)
+    _feed(staged[3:], folder)
+    SI.start_incremental_ingest(_docs_stream(spark)(folder), out, ckpt).awaitTermination()
     latest = {}
     for doc_id, source, arrived, body in docs_rows:
         if source not in latest or (arrived, doc_id) > latest[source][:2]:

@@ -32,7 +32,8 @@ def incremental_match_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the received files, then write and return the current delivery table."""
     out, ckpt = _run(spark, "ingest-stream")
     SI.start_incremental_ingest(_docs(spark, tables_dir), out, ckpt).awaitTermination()
-    return SI.compact_deliveries(spark, out, f"{out}/current")
+    SI.compact_deliveries(spark, out)
+    return SI.read_snapshot(spark, out)
 
 
 def streaming_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ streaming jobs read it:
   so a replayed batch overwrites its own output and a restart from the
   checkpoint neither loses nor repeats a file. The current table is the
   delivery log restricted to each source's latest accepted version
-  (:func:`current_deliveries`); :func:`compact_deliveries` materializes it.
+  (:func:`current_deliveries`); :func:`compact_deliveries` writes it as a
+  snapshot from which later reads start.
 * :func:`start_reject_counts` counts files, rejects and re-deliveries per
   arrival day.
 * :func:`start_daily_ingest` keeps per-match-date totals over the latest
@@ -36,8 +37,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from wicketgraph import schemas
 from wicketgraph.operators import ingest as I
 
-LOG_DDL = "source string, doc_id bigint, arrived timestamp, " + schemas.DELIVERIES_DDL
-VERSIONS_DDL = "source string, doc_id bigint, arrived timestamp, accepted boolean"
+LOG_DDL = "source string, doc_id bigint, arrived timestamp, " + schemas.DELIVERIES_DDL + ", batch bigint"
+TABLE_DDL = "source string, doc_id bigint, " + schemas.DELIVERIES_DDL
+VERSIONS_DDL = "source string, doc_id bigint, arrived timestamp, accepted boolean, batch bigint"
 QUARANTINE_DDL = "doc_id bigint, source string, match_date string, reason string"
 
 
@@ -82,9 +84,11 @@ def start_incremental_ingest(docs: DataFrame, out_dir: str, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = I.parse_matches(batch).persist()
         try:
-            parsed.select("source", "doc_id", "arrived", F.col("reason").isNull().alias("accepted")).write.mode(
+            parsed.select("source", "doc_id", "arrived", F.col("reason").isNull().alias("accepted"),
+                          F.lit(batch_id).cast("bigint").alias("batch")).write.mode(
                 "overwrite").parquet(batch_folder(f"{out_dir}/versions", batch_id))
-            I.extract_deliveries(parsed, ["source", "doc_id", "arrived"]).write.mode("overwrite").parquet(
+            I.extract_deliveries(parsed, ["source", "doc_id", "arrived"]).withColumn(
+                "batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
                 batch_folder(f"{out_dir}/log", batch_id))
             I.rejected_matches(parsed, ["doc_id", "source"]).write.mode("overwrite").parquet(
                 batch_folder(f"{out_dir}/quarantine", batch_id))
@@ -100,21 +104,60 @@ def latest_accepted(versions: DataFrame) -> DataFrame:
     return latest.filter(F.col("v.accepted")).select(F.col("v.doc_id").alias("doc_id"))
 
 
-def current_deliveries(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The delivery table now: rows of each source's latest version, if that version is accepted."""
+def _latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
+    index = read_batches(spark, f"{out_dir}/snapshot_index", "as_of bigint")
+    return index.agg(F.max("as_of")).first()[0]
+
+
+def current_deliveries(spark: SparkSession, out_dir: str, up_to: int | None = None) -> DataFrame:
+    """The delivery table now: rows of each source's latest version, if that version is accepted.
+
+    Rows come from the newest snapshot (see :func:`compact_deliveries`) and
+    from the delivery log of the batches after it; a semi-join on the latest
+    accepted ``doc_id`` per source keeps only current versions. ``up_to``
+    limits the batches read to those with an id at most ``up_to``.
+    """
     log = read_batches(spark, f"{out_dir}/log", LOG_DDL)
-    keep = latest_accepted(read_batches(spark, f"{out_dir}/versions", VERSIONS_DDL))
-    return log.join(keep, "doc_id", "left_semi").select("source", "doc_id", *schemas.DELIVERY_COLUMNS)
+    versions = read_batches(spark, f"{out_dir}/versions", VERSIONS_DDL)
+    if up_to is not None:
+        log = log.filter(F.col("batch") <= F.lit(up_to))
+        versions = versions.filter(F.col("batch") <= F.lit(up_to))
+    keep = latest_accepted(versions)
+    as_of = _latest_snapshot(spark, out_dir)
+    rows = log.select("source", "doc_id", *schemas.DELIVERY_COLUMNS) if as_of is None else (
+        spark.read.schema(TABLE_DDL).parquet(f"{out_dir}/snapshots/{as_of:012d}").unionByName(
+            log.filter(F.col("batch") > F.lit(as_of)).select("source", "doc_id", *schemas.DELIVERY_COLUMNS)))
+    return rows.join(keep, "doc_id", "left_semi").select("source", "doc_id", *schemas.DELIVERY_COLUMNS)
 
 
 def current_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, f"{out_dir}/quarantine", QUARANTINE_DDL)
 
 
-def compact_deliveries(spark: SparkSession, out_dir: str, target: str) -> DataFrame:
-    """Write the current delivery table to ``target`` (replacing it) and read it back."""
-    current_deliveries(spark, out_dir).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+def compact_deliveries(spark: SparkSession, out_dir: str) -> int | None:
+    """Write the delivery table as of the newest written batch as a snapshot; returns its batch id.
+
+    Later reads start from it, so old versions in the log are never read
+    again. It only adds files (the index entry last), so a failed compaction
+    leaves the earlier state readable.
+    """
+    versions = read_batches(spark, f"{out_dir}/versions", VERSIONS_DDL)
+    as_of = versions.agg(F.max("batch")).first()[0]
+    if as_of is None:
+        return None
+    current_deliveries(spark, out_dir, up_to=as_of).write.mode("overwrite").parquet(
+        f"{out_dir}/snapshots/{as_of:012d}")
+    spark.range(1).select(F.lit(as_of).cast("bigint").alias("as_of")).write.mode("overwrite").parquet(
+        batch_folder(f"{out_dir}/snapshot_index", as_of))
+    return as_of
+
+
+def read_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest snapshot written by :func:`compact_deliveries` (the live view when none yet)."""
+    as_of = _latest_snapshot(spark, out_dir)
+    if as_of is None:
+        return current_deliveries(spark, out_dir)
+    return spark.read.schema(TABLE_DDL).parquet(f"{out_dir}/snapshots/{as_of:012d}")
 
 
 # Files, rejects and re-deliveries per arrival day.
