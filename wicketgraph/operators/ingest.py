@@ -306,14 +306,25 @@ def match_catalog(parsed: DataFrame, keep: list[str]) -> DataFrame:
     return parsed.select(_emit_when(F.col("reason").isNull(), row))
 
 
-def latest_versions(docs: DataFrame, key: str = "source") -> DataFrame:
-    """The latest row of each ``key``: greatest ``arrived``, then greatest ``doc_id``.
+def latest_doc_ids(docs: DataFrame, key: str = "source") -> DataFrame:
+    """``doc_id`` of the latest row of each ``key``: greatest ``arrived``, then greatest ``doc_id``.
+
+    Reads only the small columns, and the aggregation combines map-side, so a
+    source that arrives very many times is no hot key.
+    """
+    return docs.groupBy(key).agg(F.max(F.struct("arrived", "doc_id"))["doc_id"].alias("doc_id")).select("doc_id")
+
 
-    The winner is found by an aggregation on the small columns, which combines
-    map-side and so copes with one source arriving many times; the documents
-    are then kept by a semi-join on the unique ``doc_id``.
+def keep_latest(rows: DataFrame, docs: DataFrame, key: str = "source") -> DataFrame:
+    """The rows (carrying ``doc_id``) that come from the latest version of their ``key``.
+
+    Extract first, then keep: the rows joined are parsed deliveries or
+    catalog rows, never the raw documents, so no JSON text is shuffled, and
+    ``doc_id`` is unique, so the join has no hot key.
     """
-    winners = docs.groupBy(key).agg(
-        F.max(F.struct("arrived", "doc_id"))["doc_id"].alias("doc_id")
-    ).select("doc_id")
-    return docs.join(winners, "doc_id", "left_semi")
+    return rows.join(latest_doc_ids(docs, key), "doc_id", "left_semi")
+
+
+def latest_versions(docs: DataFrame, key: str = "source") -> DataFrame:
+    """The latest row of each ``key`` with its body (for writing the latest files out)."""
+    return docs.join(latest_doc_ids(docs, key), "doc_id", "left_semi")

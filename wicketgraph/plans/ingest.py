@@ -150,9 +150,9 @@ def match_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_match_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match ids that two or more sources produce, over each source's latest accepted version."""
-    latest = I.latest_versions(session.read_match_docs(spark, tables_dir))
-    catalog = I.match_catalog(I.parse_matches(spread(latest)), ["source"])
-    return A.duplicate_match_ids(catalog)
+    docs = session.read_match_docs(spark, tables_dir)
+    catalog = I.match_catalog(I.parse_matches(spread(docs)), ["doc_id", "source"])
+    return A.duplicate_match_ids(I.keep_latest(catalog, docs))
 
 
 def append_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,9 +23,13 @@ TABLE_COLUMNS = ["source", "doc_id", *schemas.DELIVERY_COLUMNS]
 
 
 def latest_table(docs: DataFrame) -> DataFrame:
-    """Deliveries of each source's latest version, when that version is accepted."""
-    parsed = I.parse_matches(spread(I.latest_versions(docs)))
-    return I.extract_deliveries(parsed, ["source", "doc_id"])
+    """Deliveries of each source's latest version, when that version is accepted.
+
+    Every document is parsed where it is read; only the extracted deliveries
+    of the latest versions are kept, so no document text moves.
+    """
+    parsed = I.parse_matches(spread(docs))
+    return I.keep_latest(I.extract_deliveries(parsed, ["source", "doc_id"]), docs).select(*TABLE_COLUMNS)
 
 
 def merge_by_source(target: DataFrame, updates: DataFrame) -> DataFrame:
