@@ -36,6 +36,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wicketgraph import schemas
 from wicketgraph.operators import ingest as I
+from wicketgraph.plans.ingest import spread
 
 LOG_DDL = "source string, doc_id bigint, arrived timestamp, " + schemas.DELIVERIES_DDL + ", batch bigint"
 TABLE_DDL = "source string, doc_id bigint, " + schemas.DELIVERIES_DDL
@@ -82,7 +83,7 @@ def start_incremental_ingest(docs: DataFrame, out_dir: str, checkpoint: str,
     """Stream received files into the delivery log, version records and quarantine."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = I.parse_matches(batch).persist()
+        parsed = I.parse_matches(spread(batch)).persist()
         try:
             parsed.select("source", "doc_id", "arrived", F.col("reason").isNull().alias("accepted"),
                           F.lit(batch_id).cast("bigint").alias("batch")).write.mode(
