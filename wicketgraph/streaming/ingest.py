@@ -59,11 +59,17 @@ def batch_folder(root: str, batch_id: int) -> str:
 
 def read_batches(spark: SparkSession, root: str, ddl: str) -> DataFrame:
     """All per-batch folders under ``root`` with a declared schema (empty when none yet)."""
+    found = try_read_batches(spark, root, ddl)
+    return found if found is not None else spark.createDataFrame([], ddl)
+
+
+def try_read_batches(spark: SparkSession, root: str, ddl: str) -> DataFrame | None:
+    """All per-batch folders under ``root``, or None when nothing was written there yet."""
     try:
         return spark.read.schema(ddl).parquet(f"{root}/*")
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], ddl)
+            return None
         raise
 
 
@@ -105,9 +111,10 @@ def latest_accepted(versions: DataFrame) -> DataFrame:
     return latest.filter(F.col("v.accepted")).select(F.col("v.doc_id").alias("doc_id"))
 
 
-def _latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
-    index = read_batches(spark, f"{out_dir}/snapshot_index", "as_of bigint")
-    return index.agg(F.max("as_of")).first()[0]
+def latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
+    """Batch id of the newest snapshot under ``out_dir``, or None."""
+    index = try_read_batches(spark, f"{out_dir}/snapshot_index", "as_of bigint")
+    return None if index is None else index.agg(F.max("as_of")).first()[0]
 
 
 def current_deliveries(spark: SparkSession, out_dir: str, up_to: int | None = None) -> DataFrame:
@@ -124,7 +131,7 @@ def current_deliveries(spark: SparkSession, out_dir: str, up_to: int | None = No
         log = log.filter(F.col("batch") <= F.lit(up_to))
         versions = versions.filter(F.col("batch") <= F.lit(up_to))
     keep = latest_accepted(versions)
-    as_of = _latest_snapshot(spark, out_dir)
+    as_of = latest_snapshot(spark, out_dir)
     rows = log.select("source", "doc_id", *schemas.DELIVERY_COLUMNS) if as_of is None else (
         spark.read.schema(TABLE_DDL).parquet(f"{out_dir}/snapshots/{as_of:012d}").unionByName(
             log.filter(F.col("batch") > F.lit(as_of)).select("source", "doc_id", *schemas.DELIVERY_COLUMNS)))
@@ -155,7 +162,7 @@ def compact_deliveries(spark: SparkSession, out_dir: str) -> int | None:
 
 def read_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest snapshot written by :func:`compact_deliveries` (the live view when none yet)."""
-    as_of = _latest_snapshot(spark, out_dir)
+    as_of = latest_snapshot(spark, out_dir)
     if as_of is None:
         return current_deliveries(spark, out_dir)
     return spark.read.schema(TABLE_DDL).parquet(f"{out_dir}/snapshots/{as_of:012d}")

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wicketgraph import schemas
 from wicketgraph.operators import matchups as M
-from wicketgraph.streaming.ingest import batch_folder, read_batches
+from wicketgraph.streaming.ingest import batch_folder, latest_snapshot, read_batches
 
 PAIR_LOG_DDL = schemas.PAIR_TOTALS_DDL + ", batch bigint"
 _MEASURES = ["runs_scored", "runs_counted", "balls_faced", "dismissals", "wicket_balls", "dot_balls", "fours", "sixes"]
@@ -56,11 +56,6 @@ def _newest(rows: DataFrame) -> DataFrame:
     return newest.select("src", "dst", *[F.col(f"t.{m}").alias(m) for m in _MEASURES])
 
 
-def _latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
-    index = read_batches(spark, f"{out_dir}/snapshot_index", "as_of bigint")
-    return index.agg(F.max("as_of")).first()[0]
-
-
 def current_pairs(spark: SparkSession, out_dir: str, up_to: int | None = None) -> DataFrame:
     """The newest totals of every pair: the latest snapshot plus the batches after it.
 
@@ -69,7 +64,7 @@ def current_pairs(spark: SparkSession, out_dir: str, up_to: int | None = None) -
     log = read_batches(spark, f"{out_dir}/log", PAIR_LOG_DDL)
     if up_to is not None:
         log = log.filter(F.col("batch") <= F.lit(up_to))
-    as_of = _latest_snapshot(spark, out_dir)
+    as_of = latest_snapshot(spark, out_dir)
     if as_of is None:
         return _newest(log)
     snapshot = spark.read.schema(schemas.PAIR_TOTALS_DDL).parquet(f"{out_dir}/snapshots/{as_of:012d}")
