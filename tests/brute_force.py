@@ -142,13 +142,17 @@ def _attr(info, key):
     return _text(info[key])
 
 
-def deliveries(doc):
-    """The 17 delivery columns of every delivery of an accepted document."""
+def match_head(doc):
+    """match_id, match_date, venue, city, season of an accepted document."""
     info = doc.get("info")
     date = _match_date(doc)
     teams = info.get("teams", []) if info else []
-    match_id = f"{date}-{'-'.join(teams)}"
-    head = (match_id, date, _attr(info, "venue"), _attr(info, "city"), _attr(info, "season"))
+    return (f"{date}-{'-'.join(teams)}", date, _attr(info, "venue"), _attr(info, "city"), _attr(info, "season"))
+
+
+def deliveries(doc):
+    """The 17 delivery columns of every delivery of an accepted document."""
+    head = match_head(doc)
     out = []
     for inn in doc.get("innings", []):
         for over in inn.get("overs", []):

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from brute_force import deliveries as expected_deliveries
-from brute_force import read_document
+from brute_force import match_head, read_document
 from conftest import assert_same_rows, tables
 from wicketgraph.operators import ingest
 from wicketgraph.plans import ingest as jobs
@@ -21,8 +21,7 @@ def _expected(rows):
         else:
             got = expected_deliveries(doc)
             balls.extend((doc_id,) + r for r in got)
-            head = got[0][:5] if got else None
-            catalog.append((doc_id, len(doc.get("innings", [])), len(got)))
+            catalog.append((doc_id, source, arrived) + match_head(doc) + (len(doc.get("innings", [])), len(got)))
     return rejects, balls, catalog
 
 
@@ -35,7 +34,7 @@ def test_extraction_matches_plain_python(spark, scale):
     got_rejects = ingest.rejected_matches(parsed, ["doc_id", "source"]).select("doc_id", "source", "match_date")
     assert_same_rows(got_rejects.collect(), rejects)
     assert_same_rows(ingest.extract_deliveries(parsed, ["doc_id"]).collect(), balls)
-    got_catalog = ingest.match_catalog(parsed, ["doc_id"]).select("doc_id", "n_innings", "n_deliveries")
+    got_catalog = ingest.match_catalog(parsed, ["doc_id", "source", "arrived"])
     assert_same_rows(got_catalog.collect(), catalog)
 
 
