@@ -134,3 +134,57 @@ def test_duplicate_match_ids_matches_python(spark, scale):
         by_id.setdefault(mid, set()).add(source)
     expected = [(m, len(s), min(s), max(s)) for m, s in by_id.items() if len(s) >= 2]
     assert_same_rows(jobs.duplicate_match_ids(spark, tables(scale)).collect(), expected)
+
+
+def _nest(rows):
+    """Nest delivery rows into match documents: per match, then innings (batting team), then over."""
+    from collections import defaultdict
+    matches = defaultdict(lambda: defaultdict(lambda: defaultdict(list)))
+    for r in rows:
+        matches[(r.match_id, r.match_date, r.venue, r.city, r.season)][r.batting_team][r.over].append(r)
+    docs = []
+    for (match_id, date, venue, city, season), innings in matches.items():
+        info = {"venue": venue, "season": season}
+        if date != "unknown":
+            info["dates"] = [date]
+        info["teams"] = [match_id[len(date) + 1:]]
+        if city != "unknown":
+            info["city"] = city
+        doc = {"info": info, "innings": []}
+        for team, overs in innings.items():
+            inn = {"team": team, "overs": []}
+            for over, balls in overs.items():
+                ds = []
+                for b in balls:
+                    d = {"batter": b.batter, "bowler": b.bowler,
+                         "runs": {"batter": b.runs_batter, "extras": b.runs_extras, "total": b.runs_total}}
+                    if b.is_wicket:
+                        w = {}
+                        if b.wicket_type is not None:
+                            w["kind"] = b.wicket_type
+                        if b.player_out is not None:
+                            w["player_out"] = b.player_out
+                        d["wickets"] = [w]
+                    extras = {}
+                    if b.is_wide:
+                        extras["wides"] = 1
+                    if b.is_noball:
+                        extras["noballs"] = 1
+                    if extras:
+                        d["extras"] = extras
+                    ds.append(d)
+                inn["overs"].append({"over": over, "deliveries": ds})
+            doc["innings"].append(inn)
+        docs.append(json.dumps(doc, ensure_ascii=len(docs) % 2 == 0, indent=None if len(docs) % 3 else 1))
+    return docs
+
+
+def test_nesting_then_flattening_returns_the_table(spark):
+    from wicketgraph.session import read_deliveries
+    table = read_deliveries(spark, tables("sf0.01")).collect()
+    docs = _nest(table)
+    df = spark.createDataFrame([(i, f"nested/{i}.json", b) for i, b in enumerate(docs)],
+                               "doc_id bigint, source string, body string")
+    parsed = ingest.parse_matches(df)
+    assert ingest.rejected_matches(parsed, ["doc_id"]).count() == 0
+    assert_same_rows(ingest.extract_deliveries(parsed).collect(), [tuple(r) for r in table])
