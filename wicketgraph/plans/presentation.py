@@ -68,36 +68,44 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All report elements with their positions; fails as a whole if any report is bad."""
     return io.scan_reports(_files(spark, tables_dir))
 
 
 def network_top_players(spark: SparkSession, tables_dir: str, k: int = PLAYERS_SHOWN) -> DataFrame:
+    """The first ``k`` rows of the players report: the node set of the network view."""
     return N.network_top_players(players(_files(spark, tables_dir)), k)
 
 
 def network_top_edges(spark: SparkSession, tables_dir: str, k: int = EDGES_SHOWN) -> DataFrame:
+    """The first ``k`` rows of the edges report: the candidate links."""
     return N.network_top_edges(edges(_files(spark, tables_dir)), k)
 
 
 def induced_subgraph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidate links whose two ends are both among the chosen players."""
     files = _files(spark, tables_dir)
     return N.induced_subgraph(N.network_top_edges(edges(files), EDGES_SHOWN),
                               N.network_top_players(players(files), PLAYERS_SHOWN))
 
 
 def network_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drawn nodes: label, size, radius and hub colour of each chosen player."""
     return N.network_nodes(network_top_players(spark, tables_dir))
 
 
 def network_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drawn links: value and width of each kept edge."""
     return N.network_links(induced_subgraph(spark, tables_dir))
 
 
 def leaderboard_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbered dashboard leaderboards from the metrics report."""
     return N.leaderboard_ranks(N.metrics_report(_files(spark, tables_dir)))
 
 
 def report_number_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard headline numbers as display text."""
     return N.report_number_columns(N.metrics_report(_files(spark, tables_dir)))
 
 

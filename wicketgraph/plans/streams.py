@@ -37,12 +37,14 @@ def incremental_match_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files, rejects and re-deliveries per arrival day, from the received files as a stream."""
     out, ckpt = _run(spark, "reject-stream")
     SI.start_reject_counts(_docs(spark, tables_dir), out, ckpt).awaitTermination()
     return SI.reject_counts(spark, out)
 
 
 def streaming_daily_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sources, deliveries, legal balls and runs per match date over the latest versions, streamed."""
     out, ckpt = _run(spark, "daily-stream")
     SI.start_daily_ingest(_docs(spark, tables_dir), out, ckpt).awaitTermination()
     return SI.daily_ingest(spark, out)
@@ -55,12 +57,15 @@ def _pairs_run(spark: SparkSession, tables_dir: str) -> str:
 
 
 def streaming_matchup_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matchup edges kept current from running pair totals over the delivery stream."""
     return SM.current_edges(spark, _pairs_run(spark, tables_dir))
 
 
 def streaming_bowler_wickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bowler career totals kept current from the running pair totals."""
     return SM.current_bowler_totals(spark, _pairs_run(spark, tables_dir))
 
 
 def streaming_quality_matchups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality matchups (no limit) kept current; pairs that stop qualifying drop out."""
     return SM.current_quality_matchups(spark, _pairs_run(spark, tables_dir))
