@@ -42,84 +42,104 @@ def _centrality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def legal_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries that are neither a wide nor a no-ball."""
     return _legal(spark, tables_dir)
 
 
 def matchup_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batter and bowler over legal balls: runs, balls, dismissals, mean, dots, fours, sixes."""
     return M.matchup_stats(_pairs(spark, tables_dir))
 
 
 def matchup_edges(spark: SparkSession, tables_dir: str, min_balls: int = M.MIN_BALLS,
                   penalty: float = M.DISMISSAL_PENALTY) -> DataFrame:
+    """Pairs with at least ``min_balls`` legal balls, with dominance score and strike rate."""
     return M.matchup_edges(_pairs(spark, tables_dir), min_balls, penalty)
 
 
 def batter_career_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Career batting totals per batter over all legal balls."""
     return M.batter_career_stats(_pairs(spark, tables_dir))
 
 
 def bowler_career_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Career bowling totals per bowler; every wicket ball counts."""
     return M.bowler_career_stats(_pairs(spark, tables_dir))
 
 
 def player_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One (id, type) row per distinct batter and per distinct bowler."""
     return P.player_vertices(_profiles(spark, tables_dir))
 
 
 def vertex_career_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vertex row with both careers attached."""
     return P.vertex_career_stats(_profiles(spark, tables_dir))
 
 
 def out_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batter, the bowlers faced for at least the edge threshold."""
     return P.out_degree(_edges(spark, tables_dir))
 
 
 def in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bowler, the batters bowled to for at least the edge threshold."""
     return P.in_degree(_edges(spark, tables_dir))
 
 
 def player_centrality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vertex rows with careers, degrees and the degree score ``pagerank``."""
     return _centrality(spark, tables_dir)
 
 
 def unique_player_centrality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct name with both roles' numbers."""
     return P.unique_player_centrality(_profiles(spark, tables_dir))
 
 
 def graph_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vertex rows, edges and legal balls analysed."""
     return P.graph_totals(_profiles(spark, tables_dir))
 
 
 def top_players(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` vertex rows with the highest degree score."""
     return R.top_players(_centrality(spark, tables_dir), k)
 
 
 def top_in_degree(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` vertex rows with the highest in-degree."""
     return R.top_in_degree(_centrality(spark, tables_dir), k)
 
 
 def top_out_degree(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` vertex rows with the highest out-degree."""
     return R.top_out_degree(_centrality(spark, tables_dir), k)
 
 
 def top_dominance(spark: SparkSession, tables_dir: str, k: int = 200) -> DataFrame:
+    """The ``k`` edges with the highest dominance score."""
     return R.top_dominance(_edges(spark, tables_dir), k)
 
 
 def top_edges(spark: SparkSession, tables_dir: str, k: int = 5000) -> DataFrame:
+    """The ``k`` edges with the most legal balls."""
     return R.top_edges(_edges(spark, tables_dir), k)
 
 
 def player_sample(spark: SparkSession, tables_dir: str, k: int = 500) -> DataFrame:
+    """The bounded players list, highest score first."""
     return R.player_sample(_centrality(spark, tables_dir), k)
 
 
 def matchup_bowler_wickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every edge with its bowler's career wickets."""
     return M.matchup_bowler_wickets(_pairs(spark, tables_dir))
 
 
 def quality_matchups(spark: SparkSession, tables_dir: str, min_wickets: int = M.MIN_WICKETS,
                      min_dominance: float = M.MIN_DOMINANCE) -> DataFrame:
+    """Edges against bowlers with ``min_wickets`` or more where dominance exceeds ``min_dominance``."""
     return M.quality_matchups(_pairs(spark, tables_dir), min_wickets, min_dominance)
 
 
@@ -130,14 +150,17 @@ def asymmetric_matchups(spark: SparkSession, tables_dir: str, k: int = 100) -> D
 
 def head_to_head(spark: SparkSession, tables_dir: str, batter: str | None = None,
                  bowler: str = M.DEFAULT_BOWLER) -> DataFrame:
+    """One batter against one bowler over all their legal balls."""
     return M.head_to_head(_legal(spark, tables_dir), batter, bowler)
 
 
 def season_matchup_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matchup edges within each stored season."""
     return M.season_matchup_edges(_legal(spark, tables_dir))
 
 
 def season_batter_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batting totals and strike rate per season and batter."""
     return M.season_batter_stats(_legal(spark, tables_dir))
 
 
@@ -152,22 +175,27 @@ def venue_batting_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deliveries_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of what later analysis drops, merges or misreads."""
     return A.deliveries_audit(session.read_deliveries(spark, tables_dir))
 
 
 def match_delivery_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries, legal balls, runs, wickets and batting teams per match id."""
     return A.match_delivery_counts(session.read_deliveries(spark, tables_dir))
 
 
 def approx_distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct players per season (HyperLogLog++)."""
     return S.approx_distinct_players(_legal(spark, tables_dir))
 
 
 def approx_bowler_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct batters per bowler (HyperLogLog++)."""
     return S.approx_bowler_reach(_legal(spark, tables_dir))
 
 
 def approx_strike_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated quantiles of edge strike rates."""
     return S.approx_strike_rate_quantiles(_edges(spark, tables_dir))
 
 
@@ -212,18 +240,22 @@ def _single_report(spark: SparkSession, tables_dir: str, name: str) -> DataFrame
 
 
 def export_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write players.json; return its elements with positions."""
     return _single_report(spark, tables_dir, "players.json")
 
 
 def export_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write edges.json; return its elements with positions."""
     return _single_report(spark, tables_dir, "edges.json")
 
 
 def export_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write metrics.json; return the object as one row."""
     return _single_report(spark, tables_dir, "metrics.json")
 
 
 def export_asymmetric_matchups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write asymmetric_matchups.json; return its elements with positions."""
     return _single_report(spark, tables_dir, "asymmetric_matchups.json")
 
 
