@@ -54,6 +54,7 @@ def match_doc_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
 
 
 def batch_folder(root: str, batch_id: int) -> str:
+    """The folder one micro-batch writes under ``root``; a replay of the batch overwrites it."""
     return f"{root}/{batch_id:012d}"
 
 
@@ -139,6 +140,7 @@ def current_deliveries(spark: SparkSession, out_dir: str, up_to: int | None = No
 
 
 def current_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every file the stream set aside, with its date and reason."""
     return read_batches(spark, f"{out_dir}/quarantine", QUARANTINE_DDL)
 
 

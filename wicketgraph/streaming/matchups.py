@@ -92,12 +92,15 @@ def compact_pairs(spark: SparkSession, out_dir: str) -> int | None:
 
 
 def current_edges(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Matchup edges from the current pair totals."""
     return M.matchup_edges(current_pairs(spark, out_dir))
 
 
 def current_bowler_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Bowler career totals from the current pair totals."""
     return M.bowler_career_stats(current_pairs(spark, out_dir))
 
 
 def current_quality_matchups(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Quality matchups (no limit) from the current pair totals."""
     return M.quality_matchups(current_pairs(spark, out_dir))
