@@ -49,3 +49,16 @@ def test_merge_equals_latest_table_for_any_cutoff(spark):
     for cutoff in [arrivals[0], arrivals[len(arrivals) // 3], arrivals[-1], datetime(2100, 1, 1, tzinfo=timezone.utc)]:
         got = merge.merge_revised_matches(spark, tables("sf0.01"), cutoff)
         assert_same_rows(got.collect(), full)
+
+
+def test_merge_ignores_updates_older_than_the_target(spark):
+    from pyspark.sql import functions as F
+    docs = read_match_docs(spark, tables("sf0.01"))
+    arrivals = sorted(r.arrived for r in docs.select("arrived").collect())
+    cutoff = arrivals[len(arrivals) // 2]
+    late = docs.filter(F.col("arrived") >= F.lit(cutoff))
+    early = docs.filter(F.col("arrived") < F.lit(cutoff))
+    # The later files form the target; the earlier ones come in afterwards.
+    target = merge.latest_table(late)
+    got = merge.merge_by_source(target, early, late.select("source", "arrived", "doc_id"))
+    assert_same_rows(got.collect(), merge.latest_table(docs).collect())

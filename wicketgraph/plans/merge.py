@@ -32,15 +32,23 @@ def latest_table(docs: DataFrame) -> DataFrame:
     return I.keep_latest(I.extract_deliveries(parsed, ["source", "doc_id"]), docs).select(*TABLE_COLUMNS)
 
 
-def merge_by_source(target: DataFrame, updates: DataFrame) -> DataFrame:
+def merge_by_source(target: DataFrame, updates: DataFrame, target_versions: DataFrame | None = None) -> DataFrame:
     """``target`` with every source in ``updates`` replaced by its newest update version.
 
-    ``updates`` are received files that arrived after every version already
-    in ``target``; a source whose newest update is rejected loses its rows.
+    A source whose newest update is rejected loses its rows. With
+    ``target_versions`` (source, arrived, doc_id of the files behind the
+    target), a source is replaced only when its newest update is newer than
+    its newest target version, so older or repeated files change nothing;
+    without it, every update is taken to be newer.
     """
-    touched = updates.select("source").distinct()
+    newest = updates.groupBy("source").agg(F.max(F.struct("arrived", "doc_id")).alias("u"))
+    if target_versions is not None:
+        current = target_versions.groupBy("source").agg(F.max(F.struct("arrived", "doc_id")).alias("t"))
+        newest = newest.join(current, "source", "left").filter(F.col("t").isNull() | (F.col("u") > F.col("t")))
+    touched = newest.select("source")
     kept = target.join(touched, "source", "left_anti")
-    return kept.select(*TABLE_COLUMNS).unionByName(latest_table(updates).select(*TABLE_COLUMNS))
+    fresh = latest_table(updates).join(touched, "source", "left_semi")
+    return kept.select(*TABLE_COLUMNS).unionByName(fresh.select(*TABLE_COLUMNS))
 
 
 def median_arrival(docs: DataFrame) -> datetime:
@@ -61,5 +69,6 @@ def merge_revised_matches(spark: SparkSession, tables_dir: str, cutoff: datetime
     after = docs.filter(F.col("arrived") >= F.lit(cutoff))
     latest_table(before).write.mode("overwrite").parquet(f"{run}/target")
     target = spark.read.parquet(f"{run}/target")
-    merge_by_source(target, after).write.mode("overwrite").parquet(f"{run}/merged")
+    versions = before.select("source", "arrived", "doc_id")
+    merge_by_source(target, after, versions).write.mode("overwrite").parquet(f"{run}/merged")
     return spark.read.parquet(f"{run}/merged")
