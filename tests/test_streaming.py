@@ -141,3 +141,19 @@ def test_pair_totals_compaction(spark, tmp_path):
     assert_same_rows(SM.current_edges(spark, out).collect(), M.matchup_edges(pairs).collect())
     SM.compact_pairs(spark, out)
     assert_same_rows(SM.current_bowler_totals(spark, out).collect(), M.bowler_career_stats(pairs).collect())
+
+
+def test_empty_stream_gives_empty_tables(spark, tmp_path):
+    folder = tmp_path / "in"
+    os.makedirs(folder)
+    # An empty Parquet file with the received-files schema, made up for this test.
+    import pyarrow as pa
+    empty = pa.table({"doc_id": pa.array([], pa.int64()), "source": pa.array([], pa.string()),
+                      "arrived": pa.array([], pa.timestamp("us", tz="UTC")), "body": pa.array([], pa.string())})
+    pq.write_table(empty, str(folder / "part-000.parquet"))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    SI.start_incremental_ingest(SI.match_doc_stream(spark, str(folder)), out, ckpt).awaitTermination()
+    SI.compact_deliveries(spark, out)
+    table = SI.read_snapshot(spark, out)
+    assert table.count() == 0
+    assert table.columns[:2] == ["source", "doc_id"] and len(table.columns) == 19
