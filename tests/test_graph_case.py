@@ -84,3 +84,15 @@ def test_reports_and_network_links(spark, deliveries, tmp_path):
     assert [(e.player, e.bowlers_faced) for e in metrics.most_active_batters[:3]] == [("X", 3), ("X", 3), ("Y", 3)]
     asym = reports.read_asymmetric_report(spark, paths).collect()
     assert [(r.position, r.batter, r.bowler, r.bowler_career_wickets) for r in asym] == [(0, "A", "X", 50)]
+
+
+def test_null_runs_are_written_as_json_null(spark, tmp_path):
+    # Made-up pair with 12 legal balls and no recorded runs.
+    rows = [("m", "2024-01-01", "v", "c", "2024", "T", 0, "N", "Q", None, 0, 0, False, None, None, False, False)] * 12
+    deliveries = spark.createDataFrame(rows, schemas.DELIVERIES_DDL)
+    paths = reports.write_reports(spark, deliveries, str(tmp_path / "reports"), str(tmp_path / "work"))
+    text = spark.read.text(paths.path("edges.json"), wholetext=True).first().value
+    import json
+    edges = json.loads(text)
+    assert edges == [{"source": "N", "target": "Q", "runs": None, "balls": 12, "dismissals": 0, "dominance": None,
+                      "strike_rate": None, "dot_balls": 0, "fours": 0, "sixes": 0}]
