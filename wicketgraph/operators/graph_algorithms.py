@@ -13,7 +13,9 @@ measure, a count), never vertices.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +42,7 @@ def _undirected(links: DataFrame) -> DataFrame:
 
 
 def pagerank(graph: Graph, weight: Column | None = None, damping: float = DAMPING,
-             tol: float = 1e-7, max_rounds: int = 500) -> DataFrame:
+             tol: float = 1e-7) -> DataFrame:
     """PageRank with dangling vertices spreading their rank evenly over all vertices.
 
     ``weight`` (a column of the links) divides a vertex's rank among its
@@ -61,7 +63,8 @@ def pagerank(graph: Graph, weight: Column | None = None, damping: float = DAMPIN
     ranks = vertices.select("id", "dangling", F.lit(1.0 / n).alias("pr")).checkpoint()
     dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("pr")))).first()[0] or 0.0
     base = (1.0 - damping) / n
-    for _ in range(max_rounds):
+    delta = math.inf
+    while delta >= tol:
         contrib = ranks.join(shares, ranks["id"] == shares["src"]).groupBy("dst").agg(
             F.sum(F.col("pr") * F.col("share")).alias("c"))
         spread = damping * dangling_mass / n
@@ -73,25 +76,28 @@ def pagerank(graph: Graph, weight: Column | None = None, damping: float = DAMPIN
                         F.sum(F.when(F.col("dangling"), F.col("pr"))).alias("dangling")).first()
         ranks = new.select("id", "dangling", "pr")
         dangling_mass = stats["dangling"] or 0.0
-        if stats["delta"] is not None and stats["delta"] < tol:
-            break
+        delta = stats["delta"]
     return ranks.select("id", F.col("pr").alias("pagerank"))
 
 
-def connected_components(graph: Graph, max_rounds: int = 10_000) -> DataFrame:
-    """Component of each vertex, links taken both ways: (id, component, component_size).
+def component_labels(vertices: DataFrame, links: DataFrame) -> DataFrame:
+    """Smallest id reachable from each vertex: (id, label).
 
-    ``component`` is the smallest id in the component (Spark orders strings by
-    UTF-8 bytes, which is Unicode code-point order). Each round every vertex
-    takes the smallest label among itself and its neighbours, then jumps to
-    the label of its label (pointer jumping), so labels travel along long
-    chains in about logarithmically many rounds rather than one link per
-    round. Labels only ever decrease and always name a vertex of the same
-    component; the rounds stop when no label changes.
+    ``vertices`` has a column ``id`` of any orderable type; ``links`` has two
+    such columns, whose directions do not matter. Each round every vertex takes the
+    smallest label among itself and its neighbours, then jumps to the label of
+    its label (pointer jumping), so labels travel along long chains in about
+    logarithmically many rounds rather than one link per round. Labels only
+    ever decrease and always name a vertex of the same component; the rounds
+    go on until no label changes.
     """
-    links = _undirected(graph.links).checkpoint()
-    labels = graph.vertices.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    ends = [F.col(c) for c in links.columns]
+    both = F.array(F.struct(ends[0].alias("a"), ends[1].alias("b")), F.struct(ends[1].alias("a"), ends[0].alias("b")))
+    links = links.select(F.explode(both).alias("l")).select("l.a", "l.b").filter(
+        F.col("a") != F.col("b")).distinct().checkpoint()
+    labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
+    moved = 1
+    while moved:
         offered = links.join(labels, links["a"] == labels["id"]).select(F.col("b").alias("id"), "label")
         best = offered.groupBy("id").agg(F.min("label").alias("offer"))
         hooked = labels.join(best, "id", "left").select(
@@ -103,28 +109,37 @@ def connected_components(graph: Graph, max_rounds: int = 10_000) -> DataFrame:
         new = jumped.select("id", "label", (F.col("label") < F.col("old")).alias("moved")).checkpoint()
         moved = new.agg(F.count_if(F.col("moved"))).first()[0]
         labels = new.select("id", "label")
-        if not moved:
-            break
+    return labels
+
+
+def connected_components(graph: Graph) -> DataFrame:
+    """Component of each vertex, links taken both ways: (id, component, component_size).
+
+    ``component`` is the smallest id in the component (Spark orders strings by
+    UTF-8 bytes, which is Unicode code-point order).
+    """
+    labels = component_labels(graph.vertices, graph.links.select("src", "dst"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("component"), "component_size")
 
 
-def hops_from(graph: Graph, source: str, max_rounds: int = 10_000) -> DataFrame:
+def hops_from(graph: Graph, source: str) -> DataFrame:
     """Fewest links from ``source`` to every reachable vertex, links taken both ways: (id, hops).
 
     A breadth-first search: each round expands the frontier by one link and
-    keeps only vertices not reached before.
+    keeps only vertices not reached before, until none is new. Vertices next
+    to the frontier were reached in this round or in the one before it, so a
+    round looks back at two frontiers only and writes only its new vertices.
     """
     links = _undirected(graph.links).checkpoint()
-    frontier = graph.vertices.filter(F.col("id") == F.lit(source)).select("id", F.lit(0).cast("bigint").alias("hops"))
-    reached = frontier.checkpoint()
-    frontier = reached
-    for depth in range(1, max_rounds + 1):
+    before = graph.vertices.filter(F.col("id") == F.lit(source)).select("id", F.lit(0).cast("bigint").alias("hops"))
+    frontier = before.checkpoint()
+    rounds = [frontier]
+    recent = frontier
+    while not frontier.isEmpty():
         step = frontier.join(links, frontier["id"] == links["a"]).select(F.col("b").alias("id")).distinct()
-        fresh = step.join(reached, "id", "left_anti").select("id", F.lit(depth).cast("bigint").alias("hops"))
-        fresh = fresh.checkpoint()
-        if fresh.isEmpty():
-            break
-        reached = reached.unionByName(fresh).checkpoint()
+        fresh = step.join(recent, "id", "left_anti").select("id", F.lit(len(rounds)).cast("bigint").alias("hops")).checkpoint()
+        recent = frontier.union(fresh)
         frontier = fresh
-    return reached
+        rounds.append(fresh)
+    return reduce(DataFrame.union, rounds)
