@@ -184,6 +184,24 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             F.col("component_id")).alias("component_id"))
 
 
+def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each component, with all columns of ``docs``: the one with the smallest doc_id.
+
+    Rows that repeat both doc_id and text count as one. Rows without a doc_id cannot be
+    told apart, so they stay; so do all texts without words.
+    """
+    found = similar_documents(docs, size, percent)
+    ids = stored(found.groupBy("doc_id").agg(
+        F.count_if(F.col("doc_id") != F.col("component_id")).alias("others"), F.count(F.lit(1)).alias("n")).filter(
+        "doc_id is not null and (others > 0 or n > 1)"), "duplicates")
+    gone, repeated = (sized(ids.filter(which).select("doc_id")) for which in ("others > 0", "n > 1"))
+    kept = docs.join(gone, "doc_id", "left_anti")
+    if ids.filter("n > 1").isEmpty():
+        return kept.select(*docs.columns)
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(
+        kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
+
+
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its component of texts that share at least 85 % of their 4-word shingles."""
     return similar_documents(documents(spark, tables_dir), size=4, percent=85)
