@@ -14,7 +14,7 @@ components are compared after that, so no link between components is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -27,7 +27,9 @@ from wicketgraph.llm.shingles import shingle_set
 from wicketgraph.operators.graph_algorithms import component_labels
 
 #: Shingles are counted in this many classes by hash, so the counts that order them have a fixed size.
-FREQUENCY_CLASSES = 1 << 18
+FREQUENCY_CLASSES = 1 << 20
+#: Parts by hash in which a set's shingles are counted for the suffix filter.
+PARTS = 256
 
 
 def _shingle_sets(batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
@@ -61,8 +63,14 @@ def _class_counts(docs: DataFrame, size: int) -> np.ndarray:
     return counts
 
 
+def _part_sizes(shingles: np.ndarray) -> bytes:
+    """How many shingles of a set lie in each part, one byte each, at most 255."""
+    parts = (shingles >> np.uint64(56)).astype(np.int64)
+    return np.minimum(np.bincount(parts, minlength=PARTS), 255).astype(np.uint8).tobytes()
+
+
 def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: doc_id, n_shingles, set_id and the shingles of its prefix, rarest first."""
+    """Per document: doc_id, n_shingles, set_id, part sizes and the shingles of its prefix, rarest first."""
     counts = docs.sparkSession.sparkContext.broadcast(_class_counts(docs, size))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,9 +83,10 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 firsts.append(shingles[order[:keep]].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(map(_set_id, sets), pa.int64()),
-                 pa.array(firsts, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_id", "prefix"])
+                 pa.array(map(_part_sizes, sets), pa.binary()), pa.array(firsts, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_id", "parts", "prefix"])
 
-    return docs.mapInArrow(prefixes, "doc_id long, n_shingles long, set_id long, prefix array<long>")
+    return docs.mapInArrow(prefixes, "doc_id long, n_shingles long, set_id long, parts binary, prefix array<long>")
 
 
 def _may_reach(a: str, b: str, percent: int) -> Column:
@@ -87,17 +96,21 @@ def _may_reach(a: str, b: str, percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * left >= percent * (n + m))
 
 
-def reaches(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether 100 * intersection >= percent * union, for two sorted sets.
+def _parts_may_reach(percent: int) -> Callable[..., Column]:
+    """Suffix filter: the differences between the sizes of matching parts bound how much two sets differ."""
 
-    The suffix filter goes first: both sets are cut at the same few pivots,
-    and the differences in size between matching parts bound how much the sets differ.
-    """
+    def reach(a: pa.Array, b: pa.Array, n: pa.Array, m: pa.Array) -> pa.Array:
+        x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(-1, PARTS).astype(np.int16) for c in (a, b))
+        total = n.to_numpy() + m.to_numpy()
+        common = (total - np.abs(x - y).sum(axis=1)) / 2
+        return pa.array((100 + percent) * common >= percent * total)
+
+    return F.arrow_udf(reach, "boolean")
+
+
+def reaches(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether 100 * intersection >= percent * union, for two sets."""
     total = len(a) + len(b)
-    pivots = a[len(a) // 8:: max(1, len(a) // 8)]
-    parts_a, parts_b = (np.diff(np.searchsorted(s, pivots), prepend=0, append=len(s)) for s in (a, b))
-    if (100 + percent) * (total - int(np.abs(parts_a - parts_b).sum())) < 2 * percent * total:
-        return False
     common = total - len(np.union1d(a, b))
     return 100 * common >= percent * (total - common)
 
@@ -105,6 +118,11 @@ def reaches(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the distinct pairs (a, b) of set ids whose sets reach the threshold."""
     pairs = stored(pairs, "candidates")
+    ends = sized(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct())
+    parts = stored(sets.join(ends, "set_id", "left_semi").select(
+        "set_id", "n_shingles", "parts").distinct(), "parts")
+    both = pairs.join(parts.toDF("a", "n_a", "parts_a"), "a").join(parts.toDF("b", "n_b", "parts_b"), "b")
+    pairs = stored(both.filter(_parts_may_reach(percent)("parts_a", "parts_b", "n_a", "n_b")).select("a", "b"), "similar")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     owners = sets.join(sized(wanted), "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("owner"))
     owners = stored(owners, "owners").select("owner").distinct()
