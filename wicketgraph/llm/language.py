@@ -65,21 +65,21 @@ def fit_languages(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = pa.array(list(NGRAMS.positions(utf8(batch.column("text")))), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), found], ["lang", "positions"])
-
-    rows = picked.select(_prepared(F.col("text")).alias("text"), "lang").mapInArrow(
-        features, "lang string, positions array<int>").toArrow().to_pydict()
-    order = sorted(range(len(rows["lang"])), key=lambda i: (rows["lang"][i], rows["positions"][i]))
-    langs = np.array([rows["lang"][i] for i in order])
-    texts = _unit_rows([np.array(rows["positions"][i], np.int64) for i in order])
-    languages = sorted(set(langs))
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("hash"), found], ["lang", "hash", "positions"])
+
+    rows = picked.select(_prepared(F.col("text")).alias("text"), "lang", F.xxhash64("text").alias("hash")).mapInArrow(
+        features, "lang string, hash long, positions array<int>").toArrow().sort_by([("lang", "ascending"), ("hash", "ascending")])
+    langs = np.array(rows["lang"].to_pylist())
+    texts = [p.values.to_numpy() for p in rows["positions"]]
+    languages = sorted(set(langs.tolist()))
     places = [np.flatnonzero(langs == lang) for lang in languages]
     chosen = np.concatenate([p[np.linspace(0, len(p) - 1, min(len(p), LANDMARKS_PER_LANGUAGE)).astype(int)] for p in places])
-    landmarks = texts[chosen]
+    landmarks = _unit_rows([texts[i] for i in chosen])
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     keep = values > 1e-6 * values[-1]
     to_features = vectors[:, keep] / np.sqrt(values[keep])
-    mapped = (texts @ landmarks.T) @ to_features
+    similar = np.stack([landmarks[:, found].sum(axis=1) / np.sqrt(max(1, len(found))) for found in texts])
+    mapped = similar @ to_features
     centre = mapped.mean(axis=0)
     targets = np.where(langs[:, None] == np.array(languages), 1.0, 0.0)
     weight = np.sqrt(1 / np.array([(langs == lang).sum() for lang in langs]))[:, None]

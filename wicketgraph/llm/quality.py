@@ -22,7 +22,7 @@ from wicketgraph.llm.ngrams import NgramPresence, utf8
 
 NGRAMS = NgramPresence(longest=4, bits=16)
 #: Labelled texts learned from at most, picked by the hash of their id.
-LABELLED_TEXTS = 4_000
+LABELLED_TEXTS = 2_000
 #: Score from which a text counts as good.
 THRESHOLD = 0.3
 _PENALTY, _PASSES = 1.0, 20
@@ -66,7 +66,7 @@ def _hinge_weights(texts: list[np.ndarray], good: np.ndarray, ratios: np.ndarray
     """Dual coordinate descent for a linear model with hinge loss; the last weight is the bias."""
     sides = np.where(good, 1.0, -1.0)
     costs = _PENALTY * len(good) / (2 * np.where(good, good.sum(), (~good).sum()))
-    rows = [ratios[found] / np.sqrt(max(1, len(found))) for found in texts]
+    rows = [(ratios[found] / np.sqrt(max(1, len(found)))).astype(np.float32) for found in texts]
     norms = np.array([1 + row @ row for row in rows])
     weights, bias, duals = np.zeros(NGRAMS.size), 0.0, np.zeros(len(texts))
     order = np.random.default_rng(7)
