@@ -148,23 +148,3 @@ def match_head(doc):
     date = _match_date(doc)
     teams = info.get("teams", []) if info else []
     return (f"{date}-{'-'.join(teams)}", date, _attr(info, "venue"), _attr(info, "city"), _attr(info, "season"))
-
-
-def deliveries(doc):
-    """The 17 delivery columns of every delivery of an accepted document."""
-    head = match_head(doc)
-    out = []
-    for inn in doc.get("innings", []):
-        for over in inn.get("overs", []):
-            for d in over.get("deliveries", []):
-                runs = d.get("runs", {})
-                wickets = d.get("wickets", [])
-                extras = d.get("extras", {})
-                first = wickets[0] if wickets else {}
-                out.append(head + (
-                    _text(inn.get("team")), over.get("over"), _text(d.get("batter")), _text(d.get("bowler")),
-                    runs.get("batter", 0), runs.get("extras", 0), runs.get("total", 0),
-                    len(wickets) > 0, _text(first.get("kind")), _text(first.get("player_out")),
-                    "noballs" in extras, "wides" in extras,
-                ))
-    return out

@@ -2,21 +2,12 @@
 
 from __future__ import annotations
 
-import math
-import os
 import tempfile
-from collections import Counter
 
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables(scale: str) -> str:
-    return os.path.join(data_root(), scale)
+from helpers import tables
 
 
 @pytest.fixture(scope="session")
@@ -50,33 +41,3 @@ def duck():
         return cols, cur.fetchall()
 
     return run
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict(recursive=True))
-    return v
-
-
-def rows_of(df):
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
-
-
-def assert_same_rows(spark_rows, oracle_rows, ordered: bool = False):
-    a = [tuple(_norm(x) for x in r) for r in spark_rows]
-    b = [tuple(_norm(x) for x in r) for r in oracle_rows]
-    if ordered:
-        assert a == b
-    else:
-        ca, cb = Counter(a), Counter(b)
-        missing = list((cb - ca).elements())[:5]
-        extra = list((ca - cb).elements())[:5]
-        assert ca == cb, f"missing {missing} extra {extra} ({len(a)} vs {len(b)} rows)"

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, tables
+from helpers import assert_same_rows, tables
 from wicketgraph.operators import audit, matchups, players, rankings
 from wicketgraph.plans import analysis, reports
 

@@ -4,7 +4,7 @@ from collections import defaultdict, deque
 
 import pytest
 
-from conftest import tables
+from helpers import tables
 from wicketgraph.operators import graph_algorithms as G
 from wicketgraph.plans import graph as jobs
 from wicketgraph.plans.analysis import matchup_edges

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows
+from helpers import assert_same_rows
 from wicketgraph import schemas
 from wicketgraph.operators import matchups as M
 from wicketgraph.operators import players as P

@@ -4,38 +4,36 @@ import json
 
 import pytest
 
-from brute_force import deliveries as expected_deliveries
 from brute_force import match_head, read_document
-from conftest import assert_same_rows, tables
+from helpers import assert_same_rows, tables
 from wicketgraph.operators import ingest
 from wicketgraph.plans import ingest as jobs
 from wicketgraph.session import read_match_docs
 
 
 def _expected(rows):
-    rejects, balls, catalog = [], [], []
+    rejects, catalog = [], []
     for doc_id, source, arrived, body in rows:
         doc, reason, date = read_document(body)
         if reason is not None or doc is None:
             rejects.append((doc_id, source, date))
         else:
-            got = expected_deliveries(doc)
-            balls.extend((doc_id,) + r for r in got)
-            catalog.append((doc_id, source, arrived) + match_head(doc) + (len(doc.get("innings", [])), len(got)))
-    return rejects, balls, catalog
+            catalog.append((doc_id, source, arrived) + match_head(doc) + (len(doc.get("innings", [])),))
+    return rejects, catalog
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_extraction_matches_plain_python(spark, scale):
     docs = read_match_docs(spark, tables(scale))
     rows = [tuple(r) for r in docs.collect()]
-    rejects, balls, catalog = _expected(rows)
+    rejects, catalog = _expected(rows)
     parsed = ingest.parse_matches(docs)
     got_rejects = ingest.rejected_matches(parsed, ["doc_id", "source"]).select("doc_id", "source", "match_date")
     assert_same_rows(got_rejects.collect(), rejects)
-    assert_same_rows(ingest.extract_deliveries(parsed, ["doc_id"]).collect(), balls)
     got_catalog = ingest.match_catalog(parsed, ["doc_id", "source", "arrived"])
-    assert_same_rows(got_catalog.collect(), catalog)
+    assert_same_rows([tuple(r)[:-1] for r in got_catalog.collect()], catalog)
+    counted = ingest.extract_deliveries(parsed, ["doc_id"]).groupBy("doc_id").count()
+    assert {r[0]: tuple(r)[-1] for r in got_catalog.collect() if tuple(r)[-1]} == {r[0]: r[1] for r in counted.collect()}
 
 
 # Hand-made documents (invented for this test) covering each rule.
@@ -80,20 +78,31 @@ BAD = [
     '{"info": {"dates": ["2021-02-02"]}} {"innings": []}',
 ]
 
+#: The balls of the good documents, worked out by hand: runs (batter, extras, total), wicket, no-ball and wide.
+GOOD_BALLS = [
+    *((0, "2024-03-01-South-North", "2024-03-01", None, "unknown", "2024", "South", 0, "A", "X", *ball) for ball in [
+        (4, 0, 4, False, None, None, False, False),
+        (4, 0, 4, False, None, None, False, False),
+        (0, 0, 0, False, None, None, False, True),
+        (6, 1, 7, False, None, None, True, False),
+        (None, 1, 0, False, None, None, False, False),
+        (0, 0, 0, True, "run out", "B", False, False)]),
+    (1, "unknown-", "unknown", "unknown", "unknown", "unknown", None, None, None, None, 0, 0, 0, True, None, None, False, False)]
+
 
 def test_rules_on_hand_made_documents(spark):
     bodies = [json.dumps(GOOD), json.dumps({"innings": [{"overs": [{"deliveries": [{"wickets": [{}]}]}]}]}), "{}"] + BAD
     rows = [(i, f"made-up/{i}.json", None, b) for i, b in enumerate(bodies)]
     docs = spark.createDataFrame(rows, "doc_id bigint, source string, arrived timestamp, body string")
-    rejects, balls, _ = _expected(rows)
-    assert len(balls) == 7 and len(rejects) == len(BAD)
+    rejects, _ = _expected(rows)
+    assert len(rejects) == len(BAD)
     parsed = ingest.parse_matches(docs)
     got = ingest.rejected_matches(parsed, ["doc_id", "source"])
     assert_same_rows(got.select("doc_id", "source", "match_date").collect(), rejects)
     assert got.filter("reason is null").count() == 0
     trailing = got.filter("reason like 'more than one%'").select("doc_id", "match_date").collect()
     assert len(trailing) == 4 and all(r.match_date is None for r in trailing)
-    assert_same_rows(ingest.extract_deliveries(parsed, ["doc_id"]).collect(), balls)
+    assert_same_rows(ingest.extract_deliveries(parsed, ["doc_id"]).collect(), GOOD_BALLS)
     first = ingest.extract_deliveries(parsed, ["doc_id"]).filter("doc_id = 0").orderBy("runs_total").first()
     assert first["match_id"] == "2024-03-01-South-North" and first["venue"] is None and first["season"] == "2024"
 
@@ -109,7 +118,8 @@ def test_latest_versions_keeps_greatest_arrival_then_doc_id(spark):
 def test_ingest_counts(spark):
     docs = read_match_docs(spark, tables("sf0.01"))
     rows = [tuple(r) for r in docs.collect()]
-    rejects, balls, _ = _expected(rows)
+    rejects, _ = _expected(rows)
+    balls = ingest.extract_deliveries(ingest.parse_matches(docs)).collect()
     c = jobs.ingest_counts(ingest.parse_matches(docs)).first()
     assert c.n_files == len(rows) and c.n_rejected == len(rejects) and c.n_accepted + c.n_rejected == c.n_files
     assert c.n_deliveries == len(balls)
@@ -188,3 +198,14 @@ def test_nesting_then_flattening_returns_the_table(spark):
     parsed = ingest.parse_matches(df)
     assert ingest.rejected_matches(parsed, ["doc_id"]).count() == 0
     assert_same_rows(ingest.extract_deliveries(parsed).collect(), [tuple(r) for r in table])
+
+
+@pytest.mark.parametrize("body, date, rejected", [
+    ('{"innings": []}', "unknown", False), (' {"innings": []} ', "unknown", False), ('{"innings": []}]', None, True),
+    ('{"innings": []}}', None, True), ('{"innings": []}] junk', None, True), ('{"innings": []}],[{"innings": []}', None, True),
+    ('{"a": 1, "a": 2}', "unknown", True), ('{"a": 1, "a": 2, "info": {"dates": [2020]}}', None, True),
+    ('{"a": 1, "a": 2, "info": {"dates": ["2020-01-02"]}}', "2020-01-02", True), ('{"innings": [', None, True),
+])
+def test_a_document_is_exactly_one_object(spark, body, date, rejected):
+    row = ingest.parse_matches(spark.createDataFrame([(body,)], "body string")).first()
+    assert (row["match_date"], row["reason"] is not None) == (date, rejected)

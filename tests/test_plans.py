@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import tables
+from helpers import tables
 from wicketgraph.plans import analysis
 
 

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from conftest import assert_same_rows, tables
+from helpers import assert_same_rows, tables
 from wicketgraph.plans import presentation as P
 from wicketgraph.session import read_report_files
 from wicketgraph.sources.reports import ReportLoadError, scan_reports

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, tables
+from helpers import assert_same_rows, tables
 from wicketgraph.operators import matchups as M
 from wicketgraph.operators import players as P
 from wicketgraph.operators import rankings as R

@@ -4,7 +4,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from conftest import assert_same_rows, tables
+from helpers import assert_same_rows, tables
 from wicketgraph.operators import matchups as M
 from wicketgraph.plans import analysis
 from wicketgraph.plans import merge

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, tables
+from helpers import assert_same_rows, tables
 from wicketgraph.operators import audit, matchups, players
 from wicketgraph.plans import analysis
 

@@ -3,8 +3,9 @@
 import json
 import os
 
-from brute_force import deliveries as expected_deliveries
-from conftest import assert_same_rows, rows_of, tables
+import pytest
+
+from helpers import assert_same_rows, rows_of, tables
 from wicketgraph import schemas
 from wicketgraph.plans import analysis
 from wicketgraph.plans import ingest as jobs
@@ -21,6 +22,12 @@ MATCH_B = {"info": {"dates": ["2020-05-02"], "season": "2019/20"},
                {"batter": "Cy", "bowler": "Di", "runs": {"batter": 4, "extras": 1, "total": 5},
                 "extras": {"legbyes": 1}}]}]}]}
 
+#: The rows of the two matches, worked out by hand.
+ROW_A = ("2020-05-01-Reds-Blues ", "2020-05-01", "unknown", "unknown", "unknown", "Reds", 0, "Ann", "Bo", 1, 0, 1,
+         False, None, None, False, False)
+ROW_B = ("2020-05-02-", "2020-05-02", "unknown", "unknown", "2019/20", "Blues", 3, "Cy", "Di", 4, 1, 5,
+         False, None, None, False, False)
+
 
 def _write(path, text):
     os.makedirs(os.path.dirname(path), exist_ok=True)
@@ -48,7 +55,7 @@ def test_extraction_job_writes_deliveries_and_quarantine(spark, tmp_path):
     _write(str(folder / "bad.json"), '{"info": {"dates": ["2020-06-01"]}, "innings": null}')
     out = str(tmp_path / "out")
     result = jobs.extract_match_files(spark, str(folder), out)
-    expected = expected_deliveries(MATCH_A) + expected_deliveries(MATCH_B)
+    expected = [ROW_A, ROW_B]
     assert_same_rows(jobs.read_extracted(spark, result).collect(), expected)
     assert result.counts == {"n_files": 3, "n_accepted": 2, "n_rejected": 1, "n_deliveries": 2, "n_illegal": 0}
     quarantine = jobs.read_quarantine(spark, result).collect()
@@ -86,7 +93,7 @@ def test_archives_split_into_elements(spark, tmp_path):
     one = {p: e for n, p, e in got if n == "one.json"}
     assert json.loads(one[0]) == MATCH_A and one[1] == "null" and json.loads(one[2]) == MATCH_B
     result = jobs.extract_match_archive(spark, str(folder), str(tmp_path / "out"))
-    expected = expected_deliveries(MATCH_A) + 2 * expected_deliveries(MATCH_B)
+    expected = [ROW_A, ROW_B, ROW_B]
     assert_same_rows(jobs.read_extracted(spark, result).collect(), expected)
     q = sorted((os.path.basename(r.source), r.position) for r in jobs.read_quarantine(spark, result).collect())
     assert q == [("cut.json", None), ("dup.json", 0), ("one.json", 1)]
@@ -102,7 +109,7 @@ def test_round_trip_and_season_layout(spark, tmp_path):
     one = D.read_season(spark, path, "2019")
     assert_same_rows(rows_of(one), [r for r in original if r[4] == "2019"])
     plan = one._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(season" in plan and "2019" in plan
+    assert "PartitionFilters: [isnotnull(season_folder" in plan and "2019" in plan
     assert one.columns == schemas.DELIVERY_COLUMNS
 
 
@@ -126,3 +133,19 @@ def test_archive_elements_keep_exact_json(spark, tmp_path):
     _write(str(folder / "mixed.json"), json.dumps(items))
     rows = MF.split_archives(MF.scan_match_files(spark, str(folder))).orderBy("position").collect()
     assert [json.loads(r.element) for r in rows] == items
+
+
+@pytest.mark.parametrize("text, elements", [
+    ('[1, {"a": 2}]', ["1", '{"a":2}']), ("[]", []), ("[1] junk", [None]), ("[1][2]", [None]), ("['a']", [None]), ('{"a": 1}', [None]),
+    ("[1", [None]),
+])
+def test_an_archive_is_exactly_one_array(spark, text, elements):
+    rows = MF.split_archives(spark.createDataFrame([(text,)], "text string")).orderBy("position").collect()
+    assert [r.element for r in rows] == elements
+
+
+def test_empty_and_missing_seasons_stay_apart(spark, tmp_path):
+    rows = [ROW_A[:4] + (season,) + ROW_A[5:] for season in ("", None, "2019/20")]
+    D.write_by_season(spark.createDataFrame(rows, schemas.DELIVERIES_DDL), str(tmp_path / "s"))
+    assert_same_rows(D.read_by_season(spark, str(tmp_path / "s")).collect(), rows)
+    assert_same_rows(D.read_season(spark, str(tmp_path / "s"), "").collect(), rows[:1])

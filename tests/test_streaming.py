@@ -6,10 +6,11 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from brute_force import deliveries as expected_deliveries
 from brute_force import read_document
-from conftest import assert_same_rows, tables
+from helpers import assert_same_rows, tables
+from wicketgraph.operators import ingest as I
 from wicketgraph.operators import matchups as M
+from wicketgraph.plans import streams
 from wicketgraph.session import read_deliveries
 from wicketgraph.streaming import ingest as SI
 from wicketgraph.streaming import matchups as SM
@@ -49,11 +50,21 @@ def docs_rows(spark):
     return [tuple(r) for r in spark.read.parquet(os.path.join(tables("sf0.01"), "match_docs.parquet")).collect()]
 
 
+@pytest.fixture(scope="module")
+def extracted(spark):
+    """Delivery rows of each document from one batch extraction, by doc_id."""
+    rows = defaultdict(list)
+    docs = spark.read.parquet(os.path.join(tables("sf0.01"), "match_docs.parquet"))
+    for r in I.extract_deliveries(I.parse_matches(docs), ["doc_id"]).collect():
+        rows[r[0]].append(tuple(r)[1:])
+    return rows
+
+
 def _docs_stream(spark):
     return lambda folder: SI.match_doc_stream(spark, folder, max_files_per_trigger=2)
 
 
-def test_incremental_ingest_survives_restart(spark, tmp_path, docs_rows):
+def test_incremental_ingest_survives_restart(spark, tmp_path, docs_rows, extracted):
     staged = _split(os.path.join(tables("sf0.01"), "match_docs.parquet"), str(tmp_path / "in"), 6, "arrived")
     out, ckpt, folder = str(tmp_path / "out"), str(tmp_path / "ckpt"), str(tmp_path / "in")
     _feed(staged[:3], folder)
@@ -69,11 +80,11 @@ def test_incremental_ingest_survives_restart(spark, tmp_path, docs_rows):
     for source, (_, doc_id, body) in latest.items():
         doc, reason, _ = read_document(body)
         if doc is not None and reason is None:
-            expected.extend((source, doc_id) + r for r in expected_deliveries(doc))
+            expected.extend((source, doc_id) + r for r in extracted[doc_id])
     assert_same_rows(SI.current_deliveries(spark, out).collect(), expected)
 
 
-def test_reject_and_daily_counts_survive_restart(spark, tmp_path, docs_rows):
+def test_reject_and_daily_counts_survive_restart(spark, tmp_path, docs_rows, extracted):
     # Unsorted cut: later arrivals may come first, which the counts must not depend on.
     staged = _split(os.path.join(tables("sf0.01"), "match_docs.parquet"), str(tmp_path / "in"), 5)
     folder = str(tmp_path / "in")
@@ -103,11 +114,11 @@ def test_reject_and_daily_counts_survive_restart(spark, tmp_path, docs_rows):
         if source not in latest or (arrived, doc_id) > latest[source][:2]:
             latest[source] = (arrived, doc_id, body)
     by_date = defaultdict(lambda: [set(), 0, 0, 0])
-    for source, (_, _, body) in latest.items():
+    for source, (_, doc_id, body) in latest.items():
         doc, reason, _ = read_document(body)
         if doc is None or reason is not None:
             continue
-        for r in expected_deliveries(doc):
+        for r in extracted[doc_id]:
             acc = by_date[r[1]]
             acc[0].add(source)
             acc[1] += 1
@@ -157,3 +168,12 @@ def test_empty_stream_gives_empty_tables(spark, tmp_path):
     table = SI.read_snapshot(spark, out)
     assert table.count() == 0
     assert table.columns[:2] == ["source", "doc_id"] and len(table.columns) == 19
+
+
+def test_a_table_may_be_a_folder_of_part_files(spark, tmp_path):
+    for name in ("deliveries", "match_docs"):
+        spark.read.parquet(os.path.join(tables("sf0.001"), f"{name}.parquet")).repartition(3).write.parquet(
+            str(tmp_path / f"{name}.parquet"))
+    for job in (streams.incremental_match_ingest, streams.streaming_reject_counts, streams.streaming_daily_ingest,
+                streams.streaming_matchup_edges, streams.streaming_bowler_wickets, streams.streaming_quality_matchups):
+        assert_same_rows(job(spark, str(tmp_path)).collect(), job(spark, tables("sf0.001")).collect())

@@ -15,6 +15,29 @@ from pyspark.sql import functions as F
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
+# Put behind a text to see whether its first JSON value is all of it; long and random, so no text holds it.
+_END_MARK = "end of text 6f1d0c52b7e94a3d8a0e4b7c91f2d365"
+
+
+def with_end_mark(text: Column) -> Column:
+    """``text`` as the first element of a JSON array whose second and last one is a mark.
+
+    JSON readers stop after the first value. Only if the text is exactly one
+    value does the mark come second; see :func:`marked_value`.
+    """
+    return F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+
+
+def marked_value(parsed: Column) -> Column:
+    """The value from a parsed :func:`with_end_mark` text, or NULL when the text was not exactly one."""
+    return F.when(F.try_variant_get(parsed, "$[1]", "string") == F.lit(_END_MARK), F.try_variant_get(parsed, "$[0]", "variant"))
+
+
+def marked_text(items: Column) -> Column:
+    """Like :func:`marked_value` for a text read as an array of strings."""
+    return F.when(F.get(items, 1) == F.lit(_END_MARK), F.get(items, 0))
+
+
 def as_struct(v: Column, layout: str) -> Column:
     """The variant cast to ``layout`` when it is an object, else NULL."""
     return F.try_variant_get(v, "$", layout)

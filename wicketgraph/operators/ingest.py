@@ -32,10 +32,6 @@ RUNS_LAYOUT = "struct<batter: variant, extras: variant, total: variant>"
 WICKET_LAYOUT = "struct<kind: variant, player_out: variant>"
 EXTRAS_LAYOUT = "struct<noballs: variant, wides: variant>"
 
-# Used only to recover the first date of a document the variant parser refuses
-# (a repeated key): the JSON reader keeps the last value and does not object.
-_DATE_FALLBACK_LAYOUT = "struct<info: struct<dates: array<string>>>"
-
 # Per-delivery columns produced inside a match, in table order.
 BALL_FIELDS = [
     "batting_team", "over", "batter", "bowler", "runs_batter", "runs_extras", "runs_total",
@@ -118,6 +114,21 @@ def _ball_struct(team: Column, over_node: Column, d: Column) -> Column:
     )
 
 
+def _date_despite_repeated_key(body: Column) -> Column:
+    """First date of a document that the variant parser refuses; NULL when it is not JSON at all.
+
+    The JSON reader takes repeated keys. It gives members as text, so that
+    a date written as a number is told from a string.
+    """
+    info = F.from_json(body, "struct<info: string>")["info"]
+    first = F.try_variant_get(F.try_parse_json(F.from_json(info, "struct<dates: string>")["dates"]), "$[0]", "variant")
+    return (
+        F.when(F.json_object_keys(body).isNull(), F.lit(None).cast("string"))
+        .when(~F.array_contains(F.json_object_keys(body), "info"), F.lit("unknown"))
+        .when(~F.array_contains(F.json_object_keys(info), "dates"), F.lit("unknown"))
+        .when(V.is_string(first), V.text(first)))
+
+
 def match_attributes(doc: Column, info: Column, dates: Column, closed: Column, fallback_date: Column) -> list[Column]:
     """``match_date, venue, city, season`` of a document.
 
@@ -163,23 +174,16 @@ def parse_matches(docs: DataFrame, body: str = "body") -> DataFrame:
     """
     keep = [c for c in docs.columns if c != body]
     raw = F.col(body)
-    # The text is parsed once, wrapped in brackets: exactly one JSON value
-    # gives a one-element array, while a second value or trailing text makes
-    # the parse fail or the array longer.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
-    s1 = docs.select(*keep, raw.alias("_body"), wrapped.alias("_wrapped"))
-    single = F.col("_wrapped").isNotNull() & F.try_variant_get(F.col("_wrapped"), "$[1]", "variant").isNull()
     # Only a failing text is parsed again, alone, to tell trailing text or a
     # second value (which parses alone) from bad JSON or a repeated key.
-    extra = F.when(~single, F.try_parse_json(F.col("_body")).isNotNull()).otherwise(F.lit(False))
-    s1 = s1.select(*keep, "_body", F.when(single, F.try_variant_get(F.col("_wrapped"), "$[0]", "variant")).alias("_v"),
-                   extra.alias("_extra"))
+    s1 = docs.select(*keep, F.col(body).alias("_body"), F.try_parse_json(V.with_end_mark(F.col(body))).alias("_wrapped"))
+    s1 = s1.select(*keep, "_body", V.marked_value(F.col("_wrapped")).alias("_v"))
+    s1 = s1.withColumn("_extra", F.when(F.col("_v").isNull(), F.try_parse_json(F.col("_body")).isNotNull()).otherwise(F.lit(False)))
     s2 = s1.select(
         *keep, "_v",
         (~F.col("_extra")).alias("_closed"),
         F.when(F.col("_v").isNull() & ~F.col("_extra"),
-               F.get(F.from_json(F.col("_body"), _DATE_FALLBACK_LAYOUT)["info"]["dates"], 0)
-               ).alias("_fallback_date"),
+               _date_despite_repeated_key(F.col("_body"))).alias("_fallback_date"),
         V.as_struct(F.col("_v"), DOC_LAYOUT).alias("_doc"),
     )
     doc = F.col("_doc")

@@ -52,9 +52,9 @@ def merge_by_source(target: DataFrame, updates: DataFrame, target_versions: Data
 
 
 def median_arrival(docs: DataFrame) -> datetime:
-    """The approximate median ``arrived`` (a bounded quantile sketch, not a sort)."""
+    """The approximate median ``arrived`` (a bounded quantile sketch, not a sort); the epoch when there is none."""
     micros = docs.agg(F.percentile_approx(F.unix_micros("arrived"), 0.5, 10_000).alias("m")).first()["m"]
-    return datetime.fromtimestamp(micros / 1_000_000, tz=timezone.utc)
+    return datetime.fromtimestamp((micros or 0) / 1_000_000, tz=timezone.utc)
 
 
 def merge_revised_matches(spark: SparkSession, tables_dir: str, cutoff: datetime | None = None) -> DataFrame:

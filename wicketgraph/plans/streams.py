@@ -20,12 +20,17 @@ def _run(spark: SparkSession, label: str) -> tuple[str, str]:
     return f"{run}/out", f"{run}/checkpoint"
 
 
+def _table(tables_dir: str, name: str) -> str:
+    """Path of a table that may be a file or a folder; written as a pattern, as a stream takes a plain path for a folder."""
+    return f"{session.table_path(tables_dir, name)[:-1]}[t]"
+
+
 def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SI.match_doc_stream(spark, tables_dir, "match_docs.parquet")
+    return SI.match_doc_stream(spark, _table(tables_dir, "match_docs"))
 
 
 def _deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SM.delivery_stream(spark, tables_dir, "deliveries.parquet")
+    return SM.delivery_stream(spark, _table(tables_dir, "deliveries"))
 
 
 def incremental_match_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

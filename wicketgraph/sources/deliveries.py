@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wicketgraph import schemas
@@ -18,23 +18,31 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.DELIVERIES_DDL).parquet(path)
 
 
+def _season_folder(season: Column) -> Column:
+    """Folder value of a season; tells an empty season from none, which Spark's own folders do not."""
+    return F.coalesce(F.concat(F.lit("s-"), season), F.lit("none"))
+
+
 def write_by_season(deliveries: DataFrame, path: str) -> None:
-    """Write the table partitioned by ``season``, replacing earlier output.
+    """Write the table with one folder per season, replacing earlier output.
 
-    There is no shuffle by season, which would send a whole season to one
-    task: each task sorts its own rows by season and writes one file per
-    season it holds. A null season goes to Spark's default partition and reads
-    back as null.
+    Rows are first gathered by season into partitions of even size, so a large
+    season has several files, a small one has one, and their number follows the data.
     """
-    (deliveries.select(*schemas.DELIVERY_COLUMNS)
-     .write.mode("overwrite").partitionBy("season").parquet(path))
+    (deliveries.select(*schemas.DELIVERY_COLUMNS, _season_folder(F.col("season")).alias("season_folder"))
+     .hint("rebalance", "season_folder").write.mode("overwrite").partitionBy("season_folder").parquet(path))
 
 
 def read_by_season(spark: SparkSession, path: str) -> DataFrame:
-    """The whole season-partitioned table, with ``season`` read as text, not inferred."""
-    return spark.read.schema(schemas.DELIVERIES_DDL).parquet(path).select(*schemas.DELIVERY_COLUMNS)
+    """The whole season-partitioned table."""
+    return _with_folder(spark, path).select(*schemas.DELIVERY_COLUMNS)
 
 
 def read_season(spark: SparkSession, path: str, season: str) -> DataFrame:
-    """Only the partition of one stored season; the filter prunes the other folders."""
-    return read_by_season(spark, path).filter(F.col("season") == F.lit(season))
+    """Only one stored season; the filter prunes the other folders."""
+    return _with_folder(spark, path).filter(F.col("season_folder") == _season_folder(F.lit(season))).select(
+        *schemas.DELIVERY_COLUMNS)
+
+
+def _with_folder(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(f"{schemas.DELIVERIES_DDL}, season_folder string").parquet(path)

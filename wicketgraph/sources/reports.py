@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wicketgraph import schemas
+from wicketgraph.functions import variant as V
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -80,7 +81,7 @@ def scan_reports(files: DataFrame) -> DataFrame:
     matter, and nulls inside elements stay. Before any row is returned, one
     small aggregate checks that all four reports are present and well formed.
     """
-    parsed = files.select("name", F.try_parse_json(F.col("body")).alias("v"))
+    parsed = files.select("name", V.marked_value(F.try_parse_json(V.with_end_mark(F.col("body")))).alias("v"))
     is_array = F.try_variant_get(F.col("v"), "$", "array<variant>").isNotNull()
     is_object = F.try_variant_get(F.col("v"), "$", "struct<>").isNotNull()
     well_formed = F.when(F.col("name") == F.lit("metrics.json"), is_object).otherwise(is_array)

@@ -92,14 +92,15 @@ def start_incremental_ingest(docs: DataFrame, out_dir: str, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = I.parse_matches(spread(batch)).persist()
         try:
-            parsed.select("source", "doc_id", "arrived", F.col("reason").isNull().alias("accepted"),
-                          F.lit(batch_id).cast("bigint").alias("batch")).write.mode(
-                "overwrite").parquet(batch_folder(f"{out_dir}/versions", batch_id))
             I.extract_deliveries(parsed, ["source", "doc_id", "arrived"]).withColumn(
                 "batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
                 batch_folder(f"{out_dir}/log", batch_id))
             I.rejected_matches(parsed, ["doc_id", "source"]).write.mode("overwrite").parquet(
                 batch_folder(f"{out_dir}/quarantine", batch_id))
+            # Last, as a batch counts as complete once its version records are there.
+            parsed.select("source", "doc_id", "arrived", F.col("reason").isNull().alias("accepted"),
+                          F.lit(batch_id).cast("bigint").alias("batch")).write.mode(
+                "overwrite").parquet(batch_folder(f"{out_dir}/versions", batch_id))
         finally:
             parsed.unpersist()
 
