@@ -23,6 +23,7 @@ _REGIONS = frozenset("article main section div body td".split())
 _BLOCKS = _REGIONS | frozenset(
     "address blockquote center dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr html li ol p pre summary table tbody "
     "tfoot th thead tr ul".split())
+_INLINE = frozenset("a b button em i iframe img noscript object script select small span strong style svg template textarea".split())
 _WHOLE = frozenset("html body article main".split())
 _FURNITURE = frozenset(
     "aside button dialog fieldset footer form head iframe menu nav noscript object script select style svg template "
@@ -36,11 +37,11 @@ _SIGMA, _WIDTH = 1.0, 3
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, tags, region, is furniture) for each block of a page."""
+    """Collects (text, tags, region) for each block of a page outside its furniture."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, bool]] = []
+        self.blocks: list[tuple[str, int, int]] = []
         self._open: list[tuple[str, int, bool]] = [("", 0, False)]  # element, region, inside furniture
         self._articles = 0
         self._regions = 0
@@ -50,10 +51,8 @@ class _Blocks(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            _, region, furniture = self._open[-1]
-            self.blocks.append((text, self._tags, region, furniture))
-            self._tags = 0
-        self._text = []
+            self.blocks.append((text, self._tags, self._open[-1][1]))
+        self._tags, self._text = 0, []
 
     def _close(self, depth: int) -> None:
         self._articles -= sum(tag in ("article", "main") for tag, _, _ in self._open[depth:])
@@ -66,7 +65,7 @@ class _Blocks(HTMLParser):
         header = tag == "header" or "header" in names
         furniture = tag not in _WHOLE and (
             tag in _FURNITURE or not _FURNITURE_NAMES.isdisjoint(names) or header and not self._articles)
-        if tag in _BLOCKS or furniture or header:
+        if tag in _BLOCKS or furniture and tag not in _INLINE or header:
             self._end_block()
             if self._open[-1][0] == "p":
                 self._close(-1)
@@ -82,14 +81,15 @@ class _Blocks(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         depth = next((i for i in range(len(self._open) - 1, 0, -1) if self._open[i][0] == tag), 0)
-        if tag in _BLOCKS or depth:
+        if tag not in _INLINE and (tag in _BLOCKS or depth):
             self._end_block()
         self._tags += 1
         if depth:
             self._close(depth)
 
     def handle_data(self, data: str) -> None:
-        self._text.append(data)
+        if not self._open[-1][2]:
+            self._text.append(data)
 
     def close(self) -> None:
         super().close()
@@ -102,16 +102,14 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     blocks = parser.blocks
-    ratios = np.array([0.0 if furniture else len(text) / max(1, tags) for text, tags, _, furniture in blocks])
-    if not ratios.any():
+    if not blocks:
         return ""
+    ratios = np.array([len(text) / max(1, tags) for text, tags, _ in blocks])
     kernel = np.exp(-0.5 * (np.arange(-_WIDTH, _WIDTH + 1) / _SIGMA) ** 2)
     smooth = np.convolve(ratios, kernel / kernel.sum())[_WIDTH:-_WIDTH]
-    dense = (smooth >= min(smooth.std(), smooth.max())) & (ratios > 0)
-    if not dense.any():
-        dense = ratios == ratios.max()
-    regions = {region for (_, _, region, _), is_dense in zip(blocks, dense, strict=True) if is_dense}
-    return "\n\n".join(text for text, _, region, furniture in blocks if region in regions and not furniture)
+    dense = smooth >= min(smooth.std(), smooth.max())
+    regions = {region for (_, _, region), is_dense in zip(blocks, dense, strict=True) if is_dense}
+    return "\n\n".join(text for text, _, region in blocks if region in regions)
 
 
 def extract_text(html: Column) -> Column:
