@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_same_rows, tables
-from wicketgraph.operators import audit, matchups, players, rankings
+from wicketgraph.operators import audit, matchups, names, players, rankings
 from wicketgraph.plans import analysis, reports
 
 ORACLES = [
@@ -19,6 +19,8 @@ ORACLES = [
     ("season_batter_stats", matchups.SEASON_BATTER_STATS_SQL),
     ("bowler_economy", matchups.BOWLER_ECONOMY_SQL),
     ("venue_batting_stats", matchups.VENUE_BATTING_STATS_SQL),
+    ("matchup_record_before_match", matchups.MATCHUP_RECORD_BEFORE_MATCH_SQL),
+    ("merge_player_name_variants", names.NAME_VARIANTS_SQL),
     ("player_vertices", players.PLAYER_VERTICES_SQL),
     ("vertex_career_stats", players.VERTEX_CAREER_STATS_SQL),
     ("out_degree", players.OUT_DEGREE_SQL),

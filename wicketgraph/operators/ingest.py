@@ -24,10 +24,10 @@ from wicketgraph.functions.scores import match_id as match_id_expr
 # Explicit nested layout of a match document. Leaves stay ``variant`` so that an
 # absent key (SQL NULL) is told apart from an explicit JSON null (variant null).
 DOC_LAYOUT = "struct<info: variant, innings: variant>"
-INFO_LAYOUT = "struct<dates: variant, teams: variant, venue: variant, city: variant, season: variant>"
+INFO_LAYOUT = "struct<dates: variant, teams: variant, venue: variant, city: variant, season: variant, match_type: variant>"
 INNINGS_LAYOUT = "struct<team: variant, overs: variant>"
 OVER_LAYOUT = "struct<over: variant, deliveries: variant>"
-DELIVERY_LAYOUT = "struct<batter: variant, bowler: variant, runs: variant, wickets: variant, extras: variant>"
+DELIVERY_LAYOUT = "struct<batter: variant, bowler: variant, non_striker: variant, runs: variant, wickets: variant, extras: variant>"
 RUNS_LAYOUT = "struct<batter: variant, extras: variant, total: variant>"
 WICKET_LAYOUT = "struct<kind: variant, player_out: variant>"
 EXTRAS_LAYOUT = "struct<noballs: variant, wides: variant>"
@@ -59,7 +59,7 @@ def _delivery_view(d: Column) -> Column:
     def view(n: Column) -> Column:
         wickets = V.as_array(n["wickets"])
         return _let(wickets, lambda w: F.struct(
-            n.isNull().alias("bad"), n["batter"].alias("batter"), n["bowler"].alias("bowler"),
+            n.isNull().alias("bad"), n["batter"].alias("batter"), n["bowler"].alias("bowler"), n["non_striker"].alias("non_striker"),
             n["runs"].alias("runs_v"), V.as_struct(n["runs"], RUNS_LAYOUT).alias("runs"),
             n["wickets"].alias("wickets_v"), w.alias("wickets"),
             n["extras"].alias("extras_v"), V.as_struct(n["extras"], EXTRAS_LAYOUT).alias("extras"),
@@ -103,14 +103,19 @@ def extras_flags(d: Column) -> list[Column]:
     ]
 
 
-def _ball_struct(team: Column, over_node: Column, d: Column) -> Column:
-    """One output delivery from a delivery view ``d`` (see :func:`_delivery_view`)."""
+def _ball_struct(team: Column, over_node: Column, d: Column, innings: Column | None = None) -> Column:
+    """One output delivery from a delivery view ``d`` (see :func:`_delivery_view`).
+
+    With the position of its ``innings`` in the file, from 0, the delivery also names its innings and non-striker.
+    """
+    detail = [] if innings is None else [
+        (innings + 1).cast("bigint").alias("innings"), V.text(d["non_striker"]).alias("non_striker")]
     return F.struct(
         V.text(team).alias("batting_team"),
         F.try_variant_get(over_node["over"], "$", "bigint").alias("over"),
         V.text(d["batter"]).alias("batter"),
         V.text(d["bowler"]).alias("bowler"),
-        *delivery_runs(d), *first_wicket(d), *extras_flags(d),
+        *delivery_runs(d), *first_wicket(d), *extras_flags(d), *detail,
     )
 
 
@@ -155,13 +160,15 @@ def match_attributes(doc: Column, info: Column, dates: Column, closed: Column, f
             attribute("city").alias("city"), attribute("season").alias("season")]
 
 
-def parse_matches(docs: DataFrame, body: str = "body") -> DataFrame:
+def parse_matches(docs: DataFrame, body: str = "body", detail: bool = False) -> DataFrame:
     """Parse and check every match document, one output row per input row.
 
     Keeps every column of ``docs`` except ``body`` and adds ``reason`` (NULL when
     the document is accepted), the match attributes ``match_id, match_date,
     venue, city, season``, ``n_innings`` and ``deliveries``, an array of
-    per-delivery structs (:data:`BALL_FIELDS`).
+    per-delivery structs (:data:`BALL_FIELDS`). With ``detail``, it also adds
+    ``match_type`` (NULL unless a string) and each delivery's ``innings`` (position
+    in the file, from 1) and ``non_striker``.
 
     A document is rejected when its text is not exactly one JSON object or an
     object repeats a key; when ``info`` is null; when ``info.dates`` is null,
@@ -272,14 +279,15 @@ def parse_matches(docs: DataFrame, body: str = "body") -> DataFrame:
         # An absent level yields no rows; flatten would turn a NULL member into NULL.
         return F.coalesce(F.transform(arr, fn), F.array())
 
-    balls = F.flatten(each(F.col("_inn"), lambda n: F.flatten(each(
-        n["overs"], lambda o: each(o["dels"], lambda d: _ball_struct(n["team"], o, d))))))
+    balls = F.flatten(each(F.col("_inn"), lambda n, i: F.flatten(each(
+        n["overs"], lambda o: each(o["dels"], lambda d: _ball_struct(n["team"], o, d, i if detail else None))))))
+    match_type = [F.when(V.is_string(info["match_type"]), V.text(info["match_type"])).alias("match_type")] if detail else []
     return s6.select(
         *keep,
         reason.alias("reason"),
         match_id.alias("match_id"), match_date, venue, city, season,
         F.coalesce(F.size("_innings"), F.lit(0)).cast("bigint").alias("n_innings"),
-        balls.alias("deliveries"),
+        balls.alias("deliveries"), *match_type,
     )
 
 
@@ -295,6 +303,16 @@ def extract_deliveries(parsed: DataFrame, keep: list[str] | None = None) -> Data
     return parsed.select(*keep, *MATCH_FIELDS, F.inline(F.when(accepted, F.col("deliveries"))))
 
 
+def extract_detailed_deliveries(parsed: DataFrame, keep: list[str]) -> DataFrame:
+    """Like :func:`extract_deliveries` for documents parsed with ``detail``.
+
+    Adds ``match_type``, ``innings``, ``non_striker`` and ``ball``, the delivery's position in the file from 0.
+    """
+    balls = F.posexplode(F.when(F.col("reason").isNull(), F.col("deliveries"))).alias("ball", "delivery")
+    return parsed.select(*keep, *MATCH_FIELDS, "match_type", balls).select(
+        *keep, *MATCH_FIELDS, "match_type", "ball", "delivery.*")
+
+
 def rejected_matches(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """One row per rejected document: ``keep`` columns, ``match_date`` and ``reason``."""
     row = F.struct(*[F.col(c) for c in keep], F.col("match_date"), F.col("reason"))

@@ -67,12 +67,12 @@ def pair_totals(legal: DataFrame, keys: list[str] | None = None) -> DataFrame:
     )
 
 
-def matchup_stats(pairs: DataFrame) -> DataFrame:
-    """Per pair: runs, balls, dismissals, mean runs per ball, dots, fours and sixes."""
+def matchup_stats(pairs: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Per pair (within extra ``keys``): runs, balls, dismissals, mean runs per ball, dots, fours and sixes."""
     mean = F.when(F.col("runs_counted") > 0,
                   F.col("runs_scored").cast("double") / F.col("runs_counted").cast("double"))
     return pairs.select(
-        "src", "dst", "runs_scored", "balls_faced", "dismissals",
+        *(keys or []), "src", "dst", "runs_scored", "balls_faced", "dismissals",
         mean.alias("avg_runs_per_ball"), "dot_balls", "fours", "sixes",
     )
 
@@ -89,10 +89,10 @@ def qualified_matchups(pairs: DataFrame, min_balls: int = MIN_BALLS) -> DataFram
 
 
 def matchup_edges(pairs: DataFrame, min_balls: int = MIN_BALLS,
-                  penalty: float = DISMISSAL_PENALTY) -> DataFrame:
-    """Graph edges batter → bowler: pairs with at least ``min_balls`` legal balls, with scores."""
-    edges = matchup_stats(qualified_matchups(pairs, min_balls))
-    return with_scores(edges, penalty).select(*EDGE_COLUMNS)
+                  penalty: float = DISMISSAL_PENALTY, keys: list[str] | None = None) -> DataFrame:
+    """Graph edges batter → bowler (within extra ``keys``): pairs with at least ``min_balls`` legal balls, with scores."""
+    edges = matchup_stats(qualified_matchups(pairs, min_balls), keys)
+    return with_scores(edges, penalty).select(*(keys or []), *EDGE_COLUMNS)
 
 
 def batter_career_stats(pairs: DataFrame) -> DataFrame:
@@ -113,6 +113,20 @@ def bowler_career_stats(pairs: DataFrame) -> DataFrame:
     )
 
 
+def batter_careers(legal: DataFrame) -> DataFrame:
+    """What :func:`batter_career_stats` gives, straight from deliveries in one shuffle."""
+    return legal.groupBy(F.col("batter").alias("id")).agg(
+        F.sum("runs_batter").alias("career_runs"), F.count(F.lit(1)).alias("career_balls"),
+        F.count_if(_own_dismissal()).alias("career_dismissals"))
+
+
+def bowler_careers(legal: DataFrame) -> DataFrame:
+    """What :func:`bowler_career_stats` gives, straight from deliveries in one shuffle."""
+    return legal.groupBy(F.col("bowler").alias("id")).agg(
+        F.sum("runs_batter").alias("runs_conceded"), F.count(F.lit(1)).alias("balls_bowled"),
+        F.count_if("is_wicket").alias("wickets_taken"))
+
+
 def matchup_bowler_wickets(pairs: DataFrame, min_balls: int = MIN_BALLS,
                            penalty: float = DISMISSAL_PENALTY) -> DataFrame:
     """Every edge with its bowler's career wickets, from the pair table alone.
@@ -153,6 +167,26 @@ def asymmetric_matchups(quality: DataFrame, k: int = 100) -> DataFrame:
     return by_dominance(quality).limit(k)
 
 
+def matchup_record_before_match(legal: DataFrame, penalty: float = DISMISSAL_PENALTY) -> DataFrame:
+    """Per day and pair: that day's balls, runs and dismissals, and the same over all earlier days.
+
+    Days without a known date are left out; dates order as text. Matches on
+    one day see nothing of each other. The running totals go over one row per
+    day, not over deliveries.
+    """
+    dated = legal.filter(F.col("match_date").isNotNull() & (F.col("match_date") != "unknown"))
+    days = dated.groupBy("match_date", F.col("batter").alias("src"), F.col("bowler").alias("dst")).agg(
+        F.count(F.lit(1)).alias("balls_faced"),
+        F.coalesce(F.sum("runs_batter"), F.lit(0)).cast("bigint").alias("runs_scored"),
+        F.count_if(_own_dismissal()).alias("dismissals"),
+    )
+    earlier = Window.partitionBy("src", "dst").orderBy("match_date").rowsBetween(Window.unboundedPreceding, -1)
+    totals = {"prior_balls": "balls_faced", "prior_runs": "runs_scored", "prior_dismissals": "dismissals"}
+    found = days.select("*", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(name) for name, c in totals.items()))
+    return found.withColumn("prior_dominance", F.when(F.col("prior_balls") > 0, dominance_score(
+        F.col("prior_runs"), F.col("prior_balls"), F.col("prior_dismissals"), penalty)))
+
+
 def head_to_head(legal: DataFrame, batter: str | None = None, bowler: str = DEFAULT_BOWLER,
                  penalty: float = DISMISSAL_PENALTY) -> DataFrame:
     """One batter against one bowler over all their legal balls, with no ball threshold.
@@ -342,3 +376,22 @@ SELECT venue, batter, CAST(SUM(runs_batter) AS BIGINT) AS runs,
        (CAST(SUM(runs_batter) AS DOUBLE) / COUNT(*)) * 100 AS strike_rate
 FROM deliveries WHERE NOT is_wide AND NOT is_noball GROUP BY venue, batter
 """
+
+MATCHUP_RECORD_BEFORE_MATCH_SQL = """
+WITH days AS (
+  SELECT match_date, batter AS src, bowler AS dst, COUNT(*) AS balls_faced, COALESCE(SUM(runs_batter), 0) AS runs_scored,
+         COUNT(*) FILTER (WHERE is_wicket AND player_out = batter) AS dismissals
+  FROM deliveries WHERE NOT is_wide AND NOT is_noball AND match_date <> 'unknown'
+  GROUP BY ALL
+), records AS (
+  SELECT d.match_date, d.src, d.dst, d.balls_faced, d.runs_scored, d.dismissals,
+         COALESCE(SUM(e.balls_faced), 0) AS prior_balls, COALESCE(SUM(e.runs_scored), 0) AS prior_runs,
+         COALESCE(SUM(e.dismissals), 0) AS prior_dismissals
+  FROM days d LEFT JOIN days e
+    ON d.src IS NOT DISTINCT FROM e.src AND d.dst IS NOT DISTINCT FROM e.dst AND e.match_date < d.match_date
+  GROUP BY ALL
+)
+SELECT match_date, src, dst, COLUMNS(* EXCLUDE (match_date, src, dst))::BIGINT,
+       CASE WHEN prior_balls > 0 THEN prior_runs::DOUBLE / prior_balls - prior_dismissals * 8.0 END AS prior_dominance
+FROM records
+"""

@@ -83,6 +83,12 @@ def player_vertices(profiles: DataFrame) -> DataFrame:
     return _role_rows(profiles).select("id", "type")
 
 
+def distinct_role_players(legal: DataFrame) -> DataFrame:
+    """What :func:`player_vertices` gives, straight from deliveries in one shuffle of names."""
+    roles = [F.struct(F.col(role).alias("id"), F.lit(role).alias("type")) for role in ("batter", "bowler")]
+    return legal.select(F.inline(F.array(*roles))).distinct()
+
+
 def vertex_career_stats(profiles: DataFrame) -> DataFrame:
     """Every vertex row with both careers; NULL where the player has no such role."""
     return _role_rows(profiles).select(*VERTEX_COLUMNS)

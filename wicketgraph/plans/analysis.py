@@ -9,10 +9,13 @@ session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wicketgraph import schemas, session
 from wicketgraph.operators import audit as A
+from wicketgraph.operators import forecast as FC
 from wicketgraph.operators import matchups as M
+from wicketgraph.operators import names as N
 from wicketgraph.operators import players as P
 from wicketgraph.operators import rankings as R
 from wicketgraph.operators import sketches as S
@@ -59,17 +62,17 @@ def matchup_edges(spark: SparkSession, tables_dir: str, min_balls: int = M.MIN_B
 
 def batter_career_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Career batting totals per batter over all legal balls."""
-    return M.batter_career_stats(_pairs(spark, tables_dir))
+    return M.batter_careers(_legal(spark, tables_dir))
 
 
 def bowler_career_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Career bowling totals per bowler; every wicket ball counts."""
-    return M.bowler_career_stats(_pairs(spark, tables_dir))
+    return M.bowler_careers(_legal(spark, tables_dir))
 
 
 def player_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One (id, type) row per distinct batter and per distinct bowler."""
-    return P.player_vertices(_profiles(spark, tables_dir))
+    return P.distinct_role_players(_legal(spark, tables_dir))
 
 
 def vertex_career_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,6 +167,41 @@ def season_batter_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.season_batter_stats(_legal(spark, tables_dir))
 
 
+def matchup_record_before_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every day a batter met a bowler, their record against each other before that day."""
+    return M.matchup_record_before_match(_legal(spark, tables_dir))
+
+
+def matchup_forecast(spark: SparkSession, tables_dir: str, split_date: str = "2024-01-01") -> DataFrame:
+    """Runs a ball that each pair is expected to score from ``split_date`` on, learned from the days before.
+
+    Writes the learned model and its error beside that of the plain mean.
+    """
+    run = session.run_dir(spark, "forecast")
+    balls = FC.usable_deliveries(session.read_deliveries(spark, tables_dir))
+    FC.fit_run_rates(balls.filter(F.col("match_date") < split_date)).write.parquet(f"{run}/model")
+    model = spark.read.parquet(f"{run}/model")
+    FC.forecast(model, balls.filter(F.col("match_date") >= split_date)).write.parquet(f"{run}/forecasts")
+    found = spark.read.parquet(f"{run}/forecasts")
+    FC.forecast_error(model, found).write.parquet(f"{run}/error")
+    return found
+
+
+def merge_player_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names that differ only in case or white space, each with the one name that its player keeps.
+
+    Writes the delivery table with one name per player, and its matchup edges.
+    """
+    run = session.run_dir(spark, "names")
+    deliveries = session.read_deliveries(spark, tables_dir)
+    N.name_variants(deliveries).write.parquet(f"{run}/names")
+    names = spark.read.parquet(f"{run}/names")
+    D.write_deliveries(N.with_one_name(deliveries, names), f"{run}/deliveries")
+    corrected = M.legal_deliveries(D.read_deliveries(spark, f"{run}/deliveries"))
+    M.matchup_edges(M.pair_totals(corrected)).write.parquet(f"{run}/edges")
+    return names
+
+
 def bowler_economy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs charged per six legal balls, per season and bowler."""
     return M.bowler_economy(session.read_deliveries(spark, tables_dir))
