@@ -17,3 +17,10 @@ def test_files_to_reports(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out" / "quarantine")).count() == 1
     run_job.main(["report", str(tmp_path / "out" / "deliveries"), str(tmp_path / "reports")])
     assert all((tmp_path / "reports" / name).exists() for name in schemas.REPORT_NAMES)
+
+
+def test_rejected_lines_keep_their_text(spark, tmp_path):
+    # Made-up lines: one match without deliveries, and one that is no JSON.
+    (tmp_path / "lines.txt").write_text('{"innings": []}\n{"innings": \n')
+    run_job.main(["extract", str(tmp_path / "lines.txt"), str(tmp_path / "out"), "--input", "lines"])
+    assert [r.line for r in spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()] == ['{"innings": ']

@@ -112,11 +112,12 @@ def extract_match_lines(spark: SparkSession, path: str, out_dir: str) -> Extract
     """Extract from a line-per-match dataset (see ``compact_match_files``).
 
     Unlike whole files, these files split at line boundaries, so any volume
-    spreads over the cluster; each line is one match, quarantined by its
-    file path and line text when rejected.
+    spreads over the cluster; each line is one match, quarantined with its
+    file path and, as ``line``, its whole text.
     """
-    lines = MF.scan_match_lines(spark, path).withColumnRenamed("path", "source")
-    return _extract_parsed(I.parse_matches(lines.withColumnRenamed("text", "body")), out_dir, ["source"])
+    lines = MF.scan_match_lines(spark, path).select(F.col("path").alias("source"), F.col("text").alias("line"), "text")
+    parsed = I.parse_matches(lines, "text").withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    return _extract_parsed(parsed, out_dir, ["source", "line"])
 
 
 def read_extracted(spark: SparkSession, result: ExtractResult) -> DataFrame:
