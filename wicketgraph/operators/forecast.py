@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from wicketgraph.operators.matchups import legal_deliveries
 
-#: Balls of average scoring that every player is taken to have besides their own.
-PRIOR_BALLS = 200
+#: Balls of average scoring that a player is taken to have besides their own, at most.
+MOST_PRIOR_BALLS = 10_000
 
 
 def usable_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -21,15 +21,26 @@ def usable_deliveries(deliveries: DataFrame) -> DataFrame:
         subset=["match_date", "batter", "bowler", "runs_batter"])
 
 
-def fit_run_rates(balls: DataFrame, prior_balls: int = PRIOR_BALLS) -> DataFrame:
-    """The model: per role and name, ``effect`` (runs a ball above or below the mean), and one row of role ``mean``."""
+def fit_run_rates(balls: DataFrame, most_prior_balls: int = MOST_PRIOR_BALLS) -> DataFrame:
+    """The model: per role and name, ``effect`` (runs a ball above or below the mean), and one row of role ``mean``.
+
+    How far averages are drawn to the mean is learned for each role: the less players differ beyond
+    what chance explains, the more.
+    """
     roles = [F.struct(F.lit(role).alias("role"), F.col(role).alias("name")) for role in ("batter", "bowler")]
-    sides = balls.select("runs_batter", F.inline(F.array(*roles)))
-    totals = sides.groupBy("role", "name").agg(F.sum("runs_batter").alias("runs"), F.count(F.lit(1)).alias("n"))
-    mean = balls.agg(F.avg("runs_batter").alias("mean")).filter("mean is not null")
-    effect = (F.col("runs") - F.col("mean") * F.col("n")) / (F.col("n") + F.lit(prior_balls))
-    players = totals.crossJoin(F.broadcast(mean)).select("role", "name", effect.alias("effect"))
-    return players.union(mean.select(F.lit("mean"), F.lit(None).cast("string"), "mean"))
+    totals = balls.select("runs_batter", F.inline(F.array(*roles))).groupBy("role", "name").agg(
+        F.sum("runs_batter").alias("runs"), F.count(F.lit(1)).cast("double").alias("n"))
+    overall = balls.agg(F.avg("runs_batter").alias("mean"), F.var_pop("runs_batter").alias("chance")).filter("mean is not null")
+    players = totals.crossJoin(F.broadcast(overall)).withColumn("above", F.col("runs") - F.col("mean") * F.col("n"))
+    sums = players.groupBy("role").agg(
+        F.sum(F.col("above") * F.col("above") / F.col("n")).alias("between"), F.count(F.lit(1)).alias("players"),
+        F.sum("n").alias("balls"), F.sum(F.col("n") * F.col("n")).alias("squares"), F.first("chance").alias("chance"))
+    differ = F.try_divide(F.col("between") - (F.col("players") - 1) * F.col("chance"),
+                          F.col("balls") - F.col("squares") / F.col("balls"))
+    prior = F.when(differ * most_prior_balls > F.col("chance"), F.try_divide("chance", differ)).otherwise(most_prior_balls)
+    learned = players.join(F.broadcast(sums.select("role", prior.alias("prior"))), "role").select(
+        "role", "name", (F.col("above") / (F.col("n") + F.col("prior"))).alias("effect"))
+    return learned.union(overall.select(F.lit("mean"), F.lit(None).cast("string"), "mean"))
 
 
 def _mean(model: DataFrame) -> DataFrame:
