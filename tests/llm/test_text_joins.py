@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import textwrap
 
 import pytest
 
@@ -110,3 +111,20 @@ def test_licence_lines(spark):
     found = licences.licence_notices(spark.createDataFrame(rows, DOCS)).collect()
     assert {(r.doc_id, r.line, r.licence) for r in found} == {(1, 2, "MIT"), (3, 0, "Apache-2.0")}
     assert all(r.dice == 1.0 for r in found)
+
+
+def test_licence_notices_wrapped_edited_and_within_text(spark):
+    mit = next(text for name, text in licences.TEMPLATES if name == "MIT" and text.endswith("conditions:"))
+    apache = max((text for name, text in licences.TEMPLATES if name == "Apache-2.0"), key=len)
+    bsd = {name: max((t for n, t in licences.TEMPLATES if n == name), key=len) for name in ("BSD-2-Clause", "BSD-3-Clause")}
+    other = "Rain fell on the roof of the old mill and nobody came to the door. " * 3
+    texts = [
+        (other + mit + other, [(0, "MIT")]), ("# A tool\n#\n" + textwrap.fill(mit, 60), [(2, "MIT")]),
+        (other + "\n" + textwrap.fill(apache, 70, initial_indent=" * ", subsequent_indent=" * ") + "\n" + other, [(1, "Apache-2.0")]),
+        (textwrap.fill(bsd["BSD-2-Clause"], 50), [(0, "BSD-2-Clause")]), (textwrap.fill(bsd["BSD-3-Clause"], 50), [(0, "BSD-3-Clause")]),
+        ("Foo is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+         "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.", [(0, "GPL-3.0")]),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", [(0, "LGPL-3.0")]),
+        ("Released under the MIT License.\nDocs: licensed under CC BY-SA 4.0. " + other, [(0, "MIT"), (1, "CC-BY-SA-4.0")]), (other, [])]
+    found = licences.licence_notices(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.line, r.licence) for r in found) == [(i, *n) for i, (_, notices) in enumerate(texts) for n in notices]
