@@ -20,6 +20,18 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("name", ["content-sidebar-wrap", "has-sidebar", "no-sidebar", "menu-open", "page right_sidebar"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_a_wrapper_named_after_furniture_keeps_its_article(name, tag):
+    page = (f"<body><div class='{name}'><{tag}><p>The text of the page.</p></{tag}><div class='cookie-banner'>We use cookies on this page.</div>"
+            "<div id='comments'><article><p>A reader's comment, which is long enough.</p></article></div></div>")
+    assert main_text(page) == "The text of the page."
+
+
+def test_an_article_within_a_form_is_kept():
+    assert main_text("<form><label>Search</label><main><p>The text.</p></main></form><nav><article>Teaser</article></nav>") == "The text."
+
+
 @pytest.mark.parametrize("files", [1, 3])
 def test_archives_return_every_page(spark, tmp_path, files):
     # Made-up pages that quote web archive records, so that payloads look like record starts.

@@ -5,7 +5,8 @@ with the number of tags seen on the way. Text is dense in an article and thin am
 and widgets. The ratios are smoothed with a Gaussian, so that a short
 paragraph counts with its neighbours, and a threshold parts content from the
 rest. The region around content is kept whole. Elements that say themselves
-that they are furniture (menus, adverts, forms, comments) never count.
+that they are furniture (menus, adverts, forms, comments) never count. An article
+inside a form or an oddly named wrapper does, unless it is a teaser, a comment or not shown.
 """
 
 from __future__ import annotations
@@ -31,7 +32,17 @@ _FURNITURE = frozenset(
 _FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer "
     "login masthead menu nav navbar navigation newsletter notice pagination popup promo related share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+    "sidebar signup social sponsor sponsored subscribe toolbar widget "
+    "ad-banner ad-container ad-slot ad-unit ad-wrapper comment-form comment-list comment-respond comment-section comments-area "
+    "comments-section cookie-banner cookie-bar cookie-consent cookie-notice footer-widgets main-menu main-nav main-navigation "
+    "nav-bar nav-links nav-menu newsletter-signup page-footer post-navigation related-articles related-posts share-buttons "
+    "sidebar-widget site-footer site-nav site-navigation social-links social-share top-bar top-nav widget-area".split())
+#: Furniture in which even an article is no main text.
+_SEALED = frozenset("aside button footer head iframe nav noscript object script select style svg template textarea title".split())
+_SEALED_NAMES = frozenset(
+    "ad ads advert advertisement comment comments comment-list comment-section comments-area comments-section footer nav navigation "
+    "page-footer related related-articles related-posts site-footer sponsored".split())
+_HEADER_NAMES = frozenset("header page-header site-header".split())
 #: Blocks on each side that a block's ratio is smoothed with, in standard deviations of the Gaussian and in all.
 _SIGMA, _WIDTH = 1.0, 3
 
@@ -42,7 +53,7 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int]] = []
-        self._open: list[tuple[str, int, bool]] = [("", 0, False)]  # element, region, inside furniture
+        self._open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # element, region, inside furniture, sealed
         self._articles = 0
         self._regions = 0
         self._tags = 0
@@ -55,14 +66,14 @@ class _Blocks(HTMLParser):
         self._tags, self._text = 0, []
 
     def _close(self, depth: int) -> None:
-        self._articles -= sum(tag in ("article", "main") for tag, _, _ in self._open[depth:])
+        self._articles -= sum(tag in ("article", "main") for tag, *_ in self._open[depth:])
         del self._open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self._text.append(" ")
-        names = re.split(r"[^a-z0-9]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
-        header = tag == "header" or "header" in names
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().replace("_", "-").split()
+        header = tag == "header" or not _HEADER_NAMES.isdisjoint(names)
         furniture = tag not in _WHOLE and (
             tag in _FURNITURE or not _FURNITURE_NAMES.isdisjoint(names) or header and not self._articles)
         if tag in _BLOCKS or furniture and tag not in _INLINE or header:
@@ -72,12 +83,14 @@ class _Blocks(HTMLParser):
         self._tags += 1
         if tag in _VOID or not (tag in _BLOCKS or furniture):
             return
-        _, region, inside = self._open[-1]
+        _, region, inside, sealed = self._open[-1]
+        inside = inside and (sealed or tag not in ("article", "main"))
+        sealed = sealed or furniture and (tag in _SEALED or not _SEALED_NAMES.isdisjoint(names))
         if tag in ("article", "main") or tag in _REGIONS and not self._articles:
             self._regions += 1
             region = self._regions
         self._articles += tag in ("article", "main")
-        self._open.append((tag, region, inside or furniture))
+        self._open.append((tag, region, inside or furniture, sealed))
 
     def handle_endtag(self, tag: str) -> None:
         depth = next((i for i in range(len(self._open) - 1, 0, -1) if self._open[i][0] == tag), 0)
