@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wicketgraph.llm.common import documents, stored
 from wicketgraph.llm.decontaminate import without_benchmark_text
-from wicketgraph.llm.language import UNDETERMINED, fit_languages, language_of
+from wicketgraph.llm.language import fit_languages, language_of
 from wicketgraph.llm.ngram_join import without_near_duplicates
 from wicketgraph.llm.packing import pack, text_cluster, word_count
 from wicketgraph.llm.quality import THRESHOLD, learned_quality, quality_score
@@ -25,9 +25,9 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in none of the languages that the labelled documents teach."""
-    language = language_of(spark, fit_languages(docs))
-    return docs.filter(language(F.col("text"))["lang_pred"] != UNDETERMINED)
+    """Drop documents in none of the languages that the labelled documents teach: those that score low in all of them."""
+    model = fit_languages(docs)
+    return docs.filter(language_of(spark, model)(F.col("text"))["score"] > model.threshold)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wicketgraph.llm import language, quality
 
 SYLLABLES = {"aa": ["tha", "ing", "er", "ow"], "bb": ["ción", "que", "ado", "ez"], "cc": ["sch", "ung", "ße", "ich"]}
@@ -25,6 +26,16 @@ def test_languages(spark):
     assert learned.limit(3).select(nothing(F.col("text"))["lang_pred"]).distinct().collect()[0][0] == "und"
 
 
+def test_texts_in_no_learned_language_are_dropped(spark):
+    rng = random.Random(7)
+    known = [(_text(rng, lang), lang) for lang in SYLLABLES for _ in range(60)]
+    # Made-up texts in a language without labels, and letters in no order.
+    other = [" ".join("".join(rng.choices(["kko", "ly", "vää", "num"], k=2)) for _ in range(40)), "qxz jvkw pfq " * 20, "Жил был старый король", "123"]
+    docs = spark.createDataFrame([*known, *((text, None) for text in other)], "text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted(r.text for r in kept) == sorted(text for text, _ in known)
+
+
 def test_quality(spark):
     rng = random.Random(2)
     good = [_text(rng, "aa") for _ in range(150)]

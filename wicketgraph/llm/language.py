@@ -26,6 +26,8 @@ NGRAMS = NgramPresence(longest=4, bits=15)
 UNDETERMINED = "und"
 #: Labelled texts learned from, and landmarks among them, for each language.
 TEXTS_PER_LANGUAGE, LANDMARKS_PER_LANGUAGE = 400, 50
+#: One in so many of these texts is held out to set the threshold: this share of the score that all but 0.5 % of them reach.
+HELD_OUT, SHARE_OF_LOW_SCORE = 5, 0.8
 _RIDGE = 1e-2
 _LETTER = r"\p{L}"
 
@@ -35,6 +37,8 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray  # n-gram position x language
     bias: np.ndarray
+    #: Score that nearly all texts in a learned language reach, told from texts that were not learned from.
+    threshold: float = 0.0
 
 
 def _prepared(text: Column) -> Column:
@@ -49,6 +53,25 @@ def _unit_rows(positions: list[np.ndarray]) -> np.ndarray:
     return rows
 
 
+def _fit(langs: np.ndarray, texts: list[np.ndarray]) -> LanguageModel:
+    """Learn from the languages and n-gram positions of texts, which are in order of language."""
+    languages = sorted(set(langs.tolist()))
+    places = [np.flatnonzero(langs == lang) for lang in languages]
+    chosen = np.concatenate([p[np.linspace(0, len(p) - 1, min(len(p), LANDMARKS_PER_LANGUAGE)).astype(int)] for p in places])
+    landmarks = _unit_rows([texts[i] for i in chosen])
+    values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
+    keep = values > 1e-6 * values[-1]
+    to_features = vectors[:, keep] / np.sqrt(values[keep])
+    similar = np.stack([landmarks[:, found].sum(axis=1) / np.sqrt(max(1, len(found))) for found in texts])
+    mapped = similar @ to_features
+    centre = mapped.mean(axis=0)
+    targets = np.where(langs[:, None] == np.array(languages), 1.0, 0.0)
+    weight = np.sqrt(1 / np.array([(langs == lang).sum() for lang in langs]))[:, None]
+    scaled = (mapped - centre) * weight
+    learned = np.linalg.solve(scaled.T @ scaled + _RIDGE * np.eye(scaled.shape[1]),
+                              scaled.T @ ((targets - 1 / len(languages)) * weight))
+    return LanguageModel(languages, landmarks.T @ (to_features @ learned), 1 / len(languages) - centre @ learned)
+
 def fit_languages(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of about ``per_language`` rows of each language, picked by text hash.
 
@@ -71,22 +94,12 @@ def fit_languages(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -
         features, "lang string, hash long, positions array<int>").toArrow().sort_by([("lang", "ascending"), ("hash", "ascending")])
     langs = np.array(rows["lang"].to_pylist())
     texts = [p.values.to_numpy() for p in rows["positions"]]
-    languages = sorted(set(langs.tolist()))
-    places = [np.flatnonzero(langs == lang) for lang in languages]
-    chosen = np.concatenate([p[np.linspace(0, len(p) - 1, min(len(p), LANDMARKS_PER_LANGUAGE)).astype(int)] for p in places])
-    landmarks = _unit_rows([texts[i] for i in chosen])
-    values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
-    keep = values > 1e-6 * values[-1]
-    to_features = vectors[:, keep] / np.sqrt(values[keep])
-    similar = np.stack([landmarks[:, found].sum(axis=1) / np.sqrt(max(1, len(found))) for found in texts])
-    mapped = similar @ to_features
-    centre = mapped.mean(axis=0)
-    targets = np.where(langs[:, None] == np.array(languages), 1.0, 0.0)
-    weight = np.sqrt(1 / np.array([(langs == lang).sum() for lang in langs]))[:, None]
-    scaled = (mapped - centre) * weight
-    learned = np.linalg.solve(scaled.T @ scaled + _RIDGE * np.eye(scaled.shape[1]),
-                              scaled.T @ ((targets - 1 / len(languages)) * weight))
-    return LanguageModel(languages, landmarks.T @ (to_features @ learned), 1 / len(languages) - centre @ learned)
+    held_out = np.concatenate([np.arange(n) % HELD_OUT == HELD_OUT - 1 for n in np.unique(langs, return_counts=True)[1]])
+    trial = _fit(langs[~held_out], [texts[i] for i in np.flatnonzero(~held_out)])
+    scores = [(trial.weights[texts[i]].sum(axis=0) / np.sqrt(max(1, len(texts[i]))) + trial.bias).max() for i in np.flatnonzero(held_out)]
+    model = _fit(langs, texts)
+    model.threshold = float(np.clip(SHARE_OF_LOW_SCORE * np.quantile(scores, 0.005), 0, 1)) if scores else 0.0
+    return model
 
 
 def language_of(spark: SparkSession, model: LanguageModel) -> Callable[[Column], Column]:
