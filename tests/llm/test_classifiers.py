@@ -36,6 +36,15 @@ def test_texts_in_no_learned_language_are_dropped(spark):
     assert sorted(r.text for r in kept) == sorted(text for text, _ in known)
 
 
+def test_a_language_of_many_copies_is_learned_from_few_rows(spark):
+    rng = random.Random(8)
+    one, two = (spark.createDataFrame([(_text(rng, lang), lang)], "text string, lang string") for lang in ("aa", "bb"))
+    copies = one.crossJoin(spark.range(5000)).union(two.crossJoin(spark.range(5000))).select("text", "lang")
+    rest = spark.createDataFrame([(_text(rng, "cc"), "cc") for _ in range(300)], "text string, lang string")
+    model = language.fit_languages(copies.union(rest), per_language=20)
+    assert model.languages == ["aa", "bb", "cc"]
+
+
 def test_quality(spark):
     rng = random.Random(2)
     good = [_text(rng, "aa") for _ in range(150)]

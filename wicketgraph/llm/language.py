@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wicketgraph.llm.common import documents
+from wicketgraph.llm.common import documents, stored
 from wicketgraph.llm.ngrams import NgramPresence, utf8
 
 NGRAMS = NgramPresence(longest=4, bits=15)
@@ -73,24 +73,30 @@ def _fit(langs: np.ndarray, texts: list[np.ndarray]) -> LanguageModel:
     return LanguageModel(languages, landmarks.T @ (to_features @ learned), 1 / len(languages) - centre @ learned)
 
 def fit_languages(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of about ``per_language`` rows of each language, picked by text hash.
+    """Learn from the ``text`` and ``lang`` of ``per_language`` different texts of each language, or all if it has fewer.
 
-    Rows without a language or without a letter are left out. Only n-gram
-    positions of the picked rows reach the driver.
+    The texts with the smallest hashes are taken, and copies count once. Rows without a language or without a letter are
+    left out. Only n-gram positions of the texts taken reach the driver.
     """
-    labelled = labelled.select("text", "lang").filter(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    labelled = labelled.select("text", "lang", F.xxhash64("text").alias("hash")).filter(
+        F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()}
     if not counts:
         return LanguageModel([], np.zeros((NGRAMS.size, 0)), np.zeros(0))
-    shares = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))))
-    picked = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < shares[F.col("lang")] * 1_000_003)
+    # Hashes are even, so twice as many and some more hold the smallest ones for certain.
+    shares = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, (2 * per_language + 100) / max(1, n)))))
+    near = stored(labelled.filter(F.pmod("hash", F.lit(1 << 40)) <= shares[F.col("lang")] * (1 << 40)).groupBy("lang", "hash").agg(
+        F.first("text").alias("text")), "labelled")
+    order = F.pmod("hash", F.lit(1 << 40))
+    last = near.groupBy("lang").agg(F.element_at(F.slice(F.sort_array(F.collect_list(order)), 1, per_language), -1).alias("last"))
+    picked = near.join(F.broadcast(last), "lang").filter(order <= F.col("last"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = pa.array(list(NGRAMS.positions(utf8(batch.column("text")))), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("hash"), found], ["lang", "hash", "positions"])
 
-    rows = picked.select(_prepared(F.col("text")).alias("text"), "lang", F.xxhash64("text").alias("hash")).mapInArrow(
+    rows = picked.select(_prepared(F.col("text")).alias("text"), "lang", "hash").mapInArrow(
         features, "lang string, hash long, positions array<int>").toArrow().sort_by([("lang", "ascending"), ("hash", "ascending")])
     langs = np.array(rows["lang"].to_pylist())
     texts = [p.values.to_numpy() for p in rows["positions"]]
