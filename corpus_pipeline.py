@@ -14,7 +14,7 @@ from wicketgraph.llm.common import documents, stored
 from wicketgraph.llm.decontaminate import without_benchmark_text
 from wicketgraph.llm.language import fit_languages, language_of
 from wicketgraph.llm.ngram_join import without_near_duplicates
-from wicketgraph.llm.packing import pack, text_cluster, word_count
+from wicketgraph.llm.packing import pack, with_tokens
 from wicketgraph.llm.quality import THRESHOLD, learned_quality, quality_score
 
 
@@ -41,8 +41,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place every document in training sequences."""
-    return pack(docs, word_count(F.col("text")), text_cluster(F.col("text")))
+    """Place every document in training sequences, by its number of tokens."""
+    return pack(with_tokens(spark, docs), F.col("n_tokens"), F.col("text_cluster"))
 
 
 STAGES = [

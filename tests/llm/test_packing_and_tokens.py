@@ -31,6 +31,17 @@ def test_packing(spark):
         assert max(Counter(cluster[p.doc_id] for p in held if cluster[p.doc_id] is not None).values(), default=1) == 1
 
 
+def test_sequences_hold_tokens_and_no_near_copies(spark, tmp_path):
+    words = [f"word{i}" for i in range(60)]
+    texts = [" ".join(words), " ".join([*words[:-1], "changed"]), "漢字" * 50, "something else"]
+    docs = spark.createDataFrame([(i, t, f"s{i}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    places = {r.doc_id: r for r in packing.packed_documents(spark, str(tmp_path)).collect()}
+    counts = {r.doc_id: r.n_tokens for r in token_count.document_tokens(spark, str(tmp_path)).collect()}
+    assert {i: r.n_tokens for i, r in places.items()} == counts and counts[2] > 1
+    assert places[0].sequence_id != places[1].sequence_id
+
+
 def test_the_tightest_bin_without_a_conflict_is_taken():
     bins, offsets = packing.best_fit(np.array([8, 7, 2, 2, 1]), np.arange(5), np.array([0, 1, 0, 2, 3]), 10, 10)
     assert bins.tolist() == [0, 1, 1, 0, 1] and offsets.tolist() == [0, 0, 7, 8, 9]

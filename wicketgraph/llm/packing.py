@@ -17,7 +17,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wicketgraph.llm.common import documents
+from wicketgraph.llm.common import documents, stored
+from wicketgraph.llm.ngram_join import similar_documents
+from wicketgraph.llm.token_count import default_vocabulary, token_count
 
 #: Tokens that one sequence holds.
 SEQUENCE_TOKENS = 2048
@@ -102,16 +104,21 @@ def pack(docs: DataFrame, tokens: Column, cluster: Column, capacity: int = SEQUE
         nowhere, nowhere, "doc_id", F.lit(0).cast("long"), F.col("length")))
 
 
-def word_count(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(r"\S+"))
-
-
 def text_cluster(text: Column) -> Column:
     """Names texts that are equal but for case."""
     return F.xxhash64(F.lower(text))
 
 
+def with_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """doc_id, source, n_tokens and text_cluster of each document, stored so that tokens are counted once."""
+    return stored(docs.select("doc_id", "source", token_count(spark, default_vocabulary(), F.col("text")).alias("n_tokens"),
+                              text_cluster(F.col("text")).alias("text_cluster")), "tokens")
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's place in training sequences, counted in words; equal texts never share a sequence."""
+    """Every document's place in training sequences; texts that share 80 % of their five-word shingles never share one."""
     docs = documents(spark, tables_dir)
-    return pack(docs, word_count(F.col("text")), text_cluster(F.col("text")))
+    alike = similar_documents(docs, size=5, percent=80).filter("doc_id is not null").groupBy("doc_id").agg(
+        F.min("component_id").alias("component_id"))
+    counted = with_tokens(spark, docs).join(alike, "doc_id", "left")
+    return pack(counted, F.col("n_tokens"), F.coalesce("component_id", "text_cluster"))

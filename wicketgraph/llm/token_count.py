@@ -48,6 +48,11 @@ def read_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(pieces, any(model.is_byte(i) for i in range(model.get_piece_size())))
 
 
+def default_vocabulary() -> Vocabulary:
+    """The 32k pieces in the folder that TOKENIZER_DIR names."""
+    return read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
 class TokenCounter(dict):
     """Maps a word (with its marks) to its number of tokens, and solves it when it is new."""
 
@@ -114,5 +119,5 @@ def token_count(spark: SparkSession, vocabulary: Vocabulary, text: Column) -> Co
 
 def document_tokens(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
     """Tokens of every document; the model is a file, by default the 32k pieces in the folder TOKENIZER_DIR."""
-    vocabulary = read_vocabulary(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    vocabulary = read_vocabulary(model) if model else default_vocabulary()
     return documents(spark, tables_dir).select("doc_id", token_count(spark, vocabulary, F.col("text")).alias("n_tokens"))
