@@ -36,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that repeat ten words in a row of a benchmark item."""
+    """Drop documents that repeat ten words in a row of a benchmark item, or are mostly one shorter item."""
     return without_benchmark_text(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
 
 

@@ -128,3 +128,11 @@ def test_licence_notices_wrapped_edited_and_within_text(spark):
         ("Released under the MIT License.\nDocs: licensed under CC BY-SA 4.0. " + other, [(0, "MIT"), (1, "CC-BY-SA-4.0")]), (other, [])]
     found = licences.licence_notices(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.line, r.licence) for r in found) == [(i, *n) for i, (_, notices) in enumerate(texts) for n in notices]
+
+
+def test_short_items_only_remove_documents_that_they_make_up(spark):
+    passage = " ".join(f"word{i}" for i in range(12))
+    items = spark.createDataFrame([(1, "Paris"), (2, "the"), (3, passage), (4, "is"), (5, "big")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "the city of Paris is big"), (2, "Paris."), (3, f"Before it all {passage} and after"), (4, "no"), (5, None)],
+                                 "doc_id long, text string")
+    assert sorted(r.doc_id for r in decontaminate.without_benchmark_text(docs, items).collect()) == [1, 4, 5]

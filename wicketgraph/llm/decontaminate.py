@@ -90,8 +90,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns are ignored.
     Returns one row per row of ``docs``: doc_id, text_hash (``xxhash64(text)``, which tells apart rows with one
-    doc_id or none), n_words, n_hit (its words inside any window) and item_ids (the items that these come from,
-    sorted as strings). Null and empty texts have no words and match nothing; an item without an id marks words but
+    doc_id or none), n_words, n_hit (its words inside any window), item_ids (the items that these come from,
+    sorted as strings) and copied (whether it repeats ten words in a row, or one shorter item makes up most of it). Null and empty texts have no words and match nothing; an item without an id marks words but
     is not listed.
     """
     items = stored(benchmark.select("item_id", _words(F.col("text")).alias("words")), "items").filter("size(words) > 0")
@@ -104,21 +104,29 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         named = _named(named, n).withColumn(f"names_{n}", F.array_distinct("names")).drop("names")
     named = stored(named.withColumn("n_words", F.size("words").cast("long")).drop("words"), "names")
     if not lengths:
-        return named.withColumns({"n_hit": F.lit(0).cast("long"), "item_ids": F.array().cast("array<string>")})
+        return named.withColumns({"n_hit": F.lit(0).cast("long"), "item_ids": F.array().cast("array<string>"), "copied": F.lit(False)})
     hits = reduce(DataFrame.union, [_hits(texts, named, items.filter(length == n), n) for n in lengths])
-    found = stored(hits.groupBy("doc_id", "text_hash").agg(
-        F.collect_set(F.struct("start", "length")).alias("spans"), F.collect_set("item_id").alias("items")).select(
+    by_item = hits.groupBy("doc_id", "text_hash", "item_id", "length").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
+    found = stored(by_item.groupBy("doc_id", "text_hash").agg(
+        F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"), F.collect_set("item_id").alias("items"),
+        F.max("length").alias("longest"), F.max(_covered(F.col("spans"))).alias("most")).select(
+        "longest", "most",
         F.col("doc_id").alias("key_id"), F.col("text_hash").alias("key_hash"), _covered(F.col("spans")).alias("n_hit"),
         F.array_sort(F.transform("items", lambda i: i.cast("string"))).alias("item_ids")), "overlap")
     same = F.col("doc_id").eqNullSafe(F.col("key_id")) & (F.col("text_hash") == F.col("key_hash"))
     return named.join(sized(found), same, "left").select(
         "doc_id", "text_hash", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
+        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
+        F.coalesce((F.col("longest") == WINDOW) | (2 * F.col("most") > F.col("n_words")), F.lit(False)).alias("copied"))
 
 
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that repeat no window of a benchmark item."""
-    found = stored(benchmark_overlap(docs, benchmark).filter("n_hit > 0").select("doc_id", "text_hash"), "contaminated")
+    """The rows of ``docs``, with all their columns, that are not copied from benchmark items.
+
+    An item of fewer than ten words, such as a one-word answer, stands in many texts by chance, so it only counts against a
+    document that it makes up most of.
+    """
+    found = stored(benchmark_overlap(docs, benchmark).filter("copied").select("doc_id", "text_hash"), "contaminated")
     found = sized(found).alias("found")
     same = docs["doc_id"].eqNullSafe(F.col("found.doc_id")) & (F.xxhash64(docs["text"]) == F.col("found.text_hash"))
     return docs.join(found, same, "left_anti")
