@@ -19,7 +19,8 @@ def test_languages(spark):
     rows = [(_text(rng, lang), lang) for lang in SYLLABLES for _ in range(40)]
     learned = spark.createDataFrame([*rows, (None, "aa"), ("x", None), ("123", "bb")], "text string, lang string")
     predict = language.language_of(spark, language.fit_languages(learned))
-    new = [(_text(rng, lang), lang) for lang in SYLLABLES for _ in range(20)] + [(None, "und"), ("", "und"), ("12 %!", "und")]
+    new = [(_text(rng, lang), lang) for lang in SYLLABLES for _ in range(20)] + [
+        (text, "und") for text in (None, "", "12 %!", "❤️ 100", "1️⃣ 2️⃣", "\u0301", "🏏")]
     found = spark.createDataFrame(new, "text string, lang string").select("lang", predict(F.col("text")).alias("p")).collect()
     assert all(r.p.lang_pred == r.lang and 0 <= r.p.score <= 1 for r in found)
     nothing = language.language_of(spark, language.fit_languages(learned.limit(0)))
@@ -30,7 +31,7 @@ def test_texts_in_no_learned_language_are_dropped(spark):
     rng = random.Random(7)
     known = [(_text(rng, lang), lang) for lang in SYLLABLES for _ in range(60)]
     # Made-up texts in a language without labels, and letters in no order.
-    other = [" ".join("".join(rng.choices(["kko", "ly", "vää", "num"], k=2)) for _ in range(40)), "qxz jvkw pfq " * 20, "Жил был старый король", "123"]
+    other = [" ".join("".join(rng.choices(["kko", "ly", "vää", "num"], k=2)) for _ in range(40)), "qxz jvkw pfq " * 20, "Жил был старый король", "123", "❤️ 100"]
     docs = spark.createDataFrame([*known, *((text, None) for text in other)], "text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
     assert sorted(r.text for r in kept) == sorted(text for text, _ in known)

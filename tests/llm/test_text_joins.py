@@ -130,6 +130,48 @@ def test_licence_notices_wrapped_edited_and_within_text(spark):
     assert sorted((r.doc_id, r.line, r.licence) for r in found) == [(i, *n) for i, (_, notices) in enumerate(texts) for n in notices]
 
 
+def _searched_everywhere(text):
+    """Notices in a text, found by comparing every run of words with every template."""
+    split = lambda t: re.findall(r"[^\W_]+", t.lower())
+    lines = [n for n, line in enumerate(text.split("\n")) for _ in split(line)]
+    words, runs = split(text), []
+    pairs = lambda w: set(zip(w, [*w[1:], ""], strict=True))
+    for name, notice in licences.TEMPLATES:
+        known, watched = pairs(split(notice)), set(licences.TELLING_WORDS) | (set("1234") if re.search(r"-\d\.\d$", name) else set())
+        for start in range(len(words)):
+            for end in range(start + len(known) * 2 // 3, min(len(words), start + len(known) * 3 // 2 + 2)):
+                own = pairs(words[start:end + 1])
+                dice = 2 * len(own & known) / (len(own) + len(known))
+                if dice >= 0.8 and watched & set(words[start:end + 1]) == watched & set(split(notice)):
+                    runs.append((-len(own & known) * dice, name, start, end))
+    kept = []
+    for _, name, start, end in sorted(runs):
+        if all(end < s or e < start for _, s, e in kept):
+            kept.append((name, start, end))
+    return sorted((lines[start], name) for name, start, _ in kept)
+
+
+def test_only_licences_that_a_text_grants_are_named(spark):
+    terms = "This project is licensed under the terms of the {} license."
+    shared = "This work is licensed under a Creative Commons {} License."
+    texts = {
+        terms.format("BSD"): [], terms.format("Apache"): [], terms.format("proprietary"): [], terms.format("MIT"): ["MIT"],
+        shared.format("Attribution-NoDerivs 3.0 Unported"): ["CC-BY-ND-3.0"],
+        shared.format("Attribution-NonCommercial-NoDerivs 3.0 Unported"): ["CC-BY-NC-ND-3.0"],
+        shared.format("Attribution-ShareAlike 4.0 International"): ["CC-BY-SA-4.0"],
+        "This work is licensed under the GNU General Public License, version 1.": [],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "Some words first.\nIt is licensed under the GNU Affero General\nPublic License, version 3, and more words follow.": ["AGPL-3.0"],
+        "Docs: licensed under CC BY-NC 4.0. Code: released under the MIT License.": ["CC-BY-NC-4.0", "MIT"],
+        "Licensed under the Apache License, Version 1.1": []}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [[] for _ in texts]
+    for r in licences.licence_notices(docs).collect():
+        found[r.doc_id].append((r.line, r.licence))
+    assert [sorted(n for _, n in f) for f in found] == list(texts.values())
+    assert [sorted(f) for f in found] == [_searched_everywhere(t) for t in texts]
+
+
 def test_short_items_only_remove_documents_that_they_make_up(spark):
     passage = " ".join(f"word{i}" for i in range(12))
     items = spark.createDataFrame([(1, "Paris"), (2, "the"), (3, passage), (4, "is"), (5, "big")], "item_id long, text string")

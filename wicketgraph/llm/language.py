@@ -42,8 +42,8 @@ class LanguageModel:
 
 
 def _prepared(text: Column) -> Column:
-    """Lower-case text whose runs of other characters than letters are one space."""
-    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " ")
+    """Lower-case text whose runs of other characters than letters and their marks are one space; null without a letter."""
+    return F.when(text.rlike(_LETTER), F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " "))
 
 
 def _unit_rows(positions: list[np.ndarray]) -> np.ndarray:
@@ -72,6 +72,7 @@ def _fit(langs: np.ndarray, texts: list[np.ndarray]) -> LanguageModel:
                               scaled.T @ ((targets - 1 / len(languages)) * weight))
     return LanguageModel(languages, landmarks.T @ (to_features @ learned), 1 / len(languages) - centre @ learned)
 
+
 def fit_languages(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of ``per_language`` different texts of each language, or all if it has fewer.
 

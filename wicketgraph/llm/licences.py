@@ -2,7 +2,9 @@
 
 A text is lower-cased and cut into words, whatever its line breaks. A run of words and a template are alike if twice
 their common bigrams reach a share of all their bigrams, so notices are found when wrapped, edited or
-within other text. A run that reaches the share holds most of a template's bigrams, hence one of any few of them: only the
+within other text. Where a licence is
+named, one wrong word would still leave most bigrams, so a notice must also have the telling words of its template and no others:
+the licence's name, terms and version. A run that reaches the share holds most of a template's bigrams, hence one of any few of them: only the
 surroundings of such marks are searched. The best run ends where common bigrams end, so few runs are compared.
 """
 
@@ -76,10 +78,16 @@ TEMPLATES = [
     ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
     ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    *((f"CC-{code}-{version}", text) for code, title in _CREATIVE_COMMONS for version, area in (("4.0", "International"), ("3.0", "Unported"))
-      for text in (f"This work is licensed under a Creative Commons {title} {version} {area} License.",
+    *((f"CC-{code}-{version}", text) for code, title in _CREATIVE_COMMONS for version, area, no_changes in (
+        ("4.0", "International", "NoDerivatives"), ("3.0", "Unported", "NoDerivs"))
+      for text in (f"This work is licensed under a Creative Commons {title.replace('NoDerivatives', no_changes)} {version} {area} License.",
                    f"Licensed under CC {code} {version}.")),
 ]
+#: Words that name a licence or one of its terms. A notice has the same ones as its template.
+TELLING_WORDS = ["mit", "isc", "apache", "bsd", "gnu", "lesser", "affero", "mozilla", "eclipse", "boost", "attribution", "sharealike",
+                 "noncommercial", "noderivatives", "noderivs", "cc", "sa", "nc", "nd"]
+#: Numbers that tell a licence's versions apart; they count only for licences whose name has a version.
+_VERSIONS = ["1", "2", "3", "4"]
 #: Dice coefficient, in percent, from which a run of words counts as a notice.
 PERCENT = 80
 
@@ -107,7 +115,11 @@ def _known(spark: SparkSession, templates: list[tuple[str, str]], percent: int)
         F.length(F.get("words", i)) + F.coalesce(F.length(F.get("words", i + 1)), F.lit(-99)), b.alias("b"))), asc=False), lambda x: x["b"]))
     distinct = F.array_distinct("bigrams")
     least = F.ceil(F.size(distinct) * percent / (200 - percent)).cast("int")
+    watched = F.when(F.col("licence").rlike(r"-\d\.\d$"), F.array(*map(F.lit, TELLING_WORDS + _VERSIONS))).otherwise(
+        F.array(*map(F.lit, TELLING_WORDS)))
+    single = lambda words: F.transform(words, lambda w: F.xxhash64(w, F.lit("")))
     return rows.select(
+        single(watched).alias("watched"), single(F.array_intersect("words", watched)).alias("telling"),
         "licence", distinct.alias("notice"), least.alias("least"), F.slice(by_length, 1, F.size(distinct) - least + 1).alias("marks"),
         F.ceil(F.size("words") * (200 - percent) / percent).cast("int").alias("reach")).filter("size(notice) > 0")
 
@@ -124,7 +136,10 @@ def _best_runs(percent: int) -> tuple[Column, Column]:
     def run(i: Column, end: Column) -> Column:
         own = F.array_union(F.slice("area.bigrams", i + 1, end - i), F.array(F.get("area.lasts", end)))
         common = F.size(F.array_intersect(own, "notice"))
-        return F.struct((2 * common / (F.size(own) + F.size("notice"))).alias("dice"), common.alias("common"), (-end).alias("minus_end"), i.alias("start"))
+        words = F.slice("area.lasts", i + 1, end - i + 1)
+        told = F.array_intersect(words, "watched")
+        same = (F.size(told) == F.size("telling")) & (F.size(F.array_except("telling", told)) == 0)
+        return F.when(same, F.struct((2 * common / (F.size(own) + F.size("notice"))).alias("dice"), common.alias("common"), (-end).alias("minus_end"), i.alias("start")))
 
     best = F.transform(starts, lambda i: F.array_max(F.transform(F.filter(
         F.col("ends"), lambda e: (e - i + 1 >= F.col("least")) & (e - i < F.col("reach"))), lambda e: run(i, e))))
@@ -157,7 +172,7 @@ def licence_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
         F.greatest(F.floor(i / F.col("reach")) - 1, F.lit(0)), F.floor(i / F.col("reach"))))), lambda t: t.isNotNull())))
     part = lambda values, tile: F.slice(values, (tile * F.col("reach") + 1).cast("int"), 2 * F.col("reach"))
     areas = near.withColumn("own", own).withColumn("line_of", F.flatten(F.transform("lines", lambda w, i: F.array_repeat(i, F.size(w))))).select(
-        "row", "doc_id", "licence", "notice", "least", "reach", F.explode_outer(F.transform(tiles, lambda t: F.struct(
+        "row", "doc_id", "licence", "notice", "watched", "telling", "least", "reach", F.explode_outer(F.transform(tiles, lambda t: F.struct(
             (t * F.col("reach")).alias("first"), part("bigrams", t).alias("bigrams"), part("line_of", t).alias("lines"),
             F.transform(part("words", t), lambda w: F.xxhash64(w, F.lit(""))).alias("lasts")))).alias("area"))
     ends, best = _best_runs(percent)
