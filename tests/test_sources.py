@@ -12,6 +12,7 @@ from wicketgraph.plans import ingest as jobs
 from wicketgraph.session import read_deliveries
 from wicketgraph.sources import deliveries as D
 from wicketgraph.sources import match_files as MF
+from wicketgraph.sources.archives import scan_match_archives
 
 # Made-up match documents for these tests.
 MATCH_A = {"info": {"dates": ["2020-05-01"], "teams": ["Reds", "Blues "]},
@@ -85,7 +86,7 @@ def test_archives_split_into_elements(spark, tmp_path):
     _write(str(folder / "empty.json"), "[]")
     _write(str(folder / "cut.json"), json.dumps([MATCH_A])[:-5])
     _write(str(folder / "dup.json"), '[{"info": {"dates": ["2020-01-01"]}, "info": {}}, ' + json.dumps(MATCH_B) + "]")
-    split = MF.split_archives(MF.scan_match_files(spark, str(folder)))
+    split = scan_match_archives(spark, str(folder))
     got = sorted(((r.file_name, r.position, None if r.element is None else r.element) for r in split.collect()),
                  key=lambda r: (r[0], -1 if r[1] is None else r[1]))
     assert [(n, p) for n, p, _ in got] == [("cut.json", None), ("dup.json", 0), ("dup.json", 1),
@@ -131,17 +132,51 @@ def test_archive_elements_keep_exact_json(spark, tmp_path):
     # Made-up archive mixing a match, a bare string, a number and a nested array.
     items = [MATCH_A, "just text", 7, [1, 2], None]
     _write(str(folder / "mixed.json"), json.dumps(items))
-    rows = MF.split_archives(MF.scan_match_files(spark, str(folder))).orderBy("position").collect()
+    rows = scan_match_archives(spark, str(folder)).orderBy("position").collect()
     assert [json.loads(r.element) for r in rows] == items
 
 
-@pytest.mark.parametrize("text, elements", [
-    ('[1, {"a": 2}]', ["1", '{"a":2}']), ("[]", []), ("[1] junk", [None]), ("[1][2]", [None]), ("['a']", [None]), ('{"a": 1}', [None]),
-    ("[1", [None]),
-])
-def test_an_archive_is_exactly_one_array(spark, text, elements):
-    rows = MF.split_archives(spark.createDataFrame([(text,)], "text string")).orderBy("position").collect()
-    assert [r.element for r in rows] == elements
+# Made-up archives, each with the elements it holds; None stands for a file that is not one array.
+ARCHIVES = {
+    '[1, {"a": 2}]': ["1", '{"a": 2}'], "[]": [], " [ \n] ": [], "[1] junk": [None], "[1][2]": [None], "['a']": [None], '{"a": 1}': [None],
+    "[1": [None], "": [], "  ": [None], "[1]}": [None], "[1],": [None], "[1,]": [None], "[,]": [None], "[NaN]": [None], "]1[": [None],
+    "[1 2]": [None], '["a]': [None], "[{]}": [None], '[{"a": [1}]': [None], "null": [None],
+    '[{"a": 1, "a": 2}, "7", "text", "{\\"info\\": {}}", null, 1.50]': ['{"a": 1, "a": 2}', '"7"', '"text"', '"{\\"info\\": {}}"', "null", "1.50"],
+    '[ "}, {", "\\\\", "\\"]", [[], {}], {"}": "]"} , "é🏏" ]\n': ['"}, {"', '"\\\\"', '"\\"]"', "[[], {}]", '{"}": "]"}', '"é🏏"'],
+}
+
+
+@pytest.mark.parametrize("range_bytes", [9, 64, 1 << 20])
+def test_archives_keep_the_exact_text_of_their_elements_in_any_byte_ranges(spark, tmp_path, range_bytes):
+    folder = tmp_path / "archives"
+    long = [json.dumps({"text": "}" * n + '"\\' * (n % 3), "n": [n] * n}) for n in range(14)]
+    archives = ARCHIVES | {"[" + " , ".join(long) + "]": long}
+    for i, text in enumerate(archives):
+        _write(str(folder / f"{i}.json"), text)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", range_bytes)
+        spark.conf.set("spark.sql.files.openCostInBytes", 1)
+        found = scan_match_archives(spark, str(folder))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before["spark.sql.files.maxPartitionBytes"])
+        rows = sorted(found.collect(), key=lambda r: (r.file_name, r.position))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    for i, elements in enumerate(archives.values()):
+        own = [r for r in rows if r.file_name == f"{i}.json"]
+        assert [r.element for r in own] == elements
+        assert [r.position for r in own] == [None if e is None else n for n, e in enumerate(elements)]
+
+
+def test_a_string_that_holds_a_match_is_no_match(spark, tmp_path):
+    folder = tmp_path / "archives"
+    _write(str(folder / "a.json"), json.dumps([json.dumps(MATCH_A), MATCH_B]))
+    _write(str(folder / "b.json"), f'[{json.dumps(json.dumps(MATCH_A))}, {{"x": 1, "x": 2}}, {json.dumps(MATCH_B)}]')
+    result = jobs.extract_match_archive(spark, str(folder), str(tmp_path / "out"))
+    assert_same_rows(jobs.read_extracted(spark, result).collect(), [ROW_B, ROW_B])
+    assert sorted((os.path.basename(r.source), r.position) for r in jobs.read_quarantine(spark, result).collect()) == [
+        ("a.json", 0), ("b.json", 0), ("b.json", 1)]
 
 
 def test_empty_and_missing_seasons_stay_apart(spark, tmp_path):

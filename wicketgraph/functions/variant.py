@@ -33,9 +33,10 @@ def marked_value(parsed: Column) -> Column:
     return F.when(F.try_variant_get(parsed, "$[1]", "string") == F.lit(_END_MARK), F.try_variant_get(parsed, "$[0]", "variant"))
 
 
-def marked_text(items: Column) -> Column:
-    """Like :func:`marked_value` for a text read as an array of strings."""
-    return F.when(F.get(items, 1) == F.lit(_END_MARK), F.get(items, 0))
+def is_one_value(text: Column) -> Column:
+    """True when the text is exactly one JSON value; objects may repeat keys."""
+    items = F.from_json(with_end_mark(text), "array<string>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce(F.get(items, 1) == F.lit(_END_MARK), F.lit(False))
 
 
 def as_struct(v: Column, layout: str) -> Column:

@@ -23,6 +23,7 @@ from wicketgraph.operators import audit as A
 from wicketgraph.operators import ingest as I
 from wicketgraph.sources import deliveries as D
 from wicketgraph.sources import match_files as MF
+from wicketgraph.sources.archives import scan_match_archives
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -100,9 +101,8 @@ def extract_match_archive(spark: SparkSession, folder: str, out_dir: str, suffix
     otherwise every element is checked on its own and a rejected element is
     quarantined with its position while the rest of the file still counts.
     """
-    files = spread(MF.scan_match_files(spark, folder, suffix))
-    elements = MF.split_archives(files.select(F.col("path").alias("source"), "text"))
-    parsed = I.parse_matches(elements.withColumnRenamed("element", "body"))
+    elements = spread(scan_match_archives(spark, folder, suffix))
+    parsed = I.parse_matches(elements.select(F.col("path").alias("source"), "position", F.col("element").alias("body")))
     parsed = parsed.withColumn("reason", F.when(F.col("position").isNull(), F.lit("not one JSON array"))
                                .otherwise(F.col("reason")))
     return _extract_parsed(parsed, out_dir, ["source", "position"])
