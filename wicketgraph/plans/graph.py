@@ -1,4 +1,4 @@
-"""Graph-algorithm jobs over a tables folder: PageRank, components and separation."""
+"""Graph-algorithm jobs over a tables folder: PageRank, components, communities and separation."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wicketgraph import session
 from wicketgraph.operators import graph_algorithms as G
+from wicketgraph.operators.communities import communities
 from wicketgraph.operators.matchups import DEFAULT_BOWLER
 from wicketgraph.plans.analysis import matchup_edges
 
@@ -31,6 +32,11 @@ def player_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.connected_components(_graph(spark, tables_dir))
 
 
+def player_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of players who mostly meet each other, such as leagues or eras."""
+    return communities(_graph(spark, tables_dir))
+
+
 def separation_from_player(spark: SparkSession, tables_dir: str, source: str = DEFAULT_BOWLER) -> DataFrame:
     """Degrees of separation from one player through qualifying matchups."""
     return G.hops_from(_graph(spark, tables_dir), source)
