@@ -9,6 +9,7 @@ from wicketgraph import session
 from wicketgraph.operators import graph_algorithms as G
 from wicketgraph.operators.communities import communities
 from wicketgraph.operators.matchups import DEFAULT_BOWLER
+from wicketgraph.operators.similarity import dominated_bowlers, most_similar
 from wicketgraph.plans.analysis import matchup_edges
 
 
@@ -40,3 +41,9 @@ def player_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def separation_from_player(spark: SparkSession, tables_dir: str, source: str = DEFAULT_BOWLER) -> DataFrame:
     """Degrees of separation from one player through qualifying matchups."""
     return G.hops_from(_graph(spark, tables_dir), source)
+
+
+def similar_batters(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For each batter, the ``k`` others who dominate most nearly the same bowlers, to find a replacement for a given attack."""
+    session.shared_dir(spark)
+    return most_similar(dominated_bowlers(matchup_edges(spark, tables_dir)), k)
