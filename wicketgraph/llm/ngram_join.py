@@ -28,6 +28,9 @@ from wicketgraph.operators.graph_algorithms import component_labels
 
 #: Shingles are counted in this many classes by hash, so the counts that order them have a fixed size.
 FREQUENCY_CLASSES = 1 << 20
+_COUNT_BLOCKS = 256
+#: Bits, by hash, that mark the shingles which several sets have: 16 MB. Where bits are shared, some shingles are sent in vain.
+SHARED_BITS = 1 << 27
 #: Parts by hash in which a set's shingles are counted for the suffix filter.
 PARTS = 256
 
@@ -46,21 +49,31 @@ def _class_of(shingles: np.ndarray) -> np.ndarray:
 
 
 def _class_counts(docs: DataFrame, size: int) -> np.ndarray:
-    """How many shingles of all documents fall into each class."""
+    """How many shingles of all documents fall into each class. Tasks send their counts as few packed blocks."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(FREQUENCY_CLASSES, np.int64)
         for batch in batches:
             if batch.num_rows:
                 counts += np.bincount(_class_of(np.concatenate(_shingle_sets(batch, size))), minlength=FREQUENCY_CLASSES)
-        found = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["class", "n"])
+        blocks = counts.astype(np.uint32).reshape(_COUNT_BLOCKS, -1)
+        found = np.flatnonzero(blocks.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array([blocks[i].tobytes() for i in found], pa.binary())], ["block", "counts"])
 
-    parts = docs.select("text").mapInArrow(count, "class long, n long")
-    rows = parts.groupBy("class").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(FREQUENCY_CLASSES, np.int64)
-    counts[rows["class"].to_numpy()] = rows["n"].to_numpy()
-    return counts
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(
+            [v.tobytes() for v in sums.values()], pa.binary())], ["block", "counts"])
+
+    layout = "block long, counts binary"
+    rows = docs.select("text").mapInArrow(count, layout).repartition("block").mapInArrow(add, layout).toLocalIterator()
+    counts = np.zeros((_COUNT_BLOCKS, FREQUENCY_CLASSES // _COUNT_BLOCKS), np.int64)
+    for row in rows:
+        counts[row["block"]] = np.frombuffer(row["counts"], np.int64)
+    return counts.ravel()
 
 
 def _part_sizes(shingles: np.ndarray) -> bytes:
@@ -89,6 +102,46 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(prefixes, "doc_id long, n_shingles long, set_id long, parts binary, prefix array<long>")
 
 
+def _shared_shingles(sets: DataFrame) -> np.ndarray:
+    """Bits of all prefix shingles that at least two different sets have."""
+    tokens = sets.select("set_id", F.explode("prefix").alias("token")).groupBy("token").agg(
+        F.min("set_id").alias("lowest"), F.max("set_id").alias("highest")).filter("lowest != highest")
+    bit = F.pmod("token", F.lit(SHARED_BITS)) + 1
+    rows = tokens.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    found = np.zeros(SHARED_BITS // 8, np.uint8)
+    for row in rows.toLocalIterator():
+        part = np.frombuffer(row["bits"], np.uint8)
+        found[(row["bucket"] - 1) * len(part): row["bucket"] * len(part)] = part
+    return found
+
+
+def _meeting(sets: DataFrame) -> DataFrame:
+    """Prefix shingles that different sets share: token, set_id, n (size of the set), pos (in the prefix), and the
+    set that has the token foremost, as hub and hub_rank."""
+    shared = sets.sparkSession.sparkContext.broadcast(_shared_shingles(sets))
+
+    def keep(column: pa.Array) -> pa.Array:
+        tokens = column.flatten().to_numpy()
+        lengths = column.value_lengths().fill_null(0).to_numpy()
+        place = tokens.view(np.uint64) % np.uint64(SHARED_BITS)
+        kept = (shared.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        owner = np.repeat(np.arange(len(lengths)), lengths)
+        position = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        ends = np.cumsum([0, *np.bincount(owner[kept], minlength=len(lengths))])
+        rows = pa.StructArray.from_arrays([pa.array(position[kept].astype(np.int32)), pa.array(tokens[kept])], ["pos", "token"])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
+
+    kept = F.arrow_udf(keep, "array<struct<pos: int, token: long>>")("prefix")
+    tokens = sets.select("set_id", F.col("n_shingles").alias("n"), F.explode(kept).alias("t")).groupBy("t.token", "set_id").agg(
+        F.min("n").alias("n"), F.min("t.pos").alias("pos"))
+    tokens = stored(tokens, "tokens")
+    shared.unpersist()
+    foremost = F.col("pos").cast("long") * (1 << 40) + F.least("n", F.lit((1 << 40) - 1))
+    hubs = stored(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("sets"), F.min_by("set_id", foremost).alias("hub"), F.min(
+        foremost).alias("hub_rank")).filter("sets > 1").drop("sets"), "shared")
+    return stored(tokens.join(sized(hubs), "token"), "meeting")
+
+
 def _may_reach(a: str, b: str, percent: int) -> Column:
     """Length and positional filter for two sets with a common shingle at position ``pos`` of each."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
@@ -163,14 +216,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     """
     docs = docs.select("doc_id", "text")
     sets = stored(_prefixes(docs, size, percent), "prefixes")
-    tokens = sets.select("set_id", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("pos", "token"))
-    foremost = F.col("pos").cast("long") * (1 << 40) + F.least("n", F.lit((1 << 40) - 1))
-    shared = tokens.groupBy("token").agg(
-        F.min("set_id").alias("lowest"), F.max("set_id").alias("highest"), F.min_by("set_id", foremost).alias("hub"),
-        F.min(foremost).alias("hub_rank")).filter("lowest != highest")
-    shared = stored(shared.select("token", "hub", "hub_rank"), "shared")
-    meeting = stored(tokens.join(sized(shared), "token").groupBy("token", "set_id").agg(
-        *(F.min(c).alias(c) for c in ("n", "pos", "hub", "hub_rank"))), "meeting")
+    meeting = _meeting(sets)
 
     hubs = meeting.select("token", "set_id", "n", "pos", F.struct(
         F.col("hub").alias("set_id"), (F.col("hub_rank") % (1 << 40)).alias("n"),
