@@ -16,14 +16,14 @@ from wicketgraph import session
 from wicketgraph.operators.graph_algorithms import Graph
 
 #: Rounds and merges go on while they raise modularity by more than this share of it.
-LEAST_GAIN = 0.01
+LEAST_GAIN = 0.02
 #: Gains below this share of a player's weight are taken for rounding.
 _ROUNDING = 1e-9
 #: How much of the weight of players who move to or from the same group counts against a move. They mostly also meet the
 #: player who moves, which makes up for the rest.
 _CROWDING = 0.25
 #: Rounds without much gain after which players are settled, as not all groups are open in each.
-_QUIET_ROUNDS = 3
+_QUIET_ROUNDS = 2
 
 
 def _stored(df: DataFrame) -> DataFrame:
