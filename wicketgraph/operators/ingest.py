@@ -103,13 +103,15 @@ def extras_flags(d: Column) -> list[Column]:
     ]
 
 
-def _ball_struct(team: Column, over_node: Column, d: Column, innings: Column | None = None) -> Column:
+def _ball_struct(team: Column, over_node: Column, d: Column, place: tuple[Column, Column] | None = None) -> Column:
     """One output delivery from a delivery view ``d`` (see :func:`_delivery_view`).
 
-    With the position of its ``innings`` in the file, from 0, the delivery also names its innings and non-striker.
+    With its ``place``, the positions of its innings in the file and of its over in the innings, both from 0,
+    the delivery also names these (from 1) and its non-striker.
     """
-    detail = [] if innings is None else [
-        (innings + 1).cast("bigint").alias("innings"), V.text(d["non_striker"]).alias("non_striker")]
+    detail = [] if place is None else [
+        (place[0] + 1).cast("bigint").alias("innings"), (place[1] + 1).cast("bigint").alias("over_no"),
+        V.text(d["non_striker"]).alias("non_striker")]
     return F.struct(
         V.text(team).alias("batting_team"),
         F.try_variant_get(over_node["over"], "$", "bigint").alias("over"),
@@ -167,8 +169,9 @@ def parse_matches(docs: DataFrame, body: str = "body", detail: bool = False) ->
     the document is accepted), the match attributes ``match_id, match_date,
     venue, city, season``, ``n_innings`` and ``deliveries``, an array of
     per-delivery structs (:data:`BALL_FIELDS`). With ``detail``, it also adds
-    ``match_type`` (NULL unless a string) and each delivery's ``innings`` (position
-    in the file, from 1) and ``non_striker``.
+    ``match_type`` (NULL unless a string), ``overs`` (how many each innings has) and
+    each delivery's ``innings`` (position in the file, from 1), ``over_no`` (position
+    in the innings, from 1) and ``non_striker``.
 
     A document is rejected when its text is not exactly one JSON object or an
     object repeats a key; when ``info`` is null; when ``info.dates`` is null,
@@ -280,14 +283,16 @@ def parse_matches(docs: DataFrame, body: str = "body", detail: bool = False) ->
         return F.coalesce(F.transform(arr, fn), F.array())
 
     balls = F.flatten(each(F.col("_inn"), lambda n, i: F.flatten(each(
-        n["overs"], lambda o: each(o["dels"], lambda d: _ball_struct(n["team"], o, d, i if detail else None))))))
-    match_type = [F.when(V.is_string(info["match_type"]), V.text(info["match_type"])).alias("match_type")] if detail else []
+        n["overs"], lambda o, k: each(o["dels"], lambda d: _ball_struct(n["team"], o, d, (i, k) if detail else None))))))
+    more = [] if not detail else [
+        F.when(V.is_string(info["match_type"]), V.text(info["match_type"])).alias("match_type"),
+        each(F.col("_inn"), lambda n: F.size(F.coalesce(n["overs"], F.array())).cast("bigint")).alias("overs")]
     return s6.select(
         *keep,
         reason.alias("reason"),
         match_id.alias("match_id"), match_date, venue, city, season,
         F.coalesce(F.size("_innings"), F.lit(0)).cast("bigint").alias("n_innings"),
-        balls.alias("deliveries"), *match_type,
+        balls.alias("deliveries"), *more,
     )
 
 
@@ -306,7 +311,7 @@ def extract_deliveries(parsed: DataFrame, keep: list[str] | None = None) -> Data
 def extract_detailed_deliveries(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """Like :func:`extract_deliveries` for documents parsed with ``detail``.
 
-    Adds ``match_type``, ``innings``, ``non_striker`` and ``ball``, the delivery's position in the file from 0.
+    Adds ``match_type``, ``innings``, ``over_no``, ``non_striker`` and ``ball``, the delivery's position in the file from 0.
     """
     balls = F.posexplode(F.when(F.col("reason").isNull(), F.col("deliveries"))).alias("ball", "delivery")
     return parsed.select(*keep, *MATCH_FIELDS, "match_type", balls).select(

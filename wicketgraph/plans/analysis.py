@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from wicketgraph import schemas, session
 from wicketgraph.operators import audit as A
 from wicketgraph.operators import forecast as FC
+from wicketgraph.operators import loads as L
 from wicketgraph.operators import matchups as M
 from wicketgraph.operators import names as N
 from wicketgraph.operators import players as P
 from wicketgraph.operators import rankings as R
+from wicketgraph.operators import ratings as RT
 from wicketgraph.operators import sketches as S
 from wicketgraph.plans import reports as RP
 from wicketgraph.sources import deliveries as D
@@ -202,6 +204,32 @@ def merge_player_name_variants(spark: SparkSession, tables_dir: str) -> DataFram
     return names
 
 
+def remove_repeated_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each match was loaded into the delivery table.
+
+    Writes the delivery table with every match loaded once, and its matchup edges.
+    """
+    run = session.run_dir(spark, "loads")
+    deliveries = session.read_deliveries(spark, tables_dir)
+    L.possible_loads(deliveries).write.parquet(f"{run}/possible")
+    possible = spark.read.parquet(f"{run}/possible")
+    L.row_copies(deliveries, possible).write.parquet(f"{run}/copies")
+    copies = spark.read.parquet(f"{run}/copies")
+    L.match_loads(possible, copies).write.parquet(f"{run}/loads")
+    loads = spark.read.parquet(f"{run}/loads")
+    D.write_deliveries(L.one_load(deliveries, loads, copies), f"{run}/deliveries")
+    corrected = M.legal_deliveries(D.read_deliveries(spark, f"{run}/deliveries"))
+    M.matchup_edges(M.pair_totals(corrected)).write.parquet(f"{run}/edges")
+    return loads
+
+
+def opposition_adjusted_ratings(spark: SparkSession, tables_dir: str, penalty: float = RT.PENALTY) -> DataFrame:
+    """Runs a ball of every batter and bowler against an average opponent."""
+    run = session.run_dir(spark, "ratings")
+    RT.pair_runs(session.read_deliveries(spark, tables_dir)).write.parquet(f"{run}/pairs")
+    return RT.adjusted_ratings(spark.read.parquet(f"{run}/pairs"), run, penalty)
+
+
 def bowler_economy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs charged per six legal balls, per season and bowler."""
     return M.bowler_economy(session.read_deliveries(spark, tables_dir))
