@@ -52,14 +52,15 @@ def test_archives_return_every_page(spark, tmp_path, files):
         assert (r.record_type, r.refers_to) == (("revisit", "<urn:page:8>") if i == 7 else ("response", None))
 
 
-def test_similar_vectors_equal_all_pairs(spark):
+@pytest.mark.parametrize("block_vectors", [100, 10])
+def test_similar_vectors_equal_all_pairs(spark, block_vectors):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(6, 8))
     vectors = [c + rng.normal(size=8) * s for c in centres for s in (0.02, 0.1, 0.2, 0.4) for _ in range(25)] + [centres[0]] * 40
     odd = [None, [0.0] * 8, [float("nan")] * 8, [None] * 8, [float("inf")] + [1.0] * 7]
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)] + [(1000 + i, v) for i, v in enumerate(odd)]
     found = {r.vec_id: r for r in vector_join.similar_vectors(
-        spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 0.95, block_vectors=100).collect()}
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 0.95, block_vectors).collect()}
     unit = np.array(vectors) / np.linalg.norm(vectors, axis=1)[:, None]
     linked = unit @ unit.T >= 0.95
     label = np.arange(len(unit))
