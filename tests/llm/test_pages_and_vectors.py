@@ -71,5 +71,18 @@ def test_similar_vectors_equal_all_pairs(spark, block_vectors):
     assert all((found[1000 + i].n_links, found[1000 + i].component_id) == (0, 1000 + i) for i in range(len(odd)))
 
 
+def test_nodes_within_reach_equal_all_pairs():
+    rng = np.random.default_rng(3)
+    levels = []
+    for n in (700, 90):
+        centres = rng.normal(size=(n, 6))
+        centres /= np.linalg.norm(centres, axis=1)[:, None]
+        levels.append(vector_join.Level(np.arange(n), np.arange(n) + 1, centres.astype(np.float32), rng.choice([0, 0, 0.05, 0.3, 1.0], n)))
+    x, y = levels
+    apart = np.linalg.norm(x.centres[:, None] - y.centres, axis=2) - x.radii[:, None] - y.radii
+    found = {(i, j) for rows, columns, _ in vector_join._near_nodes(x, y, 0.32) for i, j in zip(rows.tolist(), columns.tolist())}
+    assert set(map(tuple, np.argwhere(apart <= 0.3195).tolist())) <= found <= set(map(tuple, np.argwhere(apart <= 0.3205).tolist()))
+
+
 def test_no_vectors(spark):
     assert vector_join.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
