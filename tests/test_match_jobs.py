@@ -94,6 +94,17 @@ def test_chase_forecasts_beat_even_odds(spark):
     assert chases.forecast_chases(chases.fit_chases(overs.limit(0)), later).isEmpty()
 
 
+def test_forecasts_are_the_models_own_without_functions_in_the_plan(spark):
+    rows = [("T20", n % 18 + 1, 20 + n * 7 % 90, n % 9, n % 3 > 0) for n in range(60)]
+    overs = spark.createDataFrame(rows, "match_type string, over_no long, runs_needed long, wickets_lost long, chase_won boolean").withColumn(
+        "source", F.concat(F.lit("file-"), F.col("runs_needed").cast("string")))
+    model = chases.fit_chases(overs)
+    found = chases.forecast_chases(model, overs)
+    expected = [r.probability[1] for r in model.transform(chases.with_features(overs)).collect()]
+    assert [r.win_probability for r in found.collect()] == pytest.approx(expected, rel=1e-12)
+    assert "UDF" not in found._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("published", [datetime(2000, 1, 1), datetime(2018, 6, 1), datetime(2024, 1, 1), datetime(2100, 1, 1)])
 def test_changes_equal_the_difference_of_both_edge_lists(spark, published):
     docs = session.read_match_docs(spark, tables("sf0.01"))

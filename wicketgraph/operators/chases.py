@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,13 +71,22 @@ def fit_chases(overs: DataFrame) -> PipelineModel | None:
         LogisticRegression(regParam=0.01, maxIter=50)]).fit(known)
 
 
+def _win_probability(model: PipelineModel) -> Column:
+    """The model's probability of a win as column arithmetic, which needs no function objects in the plan."""
+    features, regression = model.stages
+    margin = F.lit(float(regression.intercept))
+    for name, weight in zip(features.getInputCols(), regression.coefficients):
+        margin = margin + F.lit(float(weight)) * F.col(name)
+    return 1 / (1 + F.exp(-margin))
+
+
 def forecast_chases(model: PipelineModel | None, overs: DataFrame) -> DataFrame:
     """``win_probability`` after every over that leaves runs to get; without a model there are no rows."""
     open_overs = overs.filter("runs_needed > 0")
     if model is None:
         probability, found = F.lit(None).cast("double"), open_overs.limit(0)
     else:
-        probability, found = vector_to_array("probability")[1], model.transform(with_features(open_overs))
+        probability, found = _win_probability(model), with_features(open_overs)
     return found.select("source", "over_no", "runs_needed", "wickets_lost", "chase_won", probability.alias("win_probability"))
 
 
