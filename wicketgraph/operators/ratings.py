@@ -34,9 +34,14 @@ def _side(pairs: DataFrame, role: str, mean: float, penalty: float) -> DataFrame
         (F.col("balls") + F.lit(penalty)).alias("weight"))
 
 
+def _matched(left: DataFrame, right: DataFrame, role: str) -> DataFrame:
+    """Join on a player; never through the driver, to which every round would send all players again."""
+    return left.join(right.hint("shuffle_hash"), role)
+
+
 def _met(pairs: DataFrame, values: DataFrame, role: str, other: str) -> DataFrame:
     """Per player of ``role``, the sum of the opponents' ``value`` over all balls against them."""
-    return pairs.join(values, other).groupBy(role).agg(F.sum(F.col("balls") * F.col("value")).alias("met"))
+    return _matched(pairs, values, other).groupBy(role).agg(F.sum(F.col("balls") * F.col("value")).alias("met"))
 
 
 def adjusted_ratings(pairs: DataFrame, work_dir: str, penalty: float = PENALTY, tolerance: float = TOLERANCE) -> DataFrame:
@@ -62,7 +67,7 @@ def adjusted_ratings(pairs: DataFrame, work_dir: str, penalty: float = PENALTY,
 
     direct = through_batters(batters.select("batter", (F.col("above") / F.col("weight")).alias("value")))
     residual = F.col("above") - F.col("met")
-    state = bowlers.join(direct, "bowler").select(
+    state = _matched(bowlers, direct, "bowler").select(
         "bowler", "weight", F.lit(0.0).alias("solution"), residual.alias("residual"),
         (residual / F.col("weight")).alias("direction"))
     allowed = (tolerance * mean * penalty) ** 2
@@ -76,8 +81,8 @@ def adjusted_ratings(pairs: DataFrame, work_dir: str, penalty: float = PENALTY,
             break
         rounds += 1
         met = _met(pairs, state.select("bowler", F.col("direction").alias("value")), "batter", "bowler")
-        back = through_batters(met.join(batters, "batter").select("batter", (F.col("met") / F.col("weight")).alias("value")))
-        state.join(back, "bowler").select(
+        back = through_batters(_matched(met, batters, "batter").select("batter", (F.col("met") / F.col("weight")).alias("value")))
+        _matched(state, back, "bowler").select(
             *state.columns, (F.col("weight") * F.col("direction") - F.col("met")).alias("image")).write.parquet(
             f"{work_dir}/image-{rounds}")
         image = spark.read.parquet(f"{work_dir}/image-{rounds}")
@@ -90,7 +95,7 @@ def adjusted_ratings(pairs: DataFrame, work_dir: str, penalty: float = PENALTY,
                                  + F.lit(scaled / left["scaled"]) * F.col("direction"))
 
     solved = state.select("bowler", F.col("solution").alias("value"))
-    batter_numbers = batters.join(_met(pairs, solved, "batter", "bowler"), "batter").withColumn(
+    batter_numbers = _matched(batters, _met(pairs, solved, "batter", "bowler"), "batter").withColumn(
         "value", (F.col("above") - F.col("met")) / F.col("weight"))
 
     def rated(players: DataFrame, role: str) -> DataFrame:
@@ -98,4 +103,4 @@ def adjusted_ratings(pairs: DataFrame, work_dir: str, penalty: float = PENALTY,
             F.col(role).alias("id"), F.lit(role).alias("type"), "balls",
             (F.col("runs") / F.col("balls")).alias("runs_per_ball"), (F.lit(mean) + F.col("value")).alias("adjusted_runs_per_ball"))
 
-    return rated(batter_numbers, "batter").union(rated(bowlers.join(solved, "bowler"), "bowler"))
+    return rated(batter_numbers, "batter").union(rated(_matched(bowlers, solved, "bowler"), "bowler"))
