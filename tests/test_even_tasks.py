@@ -1,7 +1,36 @@
 """How work is dealt over tasks: no task may hold what a whole split of a large table yields."""
 
+from pyspark.sql import functions as F
+
 from helpers import rows_of
-from wicketgraph.operators import ratings
+from wicketgraph import schemas
+from wicketgraph.operators import audit, loads, ratings
+
+
+def _deliveries(spark, rows):
+    few = spark.createDataFrame(rows, "match_id string, batter string, bowler string")
+    return few.select(*(few[c] if c in few.columns else F.lit(None).cast(t).alias(c)
+                        for c, t in (column.split() for column in schemas.DELIVERIES_DDL.split(", "))))
+
+
+def _counted_before_dealt(df, shuffled_by):
+    """Whether rows are grouped before they are dealt out by a column; plans list an operator before its input."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert f"hashpartitioning({shuffled_by}#" in plan
+    return "Aggregate" in plan[plan.rindex(f"hashpartitioning({shuffled_by}#"):]
+
+
+def test_distinct_deliveries_are_dealt_out_before_they_are_counted(spark):
+    deliveries = _deliveries(spark, [("m", None, "x"), ("m", "x", None), ("m", "x", None), ("n", None, None)])
+    found = audit.deliveries_audit(deliveries)
+    assert (found.first().n_rows, found.first().n_repeated) == (4, 1)
+    assert not _counted_before_dealt(found, "hash")
+
+
+def test_loads_are_dealt_out_before_they_are_counted(spark):
+    found = loads.possible_loads(_deliveries(spark, [("m", None, "x"), ("m", None, "x"), ("n", None, "x")]))
+    assert sorted((r.match_id, r.times_loaded, r.n_rows) for r in found.collect()) == [("m", 2, 2), ("n", 1, 1)]
+    assert not _counted_before_dealt(found, "row")
 
 
 def test_ratings_send_no_players_through_the_driver(spark):

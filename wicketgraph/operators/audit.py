@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wicketgraph import schemas
@@ -17,32 +19,42 @@ def _legal_flag():
     return ~F.col("is_wide") & ~F.col("is_noball")
 
 
+def row_hashes(columns: list[str]) -> list[Column]:
+    """``hash`` and ``hash_2``, 64 bits each, of the columns with null as a value of its own."""
+    # A hash passes over nulls, so (null, 1) and (1, null) would be equal.
+    values = [*map(F.col, columns), F.concat(*(F.col(c).isNull().cast("int").cast("string") for c in columns))]
+    return [F.xxhash64(*values).alias("hash"), F.xxhash64(*reversed(values)).alias("hash_2")]
+
+
 def deliveries_audit(deliveries: DataFrame) -> DataFrame:
     """One row of counts of what later analysis silently drops, merges or misreads.
 
-    Equal rows are found by grouping on all 17 columns (nulls equal), which
-    combines map-side, so heavily repeated rows cost no extra; every other
-    count is a weighted sum over those groups, so the whole audit is one
-    aggregation and one shuffle.
+    Distinct rows (nulls equal) are told apart by 128 bits of hashes. Only these and
+    one number for what else is checked are shuffled. Rows are dealt out before they
+    are counted: most are distinct, and a task that counted a whole split would hold nearly all of it.
     """
-    groups = deliveries.groupBy(*schemas.DELIVERY_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    n = F.col("n")
-
-    def weighted(cond):
-        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
-
     runs_known = F.col("runs_batter").isNotNull() & F.col("runs_extras").isNotNull() & F.col("runs_total").isNotNull()
-    untrimmed = (F.col("batter") != _stripped(F.col("batter"))) | (F.col("bowler") != _stripped(F.col("bowler")))
-    return groups.agg(
-        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("n_rows"),
-        weighted(_legal_flag()).alias("n_legal"),
-        weighted(F.col("batter").isNull()).alias("n_null_batter"),
-        weighted(F.col("bowler").isNull()).alias("n_null_bowler"),
-        weighted(F.col("match_date").isNull() | (F.col("match_date") == F.lit("unknown"))).alias("n_unknown_date"),
-        weighted(runs_known & (F.col("runs_total") != F.col("runs_batter") + F.col("runs_extras"))).alias("n_total_mismatch"),
-        F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias("n_repeated"),
-        weighted(F.coalesce(untrimmed, F.lit(False))).alias("n_untrimmed_names"),
-    )
+    checks = {
+        "n_legal": _legal_flag(),
+        "n_null_batter": F.col("batter").isNull(),
+        "n_null_bowler": F.col("bowler").isNull(),
+        "n_unknown_date": F.col("match_date").isNull() | (F.col("match_date") == F.lit("unknown")),
+        "n_total_mismatch": runs_known & (F.col("runs_total") != F.col("runs_batter") + F.col("runs_extras")),
+        "n_untrimmed_names": (F.col("batter") != _stripped(F.col("batter"))) | (F.col("bowler") != _stripped(F.col("bowler"))),
+    }
+    bits = {name: 1 << k for k, name in enumerate(checks)}
+    found = reduce(Column.__add__, (F.when(check, bits[name]).otherwise(0) for name, check in checks.items()))
+    groups = deliveries.select(*row_hashes(schemas.DELIVERY_COLUMNS), found.alias("found")).repartition(
+        "hash", "hash_2").groupBy("hash", "hash_2", "found").agg(F.count(F.lit(1)).alias("n"))
+
+    def total(n):
+        return F.coalesce(F.sum(n), F.lit(0)).cast("bigint")
+
+    counts = {name: total(F.when(F.col("found").bitwiseAND(bit) > 0, F.col("n"))) for name, bit in bits.items()}
+    counts |= {"n_rows": total(F.col("n")), "n_repeated": total(F.col("n") - 1)}
+    return groups.agg(*(counts[name].alias(name) for name in (
+        "n_rows", "n_legal", "n_null_batter", "n_null_bowler", "n_unknown_date", "n_total_mismatch", "n_repeated",
+        "n_untrimmed_names")))
 
 
 def match_delivery_counts(deliveries: DataFrame) -> DataFrame:
