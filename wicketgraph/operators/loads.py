@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wicketgraph import schemas
+from wicketgraph.operators.audit import row_hashes
 
 MATCH_COLUMNS = ["match_id", "match_date", "venue", "city", "season"]
 
@@ -31,8 +32,8 @@ def _greatest_common_divisor(counts: Column) -> Column:
     return F.array_max(F.filter(divisors, lambda d: F.forall(counts, lambda n: n % d == 0)))
 
 
-def _loads(copies: DataFrame) -> DataFrame:
-    return copies.groupBy(*MATCH_COLUMNS).agg(
+def _loads(copies: DataFrame, keys: list[str]) -> DataFrame:
+    return copies.groupBy(*keys).agg(
         _greatest_common_divisor(F.collect_set("copies")).alias("times_loaded"), F.sum("copies").alias("n_rows"))
 
 
@@ -41,26 +42,26 @@ def possible_loads(deliveries: DataFrame) -> DataFrame:
 
     Rows that share a hash are counted together. The true number of loads divides that sum too, so a
     match that comes out as loaded once was loaded once; the others need :func:`row_copies`.
+    Only hashes are shuffled, 128 bits for the match, and dealt out before they are counted, as a task that
+    counted a whole split would hold nearly all of it.
     """
-    hashed = deliveries.select(*MATCH_COLUMNS, F.xxhash64(*_told_apart(schemas.DELIVERY_COLUMNS)).alias("row"))
-    return _loads(hashed.groupBy(*MATCH_COLUMNS, "row").agg(F.count(F.lit(1)).alias("copies")))
-
-
-def _told_apart(columns: list[str]) -> list[Column]:
-    """The columns, and which of them are null: a hash passes over nulls, so (null, 1) and (1, null) would be equal."""
-    return [*map(F.col, columns), F.concat(*(F.col(c).isNull().cast("int").cast("string") for c in columns))]
+    match = ["hash", "hash_2"]
+    rows = deliveries.select(*row_hashes(MATCH_COLUMNS), row_hashes(schemas.DELIVERY_COLUMNS)[0].alias("row"))
+    counted = rows.repartition("row").groupBy(*match, "row").agg(F.count(F.lit(1)).alias("copies"))
+    matches = deliveries.select(*MATCH_COLUMNS).distinct().select(*MATCH_COLUMNS, *row_hashes(MATCH_COLUMNS))
+    return matches.join(_loads(counted, match), match).select(*MATCH_COLUMNS, "times_loaded", "n_rows")
 
 
 def row_copies(deliveries: DataFrame, possible: DataFrame) -> DataFrame:
     """Every distinct row, with its ``copies``, of the matches that may have been loaded more than once."""
     suspects = possible.filter("times_loaded > 1")
     rows = deliveries.join(suspects, _same_match(deliveries, suspects), "left_semi")
-    return rows.groupBy(*schemas.DELIVERY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return rows.repartition(*schemas.DELIVERY_COLUMNS).groupBy(*schemas.DELIVERY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def match_loads(possible: DataFrame, copies: DataFrame) -> DataFrame:
     """Per match: ``times_loaded``, ``n_rows`` and the rows of one load, ``n_kept``."""
-    loads = possible.filter("times_loaded = 1").unionByName(_loads(copies))
+    loads = possible.filter("times_loaded = 1").unionByName(_loads(copies, MATCH_COLUMNS))
     return loads.withColumn("n_kept", (F.col("n_rows") / F.col("times_loaded")).cast("bigint"))
 
 
