@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from helpers import rows_of
 from wicketgraph import schemas
 from wicketgraph.operators import audit, loads, ratings
+from wicketgraph.plans.ingest import spread
 
 
 def _deliveries(spark, rows):
@@ -38,3 +39,12 @@ def test_ratings_send_no_players_through_the_driver(spark):
     met = ratings._met(pairs, spark.createDataFrame([("Bo", 0.5)], "bowler string, value double"), "batter", "bowler")
     assert sorted(rows_of(met)) == [("Ann", 3.0), ("Cy", 2.0)]
     assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
+
+
+def test_documents_are_dealt_evenly_from_few_or_many_splits(spark):
+    docs = spark.range(4000).select("id", F.lit("text").alias("body"))
+    cores = spark.sparkContext.defaultParallelism
+    for splits in (1, cores + 1):
+        dealt = spread(docs.coalesce(1) if splits == 1 else docs.repartition(splits))
+        sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) >= max(cores, 8 * splits) and sum(sizes) == 4000 and max(sizes) < 4 * 4000 / len(sizes)

@@ -26,17 +26,18 @@ from wicketgraph.sources import match_files as MF
 from wicketgraph.sources.archives import scan_match_archives
 
 
+#: Partitions of documents for each split of an input; a compressed split holds up to ten times its size in text.
+PARTS_PER_SPLIT = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give a small input at least one partition per core.
+    """Deal documents evenly over the cores, in partitions much smaller than the input's splits.
 
-    A table of a few large documents may arrive as one split, which would
-    leave every core but one idle during parsing. Large inputs already have
-    more splits than cores and pass through untouched.
+    A table of a few large documents may arrive as one split, and large splits differ in size, which would
+    leave cores idle during parsing. Documents are dealt by a hash, as dealing them in turn would sort each split first.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(max(cores, PARTS_PER_SPLIT * df.rdd.getNumPartitions()), *df.columns)
 
 
 def run_counts(parsed: DataFrame) -> list:
