@@ -28,9 +28,14 @@ def with_end_mark(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
 
 
+def is_marked(parsed: Column) -> Column:
+    """True when a parsed :func:`with_end_mark` text was exactly one value, which is then its first element."""
+    return F.try_variant_get(parsed, "$[1]", "string") == F.lit(_END_MARK)
+
+
 def marked_value(parsed: Column) -> Column:
     """The value from a parsed :func:`with_end_mark` text, or NULL when the text was not exactly one."""
-    return F.when(F.try_variant_get(parsed, "$[1]", "string") == F.lit(_END_MARK), F.try_variant_get(parsed, "$[0]", "variant"))
+    return F.when(is_marked(parsed), F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def is_one_value(text: Column) -> Column:
