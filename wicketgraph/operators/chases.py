@@ -77,7 +77,7 @@ def _win_probability(model: PipelineModel) -> Column:
     margin = F.lit(float(regression.intercept))
     for name, weight in zip(features.getInputCols(), regression.coefficients):
         margin = margin + F.lit(float(weight)) * F.col(name)
-    return 1 / (1 + F.exp(-margin))
+    return 1 - 1 / (1 + F.exp(margin))
 
 
 def forecast_chases(model: PipelineModel | None, overs: DataFrame) -> DataFrame:
