@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from helpers import rows_of
 from wicketgraph import schemas
-from wicketgraph.operators import audit, loads, ratings
+from wicketgraph.operators import audit, ingest, loads, ratings
 from wicketgraph.plans.ingest import spread
 
 
@@ -48,3 +48,11 @@ def test_documents_are_dealt_evenly_from_few_or_many_splits(spark):
         dealt = spread(docs.coalesce(1) if splits == 1 else docs.repartition(splits))
         sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
         assert len(sizes) >= max(cores, 8 * splits) and sum(sizes) == 4000 and max(sizes) < 4 * 4000 / len(sizes)
+
+
+def test_rows_of_latest_files_are_kept_without_a_sort(spark):
+    docs = spark.createDataFrame([(1, "a", 1), (2, "a", 2), (3, "b", 1)], "doc_id long, source string, arrived long")
+    kept = ingest.keep_latest(docs.select("doc_id"), docs)
+    assert sorted(rows_of(kept)) == [(2,), (3,)]
+    assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in kept._jdf.queryExecution().executedPlan().toString()

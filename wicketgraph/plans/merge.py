@@ -45,7 +45,7 @@ def merge_by_source(target: DataFrame, updates: DataFrame, target_versions: Data
     if target_versions is not None:
         current = target_versions.groupBy("source").agg(F.max(F.struct("arrived", "doc_id")).alias("t"))
         newest = newest.join(current, "source", "left").filter(F.col("t").isNull() | (F.col("u") > F.col("t")))
-    touched = newest.select("source")
+    touched = newest.select("source").hint("shuffle_hash")
     kept = target.join(touched, "source", "left_anti")
     fresh = latest_table(updates).join(touched, "source", "left_semi")
     return kept.select(*TABLE_COLUMNS).unionByName(fresh.select(*TABLE_COLUMNS))
