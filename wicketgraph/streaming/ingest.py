@@ -137,7 +137,7 @@ def current_deliveries(spark: SparkSession, out_dir: str, up_to: int | None = No
     rows = log.select("source", "doc_id", *schemas.DELIVERY_COLUMNS) if as_of is None else (
         spark.read.schema(TABLE_DDL).parquet(f"{out_dir}/snapshots/{as_of:012d}").unionByName(
             log.filter(F.col("batch") > F.lit(as_of)).select("source", "doc_id", *schemas.DELIVERY_COLUMNS)))
-    return rows.join(keep, "doc_id", "left_semi").select("source", "doc_id", *schemas.DELIVERY_COLUMNS)
+    return rows.join(keep.hint("shuffle_hash"), "doc_id", "left_semi").select("source", "doc_id", *schemas.DELIVERY_COLUMNS)
 
 
 def current_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
