@@ -4,6 +4,7 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
@@ -56,3 +57,12 @@ def test_token_counts_equal_a_unigram_tokenizer(spark):
     docs = spark.createDataFrame([(t,) for t in [*texts, "", None]], "text string")
     counts = [r[0] for r in docs.select(token_count.token_count(spark, vocabulary, F.col("text"))).collect()]
     assert counts == [len(tokenizer.encode("▁" + t.replace(" ", "▁")).ids) for t in texts] + [0, 0]
+
+
+def test_short_words_are_solved_together(monkeypatch):
+    alone = []
+    solve = token_count.TokenCounter._solve
+    monkeypatch.setattr(token_count.TokenCounter, "_solve", lambda self, word: alone.append(word) or solve(self, word))
+    counter = token_count.TokenCounter(token_count.Vocabulary({"▁": -3.0, "a": -2.0, "aa": -2.5, "▁a": -2.0}, True))
+    texts = ["a aa aaa", None, "", "é a", "a" * 100, " "]
+    assert counter.count(pa.array(texts)).tolist() == [5, 0, 0, 4, 51, 2] and alone == ["▁" + "a" * 100]

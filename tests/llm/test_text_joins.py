@@ -7,7 +7,7 @@ import textwrap
 
 import pytest
 
-from wicketgraph.llm import decontaminate, licences, ngram_join
+from wicketgraph.llm import decontaminate, licences, ngram_join, shingles
 
 DOCS = "doc_id long, text string, label string, pos int"
 
@@ -178,3 +178,10 @@ def test_short_items_only_remove_documents_that_they_make_up(spark):
     docs = spark.createDataFrame([(1, "the city of Paris is big"), (2, "Paris."), (3, f"Before it all {passage} and after"), (4, "no"), (5, None)],
                                  "doc_id long, text string")
     assert sorted(r.doc_id for r in decontaminate.without_benchmark_text(docs, items).collect()) == [1, 4, 5]
+
+
+def test_sets_of_many_texts_equal_those_of_single_texts(texts):
+    many = [text.encode() if text is not None else None for _, text, *_ in texts] + [b" a b\t\n", b"long text " * 20_000, b"x"]
+    for size in (1, 4):
+        found, ends = shingles.shingle_sets(many, size)
+        assert [found[a:b].tolist() for a, b in zip(ends, ends[1:])] == [shingles.shingle_set(t, size).tolist() for t in many]

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wicketgraph.llm.common import documents, sized, stored
-from wicketgraph.llm.shingles import shingle_set
+from wicketgraph.llm.shingles import shingle_sets
 from wicketgraph.operators.graph_algorithms import component_labels
 
 #: Shingles are counted in this many classes by hash, so the counts that order them have a fixed size.
@@ -33,15 +33,24 @@ _COUNT_BLOCKS = 256
 SHARED_BITS = 1 << 27
 #: Parts by hash in which a set's shingles are counted for the suffix filter.
 PARTS = 256
+#: Texts whose shingles are handled together.
+_TEXTS = 1_000
+#: Blocks of bits that shared shingles are looked for in, and shingles that a task sends there at once.
+_BIT_BLOCKS, _SENT = 1 << 10, 1_000_000
 
 
-def _shingle_sets(batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
-    return [shingle_set(text.as_py(), size) for text in batch.column("text").cast(pa.large_binary())]
+def _shingle_sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of a batch with their texts' shingle sets, one after another, and where each begins."""
+    for start in range(0, batch.num_rows, _TEXTS):
+        rows = batch.slice(start, _TEXTS)
+        yield rows, *shingle_sets(rows.column("text").cast(pa.large_binary()).to_pylist(), size)
 
 
-def _set_id(shingles: np.ndarray) -> int:
-    """64-bit name of a set; two different sets among a billion share one with odds of about 3 %."""
-    return int.from_bytes(blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
+def _set_ids(shingles: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """64-bit names of sets; two different sets among a billion share one with odds of about 3 %."""
+    data, ends = memoryview(shingles.tobytes()), (8 * ends).tolist()
+    digests = b"".join(blake2b(data[a:b], digest_size=8).digest() for a, b in zip(ends, ends[1:]))
+    return pa.array(np.frombuffer(digests, "<i8"))
 
 
 def _class_of(shingles: np.ndarray) -> np.ndarray:
@@ -54,8 +63,8 @@ def _class_counts(docs: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(FREQUENCY_CLASSES, np.int64)
         for batch in batches:
-            if batch.num_rows:
-                counts += np.bincount(_class_of(np.concatenate(_shingle_sets(batch, size))), minlength=FREQUENCY_CLASSES)
+            for _, shingles, _ in _shingle_sets(batch, size):
+                counts += np.bincount(_class_of(shingles), minlength=FREQUENCY_CLASSES)
         blocks = counts.astype(np.uint32).reshape(_COUNT_BLOCKS, -1)
         found = np.flatnonzero(blocks.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array([blocks[i].tobytes() for i in found], pa.binary())], ["block", "counts"])
@@ -76,10 +85,20 @@ def _class_counts(docs: DataFrame, size: int) -> np.ndarray:
     return counts.ravel()
 
 
-def _part_sizes(shingles: np.ndarray) -> bytes:
-    """How many shingles of a set lie in each part, one byte each, at most 255."""
-    parts = (shingles >> np.uint64(56)).astype(np.int64)
-    return np.minimum(np.bincount(parts, minlength=PARTS), 255).astype(np.uint8).tobytes()
+def _part_sizes(shingles: np.ndarray, owner: np.ndarray, sets: int) -> pa.Array:
+    """How many shingles of each set lie in each part, one byte each, at most 255."""
+    parts = owner * PARTS + (shingles >> np.uint64(56)).astype(np.int64)
+    sizes = np.minimum(np.bincount(parts, minlength=sets * PARTS), 255).astype(np.uint8)
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(PARTS), sets, [None, pa.py_buffer(sizes)]).cast(pa.binary())
+
+
+def _rarest(shingles: np.ndarray, ends: np.ndarray, keep: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The first ``keep`` shingles of each sorted set, from rare to frequent; equally frequent ones stay in order."""
+    order = np.minimum(counts[_class_of(shingles)], (1 << 31) - 1) << 32 | np.arange(len(shingles))
+    for a, b in zip(ends.tolist(), ends[1:].tolist()):
+        order[a:b].sort()
+    place = np.arange(len(shingles)) - np.repeat(ends[:-1], np.diff(ends))
+    return shingles[order[place < np.repeat(keep, np.diff(ends))] & ((1 << 32) - 1)]
 
 
 def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -88,31 +107,59 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = _shingle_sets(batch, size)
-            firsts = []
-            for shingles in sets:
-                order = np.lexsort((shingles, counts.value[_class_of(shingles)]))
-                keep = len(shingles) - -(-len(shingles) * percent // 100) + 1
-                firsts.append(shingles[order[:keep]].view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(map(_set_id, sets), pa.int64()),
-                 pa.array(map(_part_sizes, sets), pa.binary()), pa.array(firsts, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_id", "parts", "prefix"])
+            for rows, shingles, ends in _shingle_sets(batch, size):
+                n = np.diff(ends)
+                keep = np.where(n > 0, n + (-n * percent // 100) + 1, 0)
+                prefix = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *keep]), pa.int32()), pa.array(
+                    _rarest(shingles, ends, keep, counts.value).view(np.int64)))
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), pa.array(n), _set_ids(shingles, ends), _part_sizes(
+                        shingles, np.repeat(np.arange(len(n)), n), len(n)), prefix],
+                    ["doc_id", "n_shingles", "set_id", "parts", "prefix"])
 
     return docs.mapInArrow(prefixes, "doc_id long, n_shingles long, set_id long, parts binary, prefix array<long>")
 
 
 def _shared_shingles(sets: DataFrame) -> np.ndarray:
-    """Bits of all prefix shingles that at least two different sets have."""
-    tokens = sets.select("set_id", F.explode("prefix").alias("token")).groupBy("token").agg(
-        F.min("set_id").alias("lowest"), F.max("set_id").alias("highest")).filter("lowest != highest")
-    bit = F.pmod("token", F.lit(SHARED_BITS)) + 1
-    rows = tokens.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    found = np.zeros(SHARED_BITS // 8, np.uint8)
-    for row in rows.toLocalIterator():
-        part = np.frombuffer(row["bits"], np.uint8)
-        found[(row["bucket"] - 1) * len(part): row["bucket"] * len(part)] = part
-    return found
+    """Bits of all prefix shingles that at least two rows have.
+
+    Tasks send shingles packed by block of bits, 32 bits each: the place in the block, then other bits of the shingle.
+    """
+    block_bits = SHARED_BITS // _BIT_BLOCKS
+    other_bits = 32 - (block_bits - 1).bit_length()
+
+    def packed(tokens: list[np.ndarray]) -> pa.RecordBatch:
+        found = np.concatenate([np.empty(0, np.uint64), *tokens])
+        place, other = found % np.uint64(SHARED_BITS), found // np.uint64(SHARED_BITS) % np.uint64(1 << other_bits)
+        found = np.sort(place << np.uint64(other_bits) | other)
+        ends = np.searchsorted(found, np.arange(_BIT_BLOCKS + 1, dtype=np.uint64) << np.uint64(32))
+        data = memoryview(found.astype(np.uint32).tobytes())
+        return pa.RecordBatch.from_arrays([pa.array(range(_BIT_BLOCKS), pa.int64()), pa.array(
+            [data[4 * a: 4 * b].tobytes() for a, b in zip(ends.tolist(), ends[1:].tolist())], pa.binary())], ["block", "data"])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, held = [], 0
+        for batch in batches:
+            tokens.append(batch.column("prefix").flatten().to_numpy().view(np.uint64))
+            held += len(tokens[-1])
+            if held >= _SENT:
+                yield packed(tokens)
+                tokens, held = [], 0
+        if held:
+            yield packed(tokens)
+
+    def repeated(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        found = np.sort(np.frombuffer(b"".join(table["data"].to_pylist()), np.uint32))
+        bits = np.zeros(block_bits, np.uint8)
+        bits[found[1:][found[1:] == found[:-1]] >> np.uint32(other_bits)] = 1
+        return pa.table({"block": pa.array([key[0].as_py()], pa.int64()), "data": pa.array(
+            [np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+    layout = "block long, data binary"
+    found = np.zeros((_BIT_BLOCKS, block_bits // 8), np.uint8)
+    for row in sets.select("prefix").mapInArrow(send, layout).groupBy("block").applyInArrow(repeated, layout).toLocalIterator():
+        found[row["block"]] = np.frombuffer(row["data"], np.uint8)
+    return found.ravel()
 
 
 def _meeting(sets: DataFrame) -> DataFrame:
@@ -183,9 +230,9 @@ def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, size: int, percen
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = _shingle_sets(batch, size)
-            yield pa.RecordBatch.from_arrays([pa.array(map(_set_id, found), pa.int64()), pa.array(
-                [s.view(np.int64) for s in found], pa.list_(pa.int64()))], ["set_id", "shingles"])
+            for _, found, ends in _shingle_sets(batch, size):
+                yield pa.RecordBatch.from_arrays([_set_ids(found, ends), pa.ListArray.from_arrays(
+                    pa.array(ends, pa.int32()), pa.array(found.view(np.int64)))], ["set_id", "shingles"])
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
