extract_match_files: parse match files in the splits that read them

Symptom: Extracting a folder of small match files shuffled all their text and ran three passes of 10,000 mostly empty tasks over 5,000 files.
Evidence: Documents were dealt into eight parts for each input split, but Spark already packs small files by size, so a split held only four files and a part half a file.
Fix: Whole files stay in the splits that read them; tables and archives of documents are still dealt out.
Effect: at 1 GB of input CPU 2374 -> 1228 s, shuffle 0.83 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 4.27 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 17080 -> 4446 s, shuffle 5.00 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 29.42 -> 25.65 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 1 GB of input CPU 2806 -> 1377 s, shuffle 0.83 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 4.27 GB, longest task 5 -> 11 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -30,14 +30,19 @@ from wicketgraph.sources.archives import scan_match_archives
 PARTS_PER_SPLIT = 8
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, parts_per_split: int = PARTS_PER_SPLIT) -> DataFrame:
     """Deal documents evenly over the cores, in partitions much smaller than the input's splits.
 
     A table of a few large documents may arrive as one split, and large splits differ in size, which would
     leave cores idle during parsing. Documents are dealt by a hash, as dealing them in turn would sort each split first.
+
+    With one part a split, documents stay where they are read. This suits whole files: Spark packs them by size
+    into splits for all cores, so dealing them again only shuffles their text and leaves many tasks with no file.
     """
+    if parts_per_split == 1:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(max(cores, PARTS_PER_SPLIT * df.rdd.getNumPartitions()), *df.columns)
+    return df.repartition(max(cores, parts_per_split * df.rdd.getNumPartitions()), *df.columns)
 
 
 def run_counts(parsed: DataFrame) -> list:
@@ -90,7 +95,7 @@ def extract_match_files(spark: SparkSession, folder: str, out_dir: str) -> Extra
     counts. A rejected file contributes no deliveries at all; a bad file never
     stops the job.
     """
-    files = spread(MF.scan_match_files(spark, folder))
+    files = spread(MF.scan_match_files(spark, folder), parts_per_split=1)
     parsed = I.parse_matches(files.select(F.col("path").alias("source"), F.col("text").alias("body")))
     return _extract_parsed(parsed, out_dir, ["source"])
 
