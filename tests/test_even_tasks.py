@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from helpers import rows_of
 from wicketgraph import schemas
 from wicketgraph.operators import audit, ingest, loads, ratings
+from wicketgraph.plans.end_to_end import match_files_to_reports, report_totals
 from wicketgraph.plans.ingest import extract_match_files, read_extracted, read_quarantine, spread
 from wicketgraph.sources.match_files import scan_match_files
 
@@ -51,18 +52,30 @@ def test_documents_are_dealt_evenly_from_few_or_many_splits(spark):
         assert len(sizes) >= max(cores, 8 * splits) and sum(sizes) == 4000 and max(sizes) < 4 * 4000 / len(sizes)
 
 
-def test_match_files_are_extracted_where_they_are_read(spark, tmp_path):
-    folder = tmp_path / "files"
-    folder.mkdir()
+def _match_folder(path):
+    path.mkdir()
     # Made-up matches; the same one comes twice, and two files hold no match.
     bodies = [f'{{"info": {{"venue": "V{max(i, 1)}"}}, "innings": [{{"overs": [{{"deliveries": [{{}}]}}]}}]}}' for i in range(60)]
     for i, body in enumerate([*bodies, "{", "null"]):
-        (folder / f"{i}.json").write_text(body)
-    found = extract_match_files(spark, str(folder), str(tmp_path / "out"))
+        (path / f"{i}.json").write_text(body)
+    return str(path)
+
+
+def test_match_files_are_extracted_where_they_are_read(spark, tmp_path):
+    folder = _match_folder(tmp_path / "files")
+    found = extract_match_files(spark, folder, str(tmp_path / "out"))
     assert sorted(r.venue for r in read_extracted(spark, found).collect()) == sorted(f"V{max(i, 1)}" for i in range(60))
     assert read_quarantine(spark, found).count() == 2 and found.counts["n_files"] == 62
     written = list((tmp_path / "out" / "deliveries").glob("part-*"))
-    assert len(written) <= scan_match_files(spark, str(folder)).rdd.getNumPartitions()
+    assert len(written) <= scan_match_files(spark, folder).rdd.getNumPartitions()
+
+
+def test_reports_read_no_more_delivery_files_than_splits_of_matches(spark, tmp_path):
+    folder = _match_folder(tmp_path / "files")
+    found = match_files_to_reports(spark, folder, str(tmp_path / "out"))
+    assert rows_of(report_totals(spark, found)) == [(2, 1, 60)]
+    read = read_extracted(spark, found.extract).inputFiles()
+    assert len(read) <= scan_match_files(spark, folder).rdd.getNumPartitions()
 
 
 def test_rows_of_latest_files_are_kept_without_a_sort(spark):
